@@ -9,7 +9,7 @@ pre-aggregated in every task before the shuffle.
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import Any, Iterator, Tuple
+from typing import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -163,6 +163,34 @@ def distinct_user_count(batches: Iterator[pd.DataFrame]) -> int:
     return len(seen)
 
 
+class _SortedGroups:
+    """Walks Arrow batches sorted by a key column, one key's rows at a time."""
+
+    def __init__(self, batches: Iterator[pd.DataFrame], key: str):
+        self._batches = iter(batches)
+        self._key = key
+        self._buf: pd.DataFrame | None = None
+
+    def _fill(self) -> bool:
+        while self._buf is None or self._buf.empty:
+            nxt = next(self._batches, None)
+            if nxt is None:
+                return False
+            self._buf = nxt.reset_index(drop=True)
+        return True
+
+    def next_key(self):
+        return self._buf[self._key].iat[0] if self._fill() else None
+
+    def rows_of(self, key) -> Iterator[pd.DataFrame]:
+        """Yield the current key's rows batch by batch, reading ahead only as needed."""
+        while self._fill() and self._buf[self._key].iat[0] == key:
+            other = (self._buf[self._key] != key).to_numpy()
+            end = int(other.argmax()) if other.any() else len(self._buf)
+            part, self._buf = self._buf.iloc[:end], self._buf.iloc[end:]
+            yield part
+
+
 def process_windows(
     clicks: DataFrame,
     fn: WindowFunction,
@@ -172,20 +200,32 @@ def process_windows(
 ) -> DataFrame:
     """Hand all clicks of each tumbling window to ``fn`` and return its result.
 
-    ``fn`` receives the window's clicks (only ``columns``) as an iterator of
-    pandas batches and returns one integer, stored in ``result``. The
-    iterator form streams a busy window through the function in Arrow
-    batches instead of materialising it, so memory stays bounded by what the
-    function keeps. Returns ``window_start_ms, window_end_ms, result``.
-    """
-    windowed = with_window(clicks.select(*columns, "ts_ms"), size_ms).select(
-        "window_start_ms", "window_end_ms", *columns
-    )
-
-    def per_window(key: Tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        value = fn(batches)
-        yield pd.DataFrame({"window_start_ms": [key[0]], "window_end_ms": [key[1]], result: [value]})
+    ``fn`` receives one window's clicks (only ``columns``) as an iterator of
+    pandas batches and returns one integer, stored in ``result``. Returns
+    ``window_start_ms, window_end_ms, result``.
 
-    return windowed.groupBy("window_start_ms", "window_end_ms").applyInPandas(
-        per_window, schema=f"window_start_ms long, window_end_ms long, {result} long"
-    )
+    Windows are hash-partitioned and sorted within each partition, then one
+    ``mapInPandas`` pass per partition walks the sorted Arrow batches and calls
+    ``fn`` once per window. A busy window streams through ``fn`` batch by
+    batch (memory is bounded by what ``fn`` keeps), and there is no per-group
+    Python start-up cost, which dominates when windows are many and small.
+    """
+    windowed = with_window(clicks.select(*columns, "ts_ms"), size_ms).select("window_start_ms", *columns)
+    partitions = windowed.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    arranged = windowed.repartition(int(partitions), "window_start_ms").sortWithinPartitions("window_start_ms")
+
+    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        groups = _SortedGroups(batches, "window_start_ms")
+        starts, values = [], []
+        while (key := groups.next_key()) is not None:
+            rows = groups.rows_of(key)
+            values.append(int(fn(part[list(columns)] for part in rows)))
+            for _ in rows:
+                pass
+            starts.append(int(key))
+        if starts:
+            yield pd.DataFrame(
+                {"window_start_ms": starts, "window_end_ms": [s + size_ms for s in starts], result: values}
+            )
+
+    return arranged.mapInPandas(per_partition, schema=f"window_start_ms long, window_end_ms long, {result} long")

@@ -112,16 +112,36 @@ def interval_join(
 ) -> DataFrame:
     """Orders with the same user's clicks in ``[order + lower, order + upper]``, on two streams.
 
-    The time bounds plus both watermarks bound the join state.
+    As in the batch join, each click gets a time bucket as wide as the
+    interval and each order the (at most two) buckets its interval touches,
+    so the stream-stream join matches on ``(user, bucket)`` and a heavy user's
+    state is probed one bucket at a time. The time bounds plus both
+    watermarks let Spark drop old state.
     """
+    width = max(1, upper_ms - lower_ms)
     o = with_event_time(orders.select("order_id", "user_name", "ts_ms"), delay_ms).select(
-        "order_id", F.col("user_name").alias("o_user"), F.col("ts_ms").alias("order_ts_ms"), F.col("ts").alias("o_ts")
+        "order_id",
+        F.col("user_name").alias("o_user"),
+        F.col("ts_ms").alias("order_ts_ms"),
+        F.col("ts").alias("o_ts"),
+        F.explode(
+            F.sequence(
+                F.floor((F.col("ts_ms") + lower_ms) / width).cast("long"),
+                F.floor((F.col("ts_ms") + upper_ms) / width).cast("long"),
+            )
+        ).alias("o_bucket"),
     )
     c = with_event_time(clicks.select("seq", "user_name", "ts_ms", "url"), delay_ms).select(
-        "seq", F.col("user_name").alias("c_user"), F.col("ts_ms").alias("click_ts_ms"), "url", F.col("ts").alias("c_ts")
+        "seq",
+        F.col("user_name").alias("c_user"),
+        F.col("ts_ms").alias("click_ts_ms"),
+        "url",
+        F.col("ts").alias("c_ts"),
+        F.floor(F.col("ts_ms") / width).cast("long").alias("c_bucket"),
     )
     cond = (
         (o.o_user == c.c_user)
+        & (o.o_bucket == c.c_bucket)
         & (c.c_ts >= o.o_ts + F.expr(f"INTERVAL {lower_ms} MILLISECONDS"))
         & (c.c_ts <= o.o_ts + F.expr(f"INTERVAL {upper_ms} MILLISECONDS"))
     )
