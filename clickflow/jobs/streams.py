@@ -38,18 +38,36 @@ def _append_parquet(result: DataFrame, run: StreamRun, name: str = "out"):
     return lambda: result.writeStream.outputMode("append").format("parquet").option("path", run.output(name))
 
 
-def _bounded_clicks_job(spark: SparkSession, job: str, build, data_dir: str, run: StreamRun | None = None) -> DataFrame:
+def _bounded_clicks_job(
+    spark: SparkSession,
+    job: str,
+    build,
+    data_dir: str,
+    run: StreamRun | None = None,
+    max_files: int | None = None,
+    finish: bool = True,
+) -> DataFrame:
+    """Run an event-time click job over what is available; with ``finish``, flush it.
+
+    Pass the ``run`` of an earlier call to resume from its checkpoint.
+    """
     run = run or StreamRun.new(spark, job)
-    result = build(_clicks_with_end(run, data_dir))
-    run_bounded(run, _append_parquet(result, run), CLICK_MARKER)
+    result = build(_clicks_with_end(run, data_dir, max_files=max_files))
+    start = _append_parquet(result, run)
+    if finish:
+        run_bounded(run, start, CLICK_MARKER)
+    else:
+        run_available(start(), run.checkpoint)
     return spark.read.parquet(run.output())
 
 
 # --- event-time windows ----------------------------------------------------------------
 
-def stream_url_view_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_url_view_count(spark: SparkSession, data_dir: str, **run_options) -> DataFrame:
     """Views per URL in 10 s windows on the live click stream, 2 s disorder bound."""
-    return _bounded_clicks_job(spark, "stream_url_view_count", lambda c: sop.url_view_count(c, 10_000, 2_000), data_dir)
+    return _bounded_clicks_job(
+        spark, "stream_url_view_count", lambda c: sop.url_view_count(c, 10_000, 2_000), data_dir, **run_options
+    )
 
 
 def stream_window_user_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,14 +123,25 @@ def stream_window_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
     return _bounded_join_job(spark, "stream_window_cogroup", lambda o, c: sop.window_cogroup(o, c, 5_000, 0), data_dir)
 
 
-def stream_reconcile_payments(spark: SparkSession, data_dir: str, timeout_ms: int = 5_000) -> DataFrame:
+def stream_reconcile_payments(
+    spark: SparkSession,
+    data_dir: str,
+    timeout_ms: int = 5_000,
+    run: StreamRun | None = None,
+    max_files: int | None = None,
+    finish: bool = True,
+) -> DataFrame:
     """Reconciliation of the app and gateway payment streams with event-time timeouts."""
-    run = StreamRun.new(spark, "stream_reconcile_payments")
+    run = run or StreamRun.new(spark, "stream_reconcile_payments")
     end = run.end_markers(PAYMENT_MARKER)
-    app = stream_table(spark, data_dir, "app_payments").select("order_id", "ts_ms").unionByName(end)
-    third = stream_table(spark, data_dir, "gateway_payments").select("order_id", "ts_ms")
+    app = stream_table(spark, data_dir, "app_payments", max_files).select("order_id", "ts_ms").unionByName(end)
+    third = stream_table(spark, data_dir, "gateway_payments", max_files).select("order_id", "ts_ms")
     result = sop.reconcile_payments(app, third, timeout_ms)
-    run_bounded(run, _append_parquet(result, run), PAYMENT_MARKER)
+    start = _append_parquet(result, run)
+    if finish:
+        run_bounded(run, start, PAYMENT_MARKER)
+    else:
+        run_available(start(), run.checkpoint)
     return spark.read.parquet(run.output())
 
 
@@ -138,10 +167,12 @@ def stream_click_text_export(spark: SparkSession, data_dir: str, lines_per_file:
     return spark.read.text(run.output())
 
 
-def stream_click_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_click_log_ingest(
+    spark: SparkSession, data_dir: str, run: StreamRun | None = None, max_files: int | None = None
+) -> DataFrame:
     """Arriving log lines parsed into clicks, rejects to a quarantine folder, once per line."""
-    run = StreamRun.new(spark, "stream_click_log_ingest")
-    lines = stream_table(spark, data_dir, "click_log_lines")
+    run = run or StreamRun.new(spark, "stream_click_log_ingest")
+    lines = stream_table(spark, data_dir, "click_log_lines", max_files)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_click_log(batch.persist())
@@ -175,43 +206,51 @@ def stream_route_side_outputs(spark: SparkSession, data_dir: str, user_a: str =
 
 # --- keyed state and tables --------------------------------------------------------------
 
-def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_word_count(
+    spark: SparkSession, data_dir: str, run: StreamRun | None = None, max_files: int | None = None
+) -> DataFrame:
     """Per-word totals over a stream of lines, merged into a result table each batch."""
-    run = StreamRun.new(spark, "stream_word_count")
-    counts = sop.words(stream_table(spark, data_dir, "word_lines")).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+    run = run or StreamRun.new(spark, "stream_word_count")
+    counts = sop.words(stream_table(spark, data_dir, "word_lines", max_files)).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
     table = KeyedTable(spark, run.output("counts"), ["word"], {"cnt": "replace"})
     writer = counts.writeStream.outputMode("update").foreachBatch(lambda b, i: table.merge(b, i))
     run_available(writer, run.checkpoint)
     return table.read()
 
 
-def user_click_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_click_totals_upsert(
+    spark: SparkSession, data_dir: str, run: StreamRun | None = None, max_files: int | None = None
+) -> DataFrame:
     """Total clicks per user kept by merging each batch of clicks into a keyed table."""
-    run = StreamRun.new(spark, "user_click_totals_upsert")
+    run = run or StreamRun.new(spark, "user_click_totals_upsert")
     table = KeyedTable(spark, run.output("totals"), ["user_name"], {"clicks": "add"})
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch.groupBy("user_name").agg(F.count(F.lit(1)).alias("clicks")), batch_id)
 
-    run_available(stream_clicks(spark, data_dir).writeStream.foreachBatch(each_batch), run.checkpoint)
+    run_available(stream_clicks(spark, data_dir, max_files_per_trigger=max_files).writeStream.foreachBatch(each_batch), run.checkpoint)
     return table.read()
 
 
 USER_CLICK_TOTALS_UPSERT_SQL = "SELECT user_name, count(*) AS clicks FROM web_clicks GROUP BY user_name"
 
 
-def stream_running_user_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_running_user_clicks(
+    spark: SparkSession, data_dir: str, run: StreamRun | None = None, max_files: int | None = None
+) -> DataFrame:
     """Every arriving click with its user's click count so far, state kept across batches."""
-    run = StreamRun.new(spark, "stream_running_user_clicks")
-    result = sop.running_user_clicks(stream_clicks(spark, data_dir))
+    run = run or StreamRun.new(spark, "stream_running_user_clicks")
+    result = sop.running_user_clicks(stream_clicks(spark, data_dir, max_files_per_trigger=max_files))
     run_available(_append_parquet(result, run)(), run.checkpoint)
     return spark.read.parquet(run.output())
 
 
-def stream_most_active_user(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_most_active_user(
+    spark: SparkSession, data_dir: str, run: StreamRun | None = None, max_files: int | None = None
+) -> DataFrame:
     """The user with the most clicks so far, published after each batch."""
-    run = StreamRun.new(spark, "stream_most_active_user")
-    totals = stream_clicks(spark, data_dir).groupBy("user_name").agg(
+    run = run or StreamRun.new(spark, "stream_most_active_user")
+    totals = stream_clicks(spark, data_dir, max_files_per_trigger=max_files).groupBy("user_name").agg(
         F.count(F.lit(1)).alias("clicks"), F.max("seq").alias("last_seq")
     )
     table = KeyedTable(spark, run.output("totals"), ["user_name"], {"clicks": "replace", "last_seq": "replace"})
