@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.operators import lateness
+from clickflow.session import checkpoint_root
 from clickflow.sources.click_log import parse_click_log
 from clickflow.sources.tables import read_table
 
@@ -76,8 +77,15 @@ def late_corrected_url_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def allowed_lateness_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every result the lateness-aware count emits: firings, late corrections, final flush."""
-    return lateness.lateness_emissions(_classified(spark, data_dir), WINDOW_MS, DELAY_MS, "url")
+    """Every result the lateness-aware count emits: firings, late corrections, final flush.
+
+    The classified rows feed three branches (firings, thresholds, late rows),
+    so they are checkpointed once to the shared checkpoint folder instead of
+    re-running the parse and the watermark scan for each branch.
+    """
+    checkpoint_root(spark)
+    classified = _classified(spark, data_dir).checkpoint(eager=True)
+    return lateness.lateness_emissions(classified, WINDOW_MS, DELAY_MS, "url")
 
 
 _CLASSES_SQL = _PARSE_SQL + """

@@ -45,9 +45,11 @@ def rows_per_bucket_setting(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_ROWS_PER_BUCKET
 
 
-def add_order_bucket(df: DataFrame, order_col: str, rows_per_bucket: int | None = None) -> DataFrame:
+def add_order_bucket(
+    df: DataFrame, order_col: str, rows_per_bucket: int | None = None, min_buckets: int = 1
+) -> DataFrame:
     """Add ``_bucket``: equal-width ranges of ``order_col`` holding about
-    ``rows_per_bucket`` rows each on average.
+    ``rows_per_bucket`` rows each on average, and at least ``min_buckets`` ranges.
 
     One small aggregate (min, max, count of the order column) sizes the
     ranges; its single result row is the only thing brought to the driver.
@@ -61,7 +63,7 @@ def add_order_bucket(df: DataFrame, order_col: str, rows_per_bucket: int | None
     lo, hi, n = stats["lo"], stats["hi"], stats["n"]
     if not n:
         return df.withColumn(BUCKET, F.lit(0).cast("long"))
-    n_buckets = max(1, math.ceil(n / rows_per_bucket))
+    n_buckets = max(1, min_buckets, math.ceil(n / rows_per_bucket))
     width = max(1, math.ceil((hi - lo + 1) / n_buckets))
     bucket = F.expr(f"(`{order_col}` - ({lo}L)) div ({width}L)")
     # Rows with a null order value sort first in every window; keep them in bucket -1.
@@ -96,7 +98,10 @@ def prefix_scan(
             raise ValueError(f"unsupported running aggregate {fn!r}")
 
     value_cols = {name: f"_v_{name}" for name in aggregates}
-    rows = add_order_bucket(df, bucket_on, rows_per_bucket)
+    # Without keys each range costs one carry row, so use enough ranges to
+    # keep every core busy; with keys the carry rows grow with keys x ranges.
+    min_buckets = 1 if keys else 4 * df.sparkSession.sparkContext.defaultParallelism
+    rows = add_order_bucket(df, bucket_on, rows_per_bucket, min_buckets)
     rows = rows.select(
         "*",
         *[expr.alias(value_cols[name]) for name, (_, expr) in aggregates.items()],
