@@ -21,7 +21,7 @@ from clickflow.sinks.files import click_lines, write_batch
 from clickflow.sinks.jdbc import DERBY_DRIVER, append_jdbc, derby_url, read_jdbc
 from clickflow.sinks.keyed_table import KeyedTable
 from clickflow.sources.click_log import parse_click_log
-from clickflow.sources.streams import stream_clicks, stream_table
+from clickflow.sources.streams import kafka_lines, stream_clicks, stream_table
 from clickflow.streaming import operators as sop
 from clickflow.streaming.bounded import StreamRun, run_available, run_bounded
 
@@ -341,3 +341,24 @@ def stream_click_jdbc_export(spark: SparkSession, data_dir: str, table: str = "c
     run_available(stream_clicks(spark, data_dir).writeStream.foreachBatch(each_batch), run.checkpoint)
     return read_jdbc(spark, url, table, props)
 
+
+
+def kafka_click_ingest(
+    spark: SparkSession, bootstrap_servers: str, topic: str, group_id: str, output: str, starting_offsets: str = "latest"
+):
+    """Consume click-log lines from a Kafka topic and write parsed clicks and rejects per batch.
+
+    Progress is kept in the checkpoint of a new run folder; ``output`` gets
+    ``clicks/batch=<id>`` and ``rejects/batch=<id>`` folders. Needs the Kafka
+    connector on the classpath and a reachable broker.
+    """
+    run = StreamRun.new(spark, "kafka_click_ingest")
+    lines = kafka_lines(spark, bootstrap_servers, topic, group_id, starting_offsets)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_click_log(batch.persist())
+        write_batch(parsed.clicks, f"{output}/clicks", batch_id)
+        write_batch(parsed.rejects, f"{output}/rejects", batch_id)
+        batch.unpersist()
+
+    return lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", run.checkpoint).start()

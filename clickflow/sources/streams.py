@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickflow import schemas
@@ -73,7 +74,16 @@ def kafka_lines(
     )
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
-    records = reader.load()
-    return records.selectExpr(
-        "shiftleft(cast(partition as bigint), 40) + offset AS line_id", "cast(value AS string) AS value"
+    return kafka_records_as_lines(reader.load())
+
+
+def kafka_records_as_lines(records: DataFrame) -> DataFrame:
+    """Kafka records (``partition, offset, value`` bytes) as ``line_id, value`` text lines.
+
+    ``line_id`` keeps the partition in the bits above 40 and the offset below,
+    so it orders records within each partition and never collides across them.
+    """
+    return records.select(
+        (F.shiftleft(F.col("partition").cast("long"), 40) + F.col("offset")).alias("line_id"),
+        F.col("value").cast("string").alias("value"),
     )
