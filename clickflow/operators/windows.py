@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -159,35 +160,50 @@ def distinct_user_count(batches: Iterator[pd.DataFrame]) -> int:
     """Window function: distinct non-null ``user_name`` values of a window's clicks."""
     seen: set[str] = set()
     for batch in batches:
-        seen.update(batch["user_name"].dropna().unique())
+        seen.update(batch["user_name"].to_numpy())
+    seen.discard(None)
     return len(seen)
 
 
 class _SortedGroups:
-    """Walks Arrow batches sorted by a key column, one key's rows at a time."""
+    """Walks Arrow batches sorted by a key column, one key's rows at a time.
+
+    Run boundaries are found once per batch, so walking a batch is linear in
+    its rows however many keys it holds.
+    """
 
     def __init__(self, batches: Iterator[pd.DataFrame], key: str):
         self._batches = iter(batches)
         self._key = key
-        self._buf: pd.DataFrame | None = None
+        self._frame: pd.DataFrame | None = None
+        self._keys = np.empty(0)
+        self._ends = np.empty(0, dtype=np.int64)
+        self._pos = 0
+        self._run = 0
 
     def _fill(self) -> bool:
-        while self._buf is None or self._buf.empty:
+        while self._frame is None or self._pos >= len(self._frame):
             nxt = next(self._batches, None)
             if nxt is None:
                 return False
-            self._buf = nxt.reset_index(drop=True)
+            if nxt.empty:
+                continue
+            self._frame = nxt.reset_index(drop=True)
+            self._keys = self._frame[self._key].to_numpy()
+            changes = np.flatnonzero(self._keys[1:] != self._keys[:-1]) + 1
+            self._ends = np.append(changes, len(self._keys))
+            self._pos, self._run = 0, 0
         return True
 
     def next_key(self):
-        return self._buf[self._key].iat[0] if self._fill() else None
+        return self._keys[self._pos] if self._fill() else None
 
     def rows_of(self, key) -> Iterator[pd.DataFrame]:
         """Yield the current key's rows batch by batch, reading ahead only as needed."""
-        while self._fill() and self._buf[self._key].iat[0] == key:
-            other = (self._buf[self._key] != key).to_numpy()
-            end = int(other.argmax()) if other.any() else len(self._buf)
-            part, self._buf = self._buf.iloc[:end], self._buf.iloc[end:]
+        while self._fill() and self._keys[self._pos] == key:
+            end = int(self._ends[self._run])
+            part = self._frame.iloc[self._pos:end]
+            self._pos, self._run = end, self._run + 1
             yield part
 
 
@@ -200,9 +216,9 @@ def process_windows(
 ) -> DataFrame:
     """Hand all clicks of each tumbling window to ``fn`` and return its result.
 
-    ``fn`` receives one window's clicks (only ``columns``) as an iterator of
-    pandas batches and returns one integer, stored in ``result``. Returns
-    ``window_start_ms, window_end_ms, result``.
+    ``fn`` receives one window's clicks as an iterator of pandas batches
+    (columns ``window_start_ms`` and ``columns``) and returns one integer,
+    stored in ``result``. Returns ``window_start_ms, window_end_ms, result``.
 
     Windows are hash-partitioned and sorted within each partition, then one
     ``mapInPandas`` pass per partition walks the sorted Arrow batches and calls
@@ -219,7 +235,7 @@ def process_windows(
         starts, values = [], []
         while (key := groups.next_key()) is not None:
             rows = groups.rows_of(key)
-            values.append(int(fn(part[list(columns)] for part in rows)))
+            values.append(int(fn(rows)))
             for _ in rows:
                 pass
             starts.append(int(key))
