@@ -75,13 +75,19 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
 def run_bounded(run: StreamRun, start: Callable[[], DataStreamWriter], marker_schema: StructType | str) -> None:
     """Run a job over all available input, then signal end of input and flush.
 
-    The first marker's batch moves the watermark to the end of time, but a
-    batch evicts with the watermark it *started* with, and a run that ends on
-    a data batch does not always add the no-data batch that would apply the
-    new one. A second marker gives a batch that starts with the final
-    watermark and so closes every remaining window, join group and session.
+    One query runs throughout: it processes what is available, then each
+    marker. The first marker's batch moves the watermark to the end of time,
+    but a batch evicts with the watermark it *started* with, so a second
+    marker gives a batch that starts with the final watermark and closes every
+    remaining window, join group and session before the query stops.
     """
-    run_available(start(), run.checkpoint)
-    for _ in range(2):
-        run.finish(marker_schema)
-        run_available(start(), run.checkpoint)
+    query = start().option("checkpointLocation", run.checkpoint).start()
+    try:
+        query.processAllAvailable()
+        for _ in range(2):
+            run.finish(marker_schema)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
