@@ -227,14 +227,15 @@ def union_watermark(web: DataFrame, app: DataFrame, delay_ms: int = 2_000, group
     Each input has its own bounded-disorder watermark; Spark's merged watermark
     is the minimum, following the slower input, and moves between batches.
     ``watermark_ms`` is that watermark less 1 ms (null before the first batch
-    that sets one). Rows are spread over ``groups`` hash groups.
+    that sets one). Every record is reported, late ones and those without an
+    event time included: with no event-time timeout the stateful step drops
+    no row as late, yet still sees the watermark. Rows are spread over
+    ``groups`` hash groups.
     """
     cols = ["seq", "ts_ms"]
     w = with_event_time(web.select(*cols), delay_ms).select(F.lit("web").alias("channel"), "seq", "ts")
-    a = with_event_time(app.select(*cols).where(F.col("ts_ms").isNotNull()), delay_ms).select(
-        F.lit("app").alias("channel"), "seq", "ts"
-    )
+    a = with_event_time(app.select(*cols), delay_ms).select(F.lit("app").alias("channel"), "seq", "ts")
     merged = w.unionByName(a).withColumn("_g", F.pmod(F.xxhash64("channel", "seq"), F.lit(groups)))
     return merged.groupBy("_g").applyInPandasWithState(
-        _current_watermark, WATERMARK_OUTPUT, "unused int", "append", GroupStateTimeout.EventTimeTimeout
+        _current_watermark, WATERMARK_OUTPUT, "unused int", "append", GroupStateTimeout.NoTimeout
     )
