@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.operators import joins, lateness, partitioning, projections, running, windows
+from clickflow.session import configure
 from clickflow.sources.tables import click_events as project_click_events
 from clickflow.sources.tables import read_clicks, read_table
 
@@ -33,7 +34,11 @@ def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- loading and stateless operators -------------------------------------------------
 
 def click_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Browser clicks as typed click events with a UTC event-time column."""
+    """Browser clicks as typed click events with a UTC event-time column.
+
+    The session is set to UTC so the ``ts`` instants also render in UTC.
+    """
+    configure(spark)
     return project_click_events(read_table(spark, data_dir, "web_clicks"))
 
 
@@ -402,7 +407,8 @@ SELECT seq, b.u AS leader_user, b.n AS leader_clicks FROM l
 # --- event time ------------------------------------------------------------------------
 
 def click_watermarks(spark: SparkSession, data_dir: str, delay_ms: int = 2_000) -> DataFrame:
-    """Each click with the bounded-disorder watermark in force when it arrives."""
+    """Each click with the bounded-disorder watermark in force when it arrives (``ts`` in UTC)."""
+    configure(spark)
     return lateness.click_watermarks(_web(spark, data_dir), delay_ms)
 
 
