@@ -39,3 +39,13 @@ def test_text_lines_round_trip(spark, scratch):
     back = read_lines(spark, f"{scratch}/text")
     assert sorted(r.value for r in back.collect()) == ["", "a  b ", "héllo world"]
     assert back.select("line_id").distinct().count() == 3
+
+
+def test_running_windows_split_hot_keys_by_range(spark, sf_small):
+    """Per-user running windows are partitioned by (user, order range), never by user alone."""
+    import re
+
+    plan = clicks.running_user_clicks(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    specs = re.findall(r"windowspecdefinition\(([^)]*)\)", plan)
+    row_level = [s for s in specs if "_tag" in s]
+    assert row_level and all(re.match(r"user_name#\d+, _bucket#\d+", s) for s in row_level), specs
