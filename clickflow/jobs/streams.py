@@ -212,7 +212,7 @@ def stream_word_count(
     """Per-word totals over a stream of lines, merged into a result table each batch."""
     run = run or StreamRun.new(spark, "stream_word_count")
     counts = sop.words(stream_table(spark, data_dir, "word_lines", max_files)).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-    table = KeyedTable(spark, run.output("counts"), ["word"], {"cnt": "replace"})
+    table = KeyedTable(spark, run.output("counts"), ["word"], {"cnt": "replace"}, "word string, cnt long")
     writer = counts.writeStream.outputMode("update").foreachBatch(lambda b, i: table.merge(b, i))
     run_available(writer, run.checkpoint)
     return table.read()
@@ -223,7 +223,7 @@ def user_click_totals_upsert(
 ) -> DataFrame:
     """Total clicks per user kept by merging each batch of clicks into a keyed table."""
     run = run or StreamRun.new(spark, "user_click_totals_upsert")
-    table = KeyedTable(spark, run.output("totals"), ["user_name"], {"clicks": "add"})
+    table = KeyedTable(spark, run.output("totals"), ["user_name"], {"clicks": "add"}, "user_name string, clicks long")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch.groupBy("user_name").agg(F.count(F.lit(1)).alias("clicks")), batch_id)
@@ -253,7 +253,10 @@ def stream_most_active_user(
     totals = stream_clicks(spark, data_dir, max_files_per_trigger=max_files).groupBy("user_name").agg(
         F.count(F.lit(1)).alias("clicks"), F.max("seq").alias("last_seq")
     )
-    table = KeyedTable(spark, run.output("totals"), ["user_name"], {"clicks": "replace", "last_seq": "replace"})
+    table = KeyedTable(
+        spark, run.output("totals"), ["user_name"], {"clicks": "replace", "last_seq": "replace"},
+        "user_name string, clicks long, last_seq long",
+    )
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, batch_id)
@@ -289,7 +292,10 @@ def stream_late_click_url_counts(
     the rest are added to the per-(url, window) counts table.
     """
     run = StreamRun.new(spark, "stream_late_click_url_counts")
-    counts = KeyedTable(spark, run.output("counts"), ["url", "window_start_ms", "window_end_ms"], {"view_count": "add"})
+    counts = KeyedTable(
+        spark, run.output("counts"), ["url", "window_start_ms", "window_end_ms"], {"view_count": "add"},
+        "url string, window_start_ms long, window_end_ms long, view_count long",
+    )
     stats_path = run.output("batch_max")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:

@@ -23,7 +23,14 @@ from pyspark.sql import functions as F
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], combine: Mapping[str, str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        combine: Mapping[str, str],
+        schema: str | None = None,
+    ):
         for how in combine.values():
             if how not in ("add", "replace"):
                 raise ValueError(f"unknown combine rule {how!r}")
@@ -31,6 +38,7 @@ class KeyedTable:
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.combine = dict(combine)
+        self.schema = schema
 
     def _commits(self) -> DataFrame | None:
         try:
@@ -49,10 +57,11 @@ class KeyedTable:
         return commits is not None and commits.where(F.col("batch") == batch_id).limit(1).count() > 0
 
     def read(self) -> DataFrame | None:
-        """The current table, or None before the first committed batch."""
+        """The current table. Before the first committed batch: empty with
+        ``schema`` when one was given, else None."""
         latest = self.latest_batch()
         if latest is None:
-            return None
+            return self.spark.createDataFrame([], self.schema) if self.schema else None
         return self.spark.read.parquet(f"{self.path}/v={latest}")
 
     def merge(self, updates: DataFrame, batch_id: int) -> None:
@@ -61,7 +70,8 @@ class KeyedTable:
             return
         columns = [*self.keys, *self.combine]
         updates = updates.select(*columns)
-        current = self.read()
+        latest = self.latest_batch()
+        current = None if latest is None else self.spark.read.parquet(f"{self.path}/v={latest}")
         if current is None:
             merged = updates
         else:
