@@ -164,3 +164,19 @@ def test_stream_text_export_is_exactly_once(spark, data_dir):
     expected = click_lines(spark.createDataFrame(rows, schemas.WEB_CLICKS))
     assert as_multiset(got, ["value"]) == as_multiset(expected, ["value"])
     assert got.where(F.col("value").isNull()).count() == 0
+
+
+def test_reconcile_stream_resumes_from_checkpoint(spark, data_dir):
+    app, third = payment_rows()
+    half_a, half_t = len(app) // 2, len(third) // 2
+    write_parts(spark, data_dir, "app_payments", [(o, "app", t, 1) for o, t in app[:half_a]], 1)
+    write_parts(spark, data_dir, "gateway_payments", [(o, "third-party", "success", t, 1) for o, t in third[:half_t]], 1)
+    run = StreamRun.new(spark, "test_reconcile_resume")
+    streams.stream_reconcile_payments(spark, data_dir, run=run, finish=False)
+    write_parts(spark, data_dir, "app_payments", [(o, "app", t, 1) for o, t in app[half_a:]], 2)
+    write_parts(spark, data_dir, "gateway_payments", [(o, "third-party", "success", t, 1) for o, t in third[half_t:]], 2)
+    got = streams.stream_reconcile_payments(spark, data_dir, run=run, max_files=1)
+    a = spark.createDataFrame(app, "order_id string, ts_ms long")
+    b = spark.createDataFrame(third, "order_id string, ts_ms long")
+    cols = ["order_id", "outcome", "app_ts_ms", "third_ts_ms"]
+    assert as_multiset(got, cols) == as_multiset(reconcile.reconcile_payments(a, b), cols)
