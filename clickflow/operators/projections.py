@@ -8,7 +8,7 @@ null user matches no name.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,18 +44,44 @@ def _named(user: str) -> Column:
     return F.coalesce(F.col("user_name") == F.lit(user), F.lit(False))
 
 
+def _true(predicate: Column) -> Column:
+    return F.coalesce(predicate, F.lit(False))
+
+
+def split_where(df: DataFrame, predicates: Mapping[str, Column], rest: str | None = "rest") -> dict[str, DataFrame]:
+    """Independent filters: one DataFrame per named predicate, plus ``rest``.
+
+    A row is in every branch whose predicate is true (branches may overlap)
+    and in ``rest`` when none is; a null predicate counts as false.
+    Predicates are any boolean Columns, built-in expressions or a
+    ``pandas_udf`` for logic Spark cannot express.
+    """
+    branches = {name: df.where(_true(p)) for name, p in predicates.items()}
+    if rest is not None:
+        none = F.lit(True)
+        for p in predicates.values():
+            none = none & ~_true(p)
+        branches[rest] = df.where(none)
+    return branches
+
+
+def route_first(df: DataFrame, routes: Sequence[tuple[str, Column]], default: str = "main", column: str = "route") -> DataFrame:
+    """One pass, first match wins: add ``column`` naming the first route whose
+    predicate is true, or ``default``. Every row gets exactly one route."""
+    choice = F.lit(default)
+    for name, predicate in reversed(list(routes)):
+        choice = F.when(_true(predicate), F.lit(name)).otherwise(choice)
+    return df.select(choice.alias(column), *df.columns)
+
+
 def split_by_filter(clicks: DataFrame, user_a: str, user_b: str) -> dict[str, DataFrame]:
     """Independent filters: branches ``a``, ``b`` and ``rest`` (neither name, or null).
 
     Branches may overlap when the names are equal. Each value is its own
     DataFrame, to be written to its own output.
     """
-    a, b = _named(user_a), _named(user_b)
-    return {
-        "a": clicks.where(a).select(*CLICK_COLUMNS),
-        "b": clicks.where(b).select(*CLICK_COLUMNS),
-        "rest": clicks.where(~a & ~b).select(*CLICK_COLUMNS),
-    }
+    clicks = clicks.select(*CLICK_COLUMNS)
+    return split_where(clicks, {"a": _named(user_a), "b": _named(user_b)})
 
 
 def tagged_branches(branches: Mapping[str, DataFrame], tag: str = "branch") -> DataFrame:
@@ -73,8 +99,7 @@ def route(clicks: DataFrame, user_a: str, user_b: str) -> DataFrame:
     Returns ``route, seq, user_name, url, ts_ms``; every row gets exactly one
     route, so the routes can be written as partitions of a single output.
     """
-    r = F.when(_named(user_a), F.lit("a")).when(_named(user_b), F.lit("b")).otherwise(F.lit("main"))
-    return clicks.select(r.alias("route"), *CLICK_COLUMNS)
+    return route_first(clicks.select(*CLICK_COLUMNS), [("a", _named(user_a)), ("b", _named(user_b))])
 
 
 def write_routes(routed: DataFrame, path: str, fmt: str = "parquet") -> None:

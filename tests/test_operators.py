@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -342,3 +343,19 @@ def test_partitioning(spark):
     assert {r.seq: r.partition_id for r in custom} == {s: s % 2 for s in range(1, 9)}
     spread = Counter(r.partition_id for r in partitioning.rebalance(spark.range(1000), 4).collect())
     assert sorted(spread) == [0, 1, 2, 3] and all(200 <= n <= 300 for n in spread.values())
+
+
+def test_split_and_route_take_any_predicate(spark):
+    @F.pandas_udf("boolean")
+    def long_url(url: pd.Series) -> pd.Series:
+        return url.str.len() > 3
+
+    clicks = spark.createDataFrame(
+        [(1, "Mary", "./a", 1), (2, "Bob", "./bbbb", 2), (3, None, None, 3)], CLICK
+    )
+    branches = projections.split_where(clicks, {"long": long_url("url"), "mary": F.col("user_name") == "Mary"})
+    assert {k: sorted(r.seq for r in v.collect()) for k, v in branches.items()} == {
+        "long": [2], "mary": [1], "rest": [3],
+    }
+    routed = projections.route_first(clicks, [("long", long_url("url")), ("mary", F.col("user_name") == "Mary")])
+    assert {r.seq: r.route for r in routed.collect()} == {1: "mary", 2: "long", 3: "main"}
