@@ -248,27 +248,31 @@ def stream_running_user_clicks(
 def stream_most_active_user(
     spark: SparkSession, data_dir: str, run: StreamRun | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """The user with the most clicks so far, published after each batch."""
+    """The user with the most clicks so far, published after each batch.
+
+    Per-user counts live in the streaming aggregation's state; each batch
+    emits only the users it changed. Counts never decrease, so the new leader
+    is the larger of the previous leader and the best changed user (ties to
+    the newer last click): one small row per batch, however many users exist.
+    """
     run = run or StreamRun.new(spark, "stream_most_active_user")
     totals = stream_clicks(spark, data_dir, max_files_per_trigger=max_files).groupBy("user_name").agg(
         F.count(F.lit(1)).alias("clicks"), F.max("seq").alias("last_seq")
     )
-    table = KeyedTable(
-        spark, run.output("totals"), ["user_name"], {"clicks": "replace", "last_seq": "replace"},
-        "user_name string, clicks long, last_seq long",
+    leaders = KeyedTable(
+        spark, run.output("leader"), ["slot"], {"best": "replace"},
+        "slot int, best struct<n:bigint,o:bigint,k:string>",
     )
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, batch_id)
-        write_batch(_leader(table.read()), run.output("leader"), batch_id)
+        best = F.struct(F.col("clicks").alias("n"), F.col("last_seq").alias("o"), F.col("user_name").alias("k"))
+        candidates = batch.select(best.alias("best")).unionByName(leaders.read().select("best"))
+        leaders.merge(candidates.agg(F.max("best").alias("best")).select(F.lit(0).alias("slot"), "best"), batch_id)
 
     run_available(totals.writeStream.outputMode("update").foreachBatch(each_batch), run.checkpoint)
-    return _leader(table.read())
-
-
-def _leader(totals: DataFrame) -> DataFrame:
-    best = totals.agg(F.max(F.struct(F.col("clicks").alias("n"), F.col("last_seq").alias("o"), F.col("user_name").alias("k"))).alias("b"))
-    return best.where(F.col("b").isNotNull()).select(F.col("b.k").alias("user_name"), F.col("b.n").alias("clicks"))
+    return leaders.read().where(F.col("best").isNotNull()).select(
+        F.col("best.k").alias("user_name"), F.col("best.n").alias("clicks")
+    )
 
 
 def stream_union_watermark(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,26 +1,26 @@
 """A keyed result table updated by merging batches into it, idempotent per batch.
 
-Each merge writes a complete new snapshot of the table to ``<path>/v=<batch>``
-and then a commit marker ``<path>/_commits/batch=<batch>``. Readers see the
-snapshot of the highest committed batch. A batch whose marker exists is
-skipped, so replaying a batch after a crash (as ``foreachBatch`` does) never
-counts it twice; a crash before the marker leaves a partial snapshot that the
-replay overwrites.
-
-Columns are combined per key by ``"add"`` (running totals from per-batch
-counts) or ``"replace"`` (new totals from a stateful aggregate). Keys compare
-null-safely, so null forms one key.
+The table is kept as a log of per-batch deltas: merging batch ``n`` writes
+only that batch's rows to ``<path>/batch=<n>`` (replacing an earlier attempt
+of the same batch) and then a commit marker ``<path>/_commits/batch=<n>``.
+Reading combines the committed deltas per key with a distributed aggregate:
+``"add"`` columns are summed (running totals from per-batch counts) and
+``"replace"`` columns take the value of the latest batch that has the key
+(new totals from a stateful aggregate). A merge therefore costs the size of
+the batch, not of the table, and a replayed batch is never counted twice.
+Keys compare null-safely, so null forms one key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_BATCH = "batch"
+
 
 class KeyedTable:
     def __init__(
@@ -42,54 +42,37 @@ class KeyedTable:
 
     def _commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema("batch long").json(f"{self.path}/_commits")
+            return self.spark.read.schema(f"{_BATCH} long").json(f"{self.path}/_commits")
         except AnalysisException:
             return None
 
-    def latest_batch(self) -> int | None:
-        commits = self._commits()
-        if commits is None:
-            return None
-        return commits.agg(F.max("batch")).first()[0]
-
     def is_committed(self, batch_id: int) -> bool:
         commits = self._commits()
-        return commits is not None and commits.where(F.col("batch") == batch_id).limit(1).count() > 0
-
-    def read(self) -> DataFrame | None:
-        """The current table. Before the first committed batch: empty with
-        ``schema`` when one was given, else None."""
-        latest = self.latest_batch()
-        if latest is None:
-            return self.spark.createDataFrame([], self.schema) if self.schema else None
-        return self.spark.read.parquet(f"{self.path}/v={latest}")
+        return commits is not None and commits.where(F.col(_BATCH) == batch_id).limit(1).count() > 0
 
     def merge(self, updates: DataFrame, batch_id: int) -> None:
         """Merge one batch of ``keys + combined columns`` into the table."""
         if self.is_committed(batch_id):
             return
-        columns = [*self.keys, *self.combine]
-        updates = updates.select(*columns)
-        latest = self.latest_batch()
-        current = None if latest is None else self.spark.read.parquet(f"{self.path}/v={latest}")
-        if current is None:
-            merged = updates
-        else:
-            old = current.select(*[F.col(c).alias(f"_old_{c}") for c in columns])
-            cond = reduce(lambda a, b: a & b, [old[f"_old_{k}"].eqNullSafe(updates[k]) for k in self.keys])
-            joined = old.join(updates, cond, "full")
-            merged = joined.select(
-                *[F.coalesce(updates[k], old[f"_old_{k}"]).alias(k) for k in self.keys],
-                *[self._combined(updates, old, c, how).alias(c) for c, how in self.combine.items()],
-            )
-        merged.write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
-        self.spark.createDataFrame([(batch_id,)], "batch long").coalesce(1).write.mode("overwrite").json(
-            f"{self.path}/_commits/batch={batch_id}"
+        updates.select(*self.keys, *self.combine).write.mode("overwrite").parquet(f"{self.path}/{_BATCH}={batch_id}")
+        self.spark.createDataFrame([(batch_id,)], f"{_BATCH} long").coalesce(1).write.mode("overwrite").json(
+            f"{self.path}/_commits/{_BATCH}={batch_id}"
         )
 
-    @staticmethod
-    def _combined(updates: DataFrame, old: DataFrame, column: str, how: str):
-        new, previous = updates[column], old[f"_old_{column}"]
-        if how == "add":
-            return F.coalesce(previous, F.lit(0)) + F.coalesce(new, F.lit(0))
-        return F.coalesce(new, previous)
+    def read(self) -> DataFrame | None:
+        """The current table. Before the first committed batch: empty with
+        ``schema`` when one was given, else None."""
+        commits = self._commits()
+        if commits is None:
+            return self.spark.createDataFrame([], self.schema) if self.schema else None
+        reader = self.spark.read
+        if self.schema:
+            reader = reader.schema(f"{self.schema}, {_BATCH} long")
+        deltas = reader.parquet(self.path).join(commits, _BATCH, "left_semi")
+        aggregates = []
+        for column, how in self.combine.items():
+            if how == "add":
+                aggregates.append(F.sum(column).alias(column))
+            else:
+                aggregates.append(F.max_by(column, _BATCH).alias(column))
+        return deltas.groupBy(*self.keys).agg(*aggregates)
