@@ -8,7 +8,10 @@ Reading combines the committed deltas per key with a distributed aggregate:
 ``"replace"`` columns take the value of the latest batch that has the key
 (new totals from a stateful aggregate). A merge therefore costs the size of
 the batch, not of the table, and a replayed batch is never counted twice.
-Keys compare null-safely, so null forms one key.
+Every ``compact_every`` batches the current contents are written once as a
+base snapshot (``<path>/_base/batch=<n>``, then a marker in ``_bases``);
+reads start from the newest base and add only later deltas. Older files are
+left in place and skipped. Keys compare null-safely, so null forms one key.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ class KeyedTable:
         keys: Sequence[str],
         combine: Mapping[str, str],
         schema: str | None = None,
+        compact_every: int | None = 100,
     ):
         for how in combine.values():
             if how not in ("add", "replace"):
@@ -39,13 +43,21 @@ class KeyedTable:
         self.keys = list(keys)
         self.combine = dict(combine)
         self.schema = schema
+        self.compact_every = compact_every
 
-    def _commits(self) -> DataFrame | None:
+    def _markers(self, folder: str) -> DataFrame | None:
         try:
-            return self.spark.read.schema(f"{_BATCH} long").json(f"{self.path}/_commits")
+            return self.spark.read.schema(f"{_BATCH} long").json(f"{self.path}/{folder}")
         except AnalysisException:
             return None
 
+    def _commits(self) -> DataFrame | None:
+        return self._markers("_commits")
+
+    def _latest_base(self) -> int | None:
+        bases = self._markers("_bases")
+        return None if bases is None else bases.agg(F.max(_BATCH)).first()[0]
+
     def is_committed(self, batch_id: int) -> bool:
         commits = self._commits()
         return commits is not None and commits.where(F.col(_BATCH) == batch_id).limit(1).count() > 0
@@ -55,10 +67,23 @@ class KeyedTable:
         if self.is_committed(batch_id):
             return
         updates.select(*self.keys, *self.combine).write.mode("overwrite").parquet(f"{self.path}/{_BATCH}={batch_id}")
+        self._mark("_commits", batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
+
+    def _mark(self, folder: str, batch_id: int) -> None:
         self.spark.createDataFrame([(batch_id,)], f"{_BATCH} long").coalesce(1).write.mode("overwrite").json(
-            f"{self.path}/_commits/{_BATCH}={batch_id}"
+            f"{self.path}/{folder}/{_BATCH}={batch_id}"
         )
 
+    def compact(self, batch_id: int) -> None:
+        """Write the table as of committed batch ``batch_id`` as the new base snapshot."""
+        current = self.read()
+        if current is None:
+            return
+        current.write.mode("overwrite").parquet(f"{self.path}/_base/{_BATCH}={batch_id}")
+        self._mark("_bases", batch_id)
+
     def read(self) -> DataFrame | None:
         """The current table. Before the first committed batch: empty with
         ``schema`` when one was given, else None."""
@@ -69,6 +94,10 @@ class KeyedTable:
         if self.schema:
             reader = reader.schema(f"{self.schema}, {_BATCH} long")
         deltas = reader.parquet(self.path).join(commits, _BATCH, "left_semi")
+        base = self._latest_base()
+        if base is not None:
+            snapshot = self.spark.read.parquet(f"{self.path}/_base/{_BATCH}={base}").withColumn(_BATCH, F.lit(base))
+            deltas = deltas.where(F.col(_BATCH) > base).unionByName(snapshot)
         aggregates = []
         for column, how in self.combine.items():
             if how == "add":

@@ -180,3 +180,20 @@ def test_reconcile_stream_resumes_from_checkpoint(spark, data_dir):
     b = spark.createDataFrame(third, "order_id string, ts_ms long")
     cols = ["order_id", "outcome", "app_ts_ms", "third_ts_ms"]
     assert as_multiset(got, cols) == as_multiset(reconcile.reconcile_payments(a, b), cols)
+
+
+def test_keyed_table_compaction_keeps_totals(spark, scratch):
+    table = KeyedTable(
+        spark, os.path.join(scratch, "compact"), ["k"], {"n": "add", "last": "replace"},
+        "k string, n long, last long", compact_every=2,
+    )
+    expected_n, expected_last = Counter(), {}
+    for batch_id in range(5):
+        rows = [("a", 1, batch_id), (None, 2, batch_id)] + ([("b", 3, batch_id)] if batch_id % 2 else [])
+        table.merge(spark.createDataFrame(rows, "k string, n long, last long"), batch_id)
+        table.merge(spark.createDataFrame(rows, "k string, n long, last long"), batch_id)
+        for k, n, last in rows:
+            expected_n[k] += n
+            expected_last[k] = last
+    got = {r.k: (r.n, r.last) for r in table.read().collect()}
+    assert got == {k: (expected_n[k], expected_last[k]) for k in expected_n}
