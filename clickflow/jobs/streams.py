@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.functions.columns import window_start
+from clickflow.jobs.clicks import USER_A, USER_B
 from clickflow.operators import projections
 from clickflow.operators.lateness import LATE, ON_TIME, TOO_LATE
 from clickflow.sinks.files import click_lines, write_batch
@@ -184,7 +185,7 @@ def stream_click_log_ingest(
     return spark.read.parquet(run.output("clicks")).select("line_id", "user_name", "url", "ts_ms")
 
 
-def stream_route_side_outputs(spark: SparkSession, data_dir: str, user_a: str = "qa_loadbot", user_b: str = "Feraqüa_1z7k") -> DataFrame:
+def stream_route_side_outputs(spark: SparkSession, data_dir: str, user_a: str = USER_A, user_b: str = USER_B) -> DataFrame:
     """Arriving clicks routed in one pass to per-user side outputs and a main output."""
     run = StreamRun.new(spark, "stream_route_side_outputs")
     routed = projections.route(stream_clicks(spark, data_dir), user_a, user_b)
@@ -286,7 +287,13 @@ def stream_union_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- lateness ----------------------------------------------------------------------------
 
 def stream_late_click_url_counts(
-    spark: SparkSession, data_dir: str, size_ms: int = 10_000, delay_ms: int = 2_000, lateness_ms: int = 60_000
+    spark: SparkSession,
+    data_dir: str,
+    size_ms: int = 10_000,
+    delay_ms: int = 2_000,
+    lateness_ms: int = 60_000,
+    run: StreamRun | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Lateness-corrected views per URL and window over arriving log lines, too-late rows set aside.
 
@@ -295,7 +302,7 @@ def stream_late_click_url_counts(
     window closed more than ``lateness_ms`` before it go to the side output;
     the rest are added to the per-(url, window) counts table.
     """
-    run = StreamRun.new(spark, "stream_late_click_url_counts")
+    run = run or StreamRun.new(spark, "stream_late_click_url_counts")
     counts = KeyedTable(
         spark, run.output("counts"), ["url", "window_start_ms", "window_end_ms"], {"view_count": "add"},
         "url string, window_start_ms long, window_end_ms long, view_count long",
@@ -324,7 +331,8 @@ def stream_late_click_url_counts(
         write_batch(clicks.agg(F.max("ts_ms").alias("max_ts")), stats_path, batch_id)
         clicks.unpersist()
 
-    run_available(stream_table(spark, data_dir, "click_log_lines").writeStream.foreachBatch(each_batch), run.checkpoint)
+    lines = stream_table(spark, data_dir, "click_log_lines", max_files)
+    run_available(lines.writeStream.foreachBatch(each_batch), run.checkpoint)
     return counts.read().select("url", "window_start_ms", "window_end_ms", "view_count")
 
 

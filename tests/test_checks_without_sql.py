@@ -78,7 +78,7 @@ def test_stream_late_counts_within_bounds(spark, scratch):
         ts = t - (rng.choice([0, 0, 0, 5_000, 70_000, 200_000]))
         lines.append((i, "shipper", f"u{rng.randint(0, 4)}, ./p{rng.randint(0, 2)}, {ts}"))
     write_parts(spark, data_dir, "click_log_lines", lines, 5)
-    got = {(r.url, r.window_start_ms): r.view_count for r in streams.stream_late_click_url_counts(spark, data_dir).collect()}
+    got = {(r.url, r.window_start_ms): r.view_count for r in streams.stream_late_click_url_counts(spark, data_dir, max_files=1).collect()}
     parsed = parse_click_log(spark.createDataFrame(lines, schemas.CLICK_LOG_LINES)).clicks
     classified = lateness.classify_lateness(parsed).collect()
     prev_max, low, high, on_time = None, {}, {}, set()
