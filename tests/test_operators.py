@@ -139,13 +139,13 @@ def test_tokenize_edge_cases(spark):
 
 def test_word_counts(spark, tiny_buckets):
     lines = spark.createDataFrame(
-        [(1, "hello world"), (2, "hello flink"), (3, "hello java")], "line_id long, value string"
+        [(1, "hello world"), (2, "hello stream"), (3, "hello java")], "line_id long, value string"
     )
     assert {r.word: r.cnt for r in words.word_count(lines).collect()} == {
-        "hello": 3, "world": 1, "flink": 1, "java": 1,
+        "hello": 3, "world": 1, "stream": 1, "java": 1,
     }
     got = [(r.word, r.cnt) for r in words.running_word_count(lines).orderBy("line_id", "pos").collect()]
-    assert got == [("hello", 1), ("world", 1), ("hello", 2), ("flink", 1), ("hello", 3), ("java", 1)]
+    assert got == [("hello", 1), ("world", 1), ("hello", 2), ("stream", 1), ("hello", 3), ("java", 1)]
 
 
 # --- log parsing -----------------------------------------------------------------------
