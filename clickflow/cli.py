@@ -5,6 +5,7 @@
     python -m clickflow reconcile --data DIR --out PATH [--timeout-ms 5000]
     python -m clickflow late-url-counts --data DIR --out PATH [--window-ms] [--delay-ms] [--lateness-ms]
     python -m clickflow ingest-log --data DIR --out PATH [--strict]
+    python -m clickflow stream --job stream_url_view_count --data DIR --out RUN_DIR [--interval "10 seconds"]
 
 Results are written as Parquet tables under ``--out`` (overwritten). On a
 cluster, submit a two-line script that calls ``clickflow.cli.main()`` with
@@ -17,10 +18,12 @@ import argparse
 
 from pyspark.sql import SparkSession
 
+from clickflow.jobs import streams
 from clickflow.operators import lateness, reconcile, windows, words
 from clickflow.session import checkpoint_root, configure
 from clickflow.sources.click_log import parse_click_log, parse_click_log_strict
 from clickflow.sources.tables import read_clicks, read_table
+from clickflow.streaming.bounded import StreamRun
 
 
 def _write(df, path: str) -> None:
@@ -66,12 +69,26 @@ def ingest_log(spark: SparkSession, args) -> None:
     _write(parsed.rejects, f"{args.out}/rejects")
 
 
+def stream(spark: SparkSession, args) -> None:
+    """Run one streaming job with its checkpoint and outputs under ``--out``.
+
+    With ``--interval`` the job runs on that trigger until stopped; without,
+    it processes what is available, flushes and returns. Rerunning with the
+    same ``--out`` resumes from the checkpoint.
+    """
+    job = getattr(streams, args.job, None)
+    if job is None or not args.job.startswith(("stream_", "user_click")):
+        raise SystemExit(f"unknown streaming job {args.job!r}")
+    job(spark, args.data, run=StreamRun(spark, args.out.rstrip("/"), args.interval))
+
+
 COMMANDS = {
     "url-view-count": url_view_count,
     "word-count": word_count,
     "reconcile": reconcile_payments,
     "late-url-counts": late_url_counts,
     "ingest-log": ingest_log,
+    "stream": stream,
 }
 
 
@@ -86,6 +103,8 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--lateness-ms", type=int, default=60_000)
     p.add_argument("--timeout-ms", type=int, default=5_000)
     p.add_argument("--strict", action="store_true", help="fail on the first line that does not parse")
+    p.add_argument("--job", help="streaming job name, e.g. stream_url_view_count (stream)")
+    p.add_argument("--interval", help="processing-time trigger, e.g. '10 seconds'; runs until stopped (stream)")
     return p
 
 

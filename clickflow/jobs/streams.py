@@ -24,7 +24,7 @@ from clickflow.sinks.keyed_table import KeyedTable
 from clickflow.sources.click_log import parse_click_log
 from clickflow.sources.streams import kafka_lines, stream_clicks, stream_table
 from clickflow.streaming import operators as sop
-from clickflow.streaming.bounded import StreamRun, run_available, run_bounded
+from clickflow.streaming.bounded import StreamRun, run_bounded
 
 CLICK_MARKER = "seq long, user_name string, url string, ts_ms long"
 ORDER_MARKER = "order_id string, user_name string, ts_ms long"
@@ -58,7 +58,7 @@ def _bounded_clicks_job(
     if finish:
         run_bounded(run, start, CLICK_MARKER)
     else:
-        run_available(start(), run.checkpoint)
+        run.process(start())
     return spark.read.parquet(run.output())
 
 
@@ -71,26 +71,26 @@ def stream_url_view_count(spark: SparkSession, data_dir: str, **run_options) ->
     )
 
 
-def stream_window_user_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_window_user_clicks(spark: SparkSession, data_dir: str, **run_options) -> DataFrame:
     """Clicks per user in 5 s windows on the live click stream, ordered event time."""
-    return _bounded_clicks_job(spark, "stream_window_user_clicks", lambda c: sop.window_user_clicks(c, 5_000, 0), data_dir)
+    return _bounded_clicks_job(spark, "stream_window_user_clicks", lambda c: sop.window_user_clicks(c, 5_000, 0), data_dir, **run_options)
 
 
-def stream_window_uv(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_window_uv(spark: SparkSession, data_dir: str, **run_options) -> DataFrame:
     """Unique visitors in 10 s windows on the live click stream."""
-    return _bounded_clicks_job(spark, "stream_window_uv", lambda c: sop.window_uv(c, 10_000, 0), data_dir)
+    return _bounded_clicks_job(spark, "stream_window_uv", lambda c: sop.window_uv(c, 10_000, 0), data_dir, **run_options)
 
 
-def stream_sliding_pv_per_uv(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_pv_per_uv(spark: SparkSession, data_dir: str, **run_options) -> DataFrame:
     """Views per visitor over 10 s windows sliding by 2 s on the live click stream."""
     return _bounded_clicks_job(
-        spark, "stream_sliding_pv_per_uv", lambda c: sop.sliding_pv_per_uv(c, 10_000, 2_000, 0), data_dir
+        spark, "stream_sliding_pv_per_uv", lambda c: sop.sliding_pv_per_uv(c, 10_000, 2_000, 0), data_dir, **run_options
     )
 
 
-def stream_window_mean_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_window_mean_time(spark: SparkSession, data_dir: str, **run_options) -> DataFrame:
     """Integer mean event time of each 5 s window on the live click stream."""
-    return _bounded_clicks_job(spark, "stream_window_mean_time", lambda c: sop.window_mean_time(c, 5_000, 0), data_dir)
+    return _bounded_clicks_job(spark, "stream_window_mean_time", lambda c: sop.window_mean_time(c, 5_000, 0), data_dir, **run_options)
 
 
 # --- joins -----------------------------------------------------------------------------
@@ -100,28 +100,28 @@ def _orders_with_end(run: StreamRun, data_dir: str) -> DataFrame:
     return orders.unionByName(run.end_markers(ORDER_MARKER))
 
 
-def _bounded_join_job(spark: SparkSession, job: str, build, data_dir: str) -> DataFrame:
-    run = StreamRun.new(spark, job)
+def _bounded_join_job(spark: SparkSession, job: str, build, data_dir: str, run: StreamRun | None = None) -> DataFrame:
+    run = run or StreamRun.new(spark, job)
     result = build(_orders_with_end(run, data_dir), _clicks_with_end(run, data_dir))
     run_bounded(run, _append_parquet(result, run), CLICK_MARKER)
     return spark.read.parquet(run.output())
 
 
-def stream_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_window_join(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """5 s window join of order and click streams with ordered-time watermarks."""
-    return _bounded_join_job(spark, "stream_window_join", lambda o, c: sop.window_join(o, c, 5_000, 0), data_dir)
+    return _bounded_join_job(spark, "stream_window_join", lambda o, c: sop.window_join(o, c, 5_000, 0), data_dir, run)
 
 
-def stream_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_interval_join(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Interval join (-5 s to +10 s) of order and click streams, 15 s disorder bound."""
     return _bounded_join_job(
-        spark, "stream_interval_join", lambda o, c: sop.interval_join(o, c, -5_000, 10_000, 15_000), data_dir
+        spark, "stream_interval_join", lambda o, c: sop.interval_join(o, c, -5_000, 10_000, 15_000), data_dir, run
     )
 
 
-def stream_window_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_window_cogroup(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Per user and 5 s window, order ids and click seqs of two streams, emitted when closed."""
-    return _bounded_join_job(spark, "stream_window_cogroup", lambda o, c: sop.window_cogroup(o, c, 5_000, 0), data_dir)
+    return _bounded_join_job(spark, "stream_window_cogroup", lambda o, c: sop.window_cogroup(o, c, 5_000, 0), data_dir, run)
 
 
 def stream_reconcile_payments(
@@ -142,29 +142,31 @@ def stream_reconcile_payments(
     if finish:
         run_bounded(run, start, PAYMENT_MARKER)
     else:
-        run_available(start(), run.checkpoint)
+        run.process(start())
     return spark.read.parquet(run.output())
 
 
 # --- stateless streams and sinks ---------------------------------------------------------
 
-def stream_union_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_union_streams(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Browser and app click streams merged into one stream."""
-    run = StreamRun.new(spark, "stream_union_streams")
+    run = run or StreamRun.new(spark, "stream_union_streams")
     merged = projections.union_clicks(stream_clicks(spark, data_dir, "web_clicks"), stream_clicks(spark, data_dir, "app_clicks"))
-    run_available(_append_parquet(merged, run)(), run.checkpoint)
+    run.process(_append_parquet(merged, run)())
     return spark.read.parquet(run.output())
 
 
-def stream_click_text_export(spark: SparkSession, data_dir: str, lines_per_file: int = 100_000) -> DataFrame:
+def stream_click_text_export(
+    spark: SparkSession, data_dir: str, lines_per_file: int = 100_000, run: StreamRun | None = None
+) -> DataFrame:
     """Arriving clicks appended as text lines to a folder, exactly once across restarts."""
-    run = StreamRun.new(spark, "stream_click_text_export")
+    run = run or StreamRun.new(spark, "stream_click_text_export")
     lines = click_lines(stream_clicks(spark, data_dir))
     writer = (
         lines.writeStream.outputMode("append").format("text").option("path", run.output())
         .option("maxRecordsPerFile", lines_per_file)
     )
-    run_available(writer, run.checkpoint)
+    run.process(writer)
     return spark.read.text(run.output())
 
 
@@ -181,13 +183,15 @@ def stream_click_log_ingest(
         write_batch(parsed.rejects, run.output("rejects"), batch_id)
         batch.unpersist()
 
-    run_available(lines.writeStream.foreachBatch(each_batch), run.checkpoint)
+    run.process(lines.writeStream.foreachBatch(each_batch))
     return spark.read.parquet(run.output("clicks")).select("line_id", "user_name", "url", "ts_ms")
 
 
-def stream_route_side_outputs(spark: SparkSession, data_dir: str, user_a: str = USER_A, user_b: str = USER_B) -> DataFrame:
+def stream_route_side_outputs(
+    spark: SparkSession, data_dir: str, user_a: str = USER_A, user_b: str = USER_B, run: StreamRun | None = None
+) -> DataFrame:
     """Arriving clicks routed in one pass to per-user side outputs and a main output."""
-    run = StreamRun.new(spark, "stream_route_side_outputs")
+    run = run or StreamRun.new(spark, "stream_route_side_outputs")
     routed = projections.route(stream_clicks(spark, data_dir), user_a, user_b)
     routes = ("a", "b", "main")
 
@@ -197,7 +201,7 @@ def stream_route_side_outputs(spark: SparkSession, data_dir: str, user_a: str =
             write_batch(batch.where(F.col("route") == name), run.output(f"route_{name}"), batch_id)
         batch.unpersist()
 
-    run_available(routed.writeStream.foreachBatch(each_batch), run.checkpoint)
+    run.process(routed.writeStream.foreachBatch(each_batch))
     frames = [spark.read.parquet(run.output(f"route_{name}")).drop("batch") for name in routes]
     out = frames[0]
     for df in frames[1:]:
@@ -215,7 +219,7 @@ def stream_word_count(
     counts = sop.words(stream_table(spark, data_dir, "word_lines", max_files)).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
     table = KeyedTable(spark, run.output("counts"), ["word"], {"cnt": "replace"}, "word string, cnt long")
     writer = counts.writeStream.outputMode("update").foreachBatch(lambda b, i: table.merge(b, i))
-    run_available(writer, run.checkpoint)
+    run.process(writer)
     return table.read()
 
 
@@ -229,7 +233,7 @@ def user_click_totals_upsert(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch.groupBy("user_name").agg(F.count(F.lit(1)).alias("clicks")), batch_id)
 
-    run_available(stream_clicks(spark, data_dir, max_files_per_trigger=max_files).writeStream.foreachBatch(each_batch), run.checkpoint)
+    run.process(stream_clicks(spark, data_dir, max_files_per_trigger=max_files).writeStream.foreachBatch(each_batch))
     return table.read()
 
 
@@ -242,7 +246,7 @@ def stream_running_user_clicks(
     """Every arriving click with its user's click count so far, state kept across batches."""
     run = run or StreamRun.new(spark, "stream_running_user_clicks")
     result = sop.running_user_clicks(stream_clicks(spark, data_dir, max_files_per_trigger=max_files))
-    run_available(_append_parquet(result, run)(), run.checkpoint)
+    run.process(_append_parquet(result, run)())
     return spark.read.parquet(run.output())
 
 
@@ -270,17 +274,17 @@ def stream_most_active_user(
         candidates = batch.select(best.alias("best")).unionByName(leaders.read().select("best"))
         leaders.merge(candidates.agg(F.max("best").alias("best")).select(F.lit(0).alias("slot"), "best"), batch_id)
 
-    run_available(totals.writeStream.outputMode("update").foreachBatch(each_batch), run.checkpoint)
+    run.process(totals.writeStream.outputMode("update").foreachBatch(each_batch))
     return leaders.read().where(F.col("best").isNotNull()).select(
         F.col("best.k").alias("user_name"), F.col("best.n").alias("clicks")
     )
 
 
-def stream_union_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_union_watermark(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """The merged watermark of the browser and app click streams as each record passes."""
-    run = StreamRun.new(spark, "stream_union_watermark")
+    run = run or StreamRun.new(spark, "stream_union_watermark")
     result = sop.union_watermark(stream_clicks(spark, data_dir, "web_clicks", 1), stream_clicks(spark, data_dir, "app_clicks", 1))
-    run_available(_append_parquet(result, run)(), run.checkpoint)
+    run.process(_append_parquet(result, run)())
     return spark.read.parquet(run.output())
 
 
@@ -332,7 +336,7 @@ def stream_late_click_url_counts(
         clicks.unpersist()
 
     lines = stream_table(spark, data_dir, "click_log_lines", max_files)
-    run_available(lines.writeStream.foreachBatch(each_batch), run.checkpoint)
+    run.process(lines.writeStream.foreachBatch(each_batch))
     return counts.read().select("url", "window_start_ms", "window_end_ms", "view_count")
 
 
@@ -347,16 +351,18 @@ def _max_before(spark: SparkSession, stats_path: str, batch_id: int):
 
 # --- JDBC ------------------------------------------------------------------------------------
 
-def stream_click_jdbc_export(spark: SparkSession, data_dir: str, table: str = "clicks") -> DataFrame:
+def stream_click_jdbc_export(
+    spark: SparkSession, data_dir: str, table: str = "clicks", run: StreamRun | None = None
+) -> DataFrame:
     """Arriving clicks' user and URL appended to a database table batch by batch."""
-    run = StreamRun.new(spark, "stream_click_jdbc_export")
+    run = run or StreamRun.new(spark, "stream_click_jdbc_export")
     url = derby_url(run.root)
     props = {"driver": DERBY_DRIVER}
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         append_jdbc(batch.select("user_name", "url"), url, table, props)
 
-    run_available(stream_clicks(spark, data_dir).writeStream.foreachBatch(each_batch), run.checkpoint)
+    run.process(stream_clicks(spark, data_dir).writeStream.foreachBatch(each_batch))
     return read_jdbc(spark, url, table, props)
 
 

@@ -32,15 +32,30 @@ END_OF_INPUT_MS = 253_402_300_799_999
 
 @dataclass
 class StreamRun:
-    """Folders of one streaming job: checkpoint, control input and outputs."""
+    """Folders of one streaming job (checkpoint, control input, outputs) and how it runs.
+
+    With ``interval`` unset the job processes what is available and returns
+    (a bounded run, flushed at the end). With an interval such as
+    ``"10 seconds"`` it runs on that processing-time trigger until the query
+    is stopped, and is never flushed.
+    """
 
     spark: SparkSession
     root: str
+    interval: str | None = None
 
     @classmethod
     def new(cls, spark: SparkSession, job: str) -> StreamRun:
         return cls(spark, run_folder(spark, job))
 
+    def process(self, writer: DataStreamWriter) -> None:
+        """Run ``writer`` with this run's checkpoint: to completion, or continuously."""
+        if self.interval:
+            query = writer.option("checkpointLocation", self.checkpoint).trigger(processingTime=self.interval).start()
+            query.awaitTermination()
+        else:
+            run_available(writer, self.checkpoint)
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
@@ -81,6 +96,9 @@ def run_bounded(run: StreamRun, start: Callable[[], DataStreamWriter], marker_sc
     marker gives a batch that starts with the final watermark and closes every
     remaining window, join group and session before the query stops.
     """
+    if run.interval:
+        run.process(start())
+        return
     query = start().option("checkpointLocation", run.checkpoint).start()
     try:
         query.processAllAvailable()
