@@ -49,3 +49,16 @@ def test_running_windows_split_hot_keys_by_range(spark, sf_small):
     specs = re.findall(r"windowspecdefinition\(([^)]*)\)", plan)
     row_level = [s for s in specs if "_tag" in s]
     assert row_level and all(re.match(r"user_name#\d+, _bucket#\d+", s) for s in row_level), specs
+
+
+@pytest.mark.parametrize("name,job", JOBS, ids=[n for n, _ in JOBS])
+def test_no_single_partition_window_over_rows(spark, sf_small, name, job):
+    """A window without a partition key may only run over the small per-range
+    or per-time-cell summary tables, never over the rows themselves."""
+    import re
+
+    plan = job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    for spec in re.findall(r"windowspecdefinition\(([^)]*)\)", plan):
+        first = spec.split(",")[0]
+        if " ASC " in first or " DESC " in first:
+            assert re.match(r"\s*_(bucket|cell)#\d+L? (ASC|DESC)", first), f"{name}: unpartitioned window on {first}"
