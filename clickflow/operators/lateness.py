@@ -24,12 +24,17 @@ from clickflow.plans.threshold_lookup import first_at_or_after
 ON_TIME, LATE, TOO_LATE = "on_time", "late", "too_late"
 
 
-def with_watermark_before(df: DataFrame, order: list[str], delay_ms: int, out: str = "watermark_ms") -> DataFrame:
+def with_watermark_before(
+    df: DataFrame, order: list[str], delay_ms: int, out: str = "watermark_ms", stats=None
+) -> DataFrame:
     """Add the watermark in force when each row arrives (null for the first row).
 
-    Rows with a null ``ts_ms`` do not move it.
+    Rows with a null ``ts_ms`` do not move it. ``stats`` are the order
+    column's ``(min, max, count)`` if already known (see ``order_stats``).
     """
-    scanned = prefix_scan(df, order=order, aggregates={"_prev_max": ("max", F.col("ts_ms"))}, inclusive=False)
+    scanned = prefix_scan(
+        df, order=order, aggregates={"_prev_max": ("max", F.col("ts_ms"))}, inclusive=False, stats=stats
+    )
     return scanned.withColumn(out, F.col("_prev_max") - delay_ms - 1).drop("_prev_max")
 
 
@@ -71,13 +76,14 @@ def classify_lateness(
     delay_ms: int = 2_000,
     lateness_ms: int = 60_000,
     order: str = "line_id",
+    stats=None,
 ) -> DataFrame:
     """Class of every row for its tumbling window: ``on_time``, ``late`` or ``too_late``.
 
     Adds ``window_start_ms, window_end_ms, watermark_ms, class``. A row older
     than the watermark is still on time while its window is open.
     """
-    marked = with_watermark_before(clicks, [order], delay_ms)
+    marked = with_watermark_before(clicks, [order], delay_ms, stats=stats)
     start = window_start("ts_ms", size_ms)
     last = start + size_ms - 1
     wm = F.col("watermark_ms")

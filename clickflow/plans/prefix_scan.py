@@ -45,8 +45,23 @@ def rows_per_bucket_setting(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_ROWS_PER_BUCKET
 
 
+def order_stats(df: DataFrame, order_col: str) -> tuple[int | None, int | None, int]:
+    """``(min, max, count)`` of an order column: one small aggregate, one row to the driver.
+
+    Computing it on the raw input (one pruned column) instead of a derived
+    DataFrame avoids running the derivation just to size the ranges; any
+    superset of the rows with the same order values gives valid ranges.
+    """
+    row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(order_col).alias("n")).first()
+    return row["lo"], row["hi"], row["n"]
+
+
 def add_order_bucket(
-    df: DataFrame, order_col: str, rows_per_bucket: int | None = None, min_buckets: int = 1
+    df: DataFrame,
+    order_col: str,
+    rows_per_bucket: int | None = None,
+    min_buckets: int = 1,
+    stats: tuple[int | None, int | None, int] | None = None,
 ) -> DataFrame:
     """Add ``_bucket``: equal-width ranges of ``order_col`` holding about
     ``rows_per_bucket`` rows each on average, and at least ``min_buckets`` ranges.
@@ -57,10 +72,7 @@ def add_order_bucket(
     retry of every task.
     """
     rows_per_bucket = rows_per_bucket or rows_per_bucket_setting(df)
-    stats = df.agg(
-        F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(order_col).alias("n")
-    ).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
+    lo, hi, n = stats if stats is not None else order_stats(df, order_col)
     if not n:
         return df.withColumn(BUCKET, F.lit(0).cast("long"))
     n_buckets = max(1, min_buckets, math.ceil(n / rows_per_bucket))
@@ -79,6 +91,7 @@ def prefix_scan(
     inclusive: bool = True,
     bucket_on: str | None = None,
     rows_per_bucket: int | None = None,
+    stats: tuple[int | None, int | None, int] | None = None,
 ) -> DataFrame:
     """Add one running-aggregate column per entry of ``aggregates``.
 
@@ -88,7 +101,8 @@ def prefix_scan(
     when ``keys`` is empty) that come before it in ``order``, and the row
     itself when ``inclusive``. Null keys form one key. ``order`` must be
     unique within a key; ``bucket_on`` (default: the first order column) must
-    be non-decreasing along it.
+    be non-decreasing along it. ``stats`` (see ``order_stats``) skips the
+    sizing aggregate when the caller has it from a cheaper source.
     """
     keys = list(keys)
     order = list(order)
@@ -101,7 +115,7 @@ def prefix_scan(
     # Without keys each range costs one carry row, so use enough ranges to
     # keep every core busy; with keys the carry rows grow with keys x ranges.
     min_buckets = 1 if keys else 4 * df.sparkSession.sparkContext.defaultParallelism
-    rows = add_order_bucket(df, bucket_on, rows_per_bucket, min_buckets)
+    rows = add_order_bucket(df, bucket_on, rows_per_bucket, min_buckets, stats)
     rows = rows.select(
         "*",
         *[expr.alias(value_cols[name]) for name, (_, expr) in aggregates.items()],
