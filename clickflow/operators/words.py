@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.columns import space_pieces
-from clickflow.plans.prefix_scan import prefix_scan
+from clickflow.plans.prefix_scan import order_stats, prefix_scan
 
 
 def tokenize(lines: DataFrame, id_col: str = "line_id", value_col: str = "value") -> DataFrame:
@@ -34,7 +34,8 @@ def running_word_count(lines: DataFrame, id_col: str = "line_id", value_col: str
     """For every piece, the count of equal pieces so far in ``(line_id, pos)`` order.
 
     Returns ``line_id, pos, word, cnt``. The order is split into line ranges,
-    so a frequent word is counted in many tasks, not one.
+    so a frequent word is counted in many tasks, not one. The ranges are sized
+    from the lines' ids, without splitting the lines first.
     """
     pieces = tokenize(lines, id_col, value_col)
     return prefix_scan(
@@ -43,4 +44,5 @@ def running_word_count(lines: DataFrame, id_col: str = "line_id", value_col: str
         order=["line_id", "pos"],
         bucket_on="line_id",
         aggregates={"cnt": ("sum", F.lit(1).cast("long"))},
+        stats=order_stats(lines, id_col),
     ).select("line_id", "pos", "word", "cnt")
