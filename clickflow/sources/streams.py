@@ -36,12 +36,17 @@ def stream_folder(
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream table ``name`` under ``data_dir`` with its declared schema."""
+    """Stream table ``name`` under ``data_dir`` with its declared schema.
+
+    A table is normally a folder of files (the only layout on object stores);
+    a local table kept as one file is watched through its parent folder.
+    """
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     schema = schemas.TABLES[name]
-    if os.path.isdir(path.removeprefix("file:")):
-        return stream_folder(spark, path, schema, max_files_per_trigger)
-    return stream_folder(spark, data_dir, schema, max_files_per_trigger, file_filter=f"{name}.parquet")
+    local = path.removeprefix("file:")
+    if "://" not in local and os.path.isfile(local):
+        return stream_folder(spark, data_dir, schema, max_files_per_trigger, file_filter=f"{name}.parquet")
+    return stream_folder(spark, path, schema, max_files_per_trigger)
 
 
 def stream_clicks(spark: SparkSession, data_dir: str, name: str = "web_clicks", max_files_per_trigger: int | None = None) -> DataFrame:
