@@ -153,6 +153,25 @@ def approx_uv(clicks: DataFrame, keys: list[str], size_ms: int = 3_600_000, lg_k
     )
 
 
+def rollup_uv(sketches: DataFrame, keys: list[str], size_ms: int) -> DataFrame:
+    """Estimated unique visitors per ``keys`` and coarser window, merged from finer sketches.
+
+    ``sketches`` comes from ``hourly_uv_sketches``; ``size_ms`` must be a
+    multiple of its window size. Merging sketches (``hll_union_agg``) gives
+    the same estimate as sketching the clicks at the coarse grain directly,
+    without reading them again. Returns ``*keys, window_start_ms,
+    window_end_ms, uv_estimate``.
+    """
+    coarse = sketches.withColumn("window_start_ms", window_start("window_start_ms", size_ms))
+    merged = coarse.groupBy(*keys, "window_start_ms").agg(F.hll_union_agg("sketch").alias("sketch"))
+    return merged.select(
+        *keys,
+        "window_start_ms",
+        (F.col("window_start_ms") + size_ms).alias("window_end_ms"),
+        F.hll_sketch_estimate("sketch").alias("uv_estimate"),
+    )
+
+
 WindowFunction = Callable[[Iterator[pd.DataFrame]], int]
 
 

@@ -121,3 +121,15 @@ def test_kafka_records_decode_to_lines(spark):
     assert got == [(5, "ann, ./a, 1000"), ((2 << 40) + 7, "bö, ./b, 2")]
     parsed = parse_click_log(kafka_records_as_lines(records)).clicks
     assert parsed.count() == 2
+
+
+def test_daily_rollup_of_hourly_sketches_equals_direct_sketch(spark, sf_medium):
+    from clickflow.operators import windows
+    from clickflow.sources.tables import read_clicks
+
+    clicks_df = read_clicks(spark, sf_medium)
+    day = 86_400_000
+    rolled = windows.rollup_uv(windows.hourly_uv_sketches(clicks_df, ["url"]), ["url"], day)
+    direct = windows.approx_uv(clicks_df, ["url"], day)
+    cols = ["url", "window_start_ms", "window_end_ms", "uv_estimate"]
+    assert as_multiset(rolled, cols) == as_multiset(direct, cols)
