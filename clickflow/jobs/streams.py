@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.columns import window_start
 from clickflow.jobs.clicks import USER_A, USER_B
-from clickflow.operators import projections
+from clickflow.operators import projections, running
 from clickflow.operators.lateness import LATE, ON_TIME, TOO_LATE
 from clickflow.sinks.files import click_lines, write_batch
 from clickflow.sinks.jdbc import DERBY_DRIVER, append_jdbc, derby_url, read_jdbc
@@ -243,11 +243,36 @@ USER_CLICK_TOTALS_UPSERT_SQL = "SELECT user_name, count(*) AS clicks FROM web_cl
 def stream_running_user_clicks(
     spark: SparkSession, data_dir: str, run: StreamRun | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Every arriving click with its user's click count so far, state kept across batches."""
+    """Every arriving click with its user's click count so far, state kept across batches.
+
+    Per micro-batch: the batch's own running counts come from the two-level
+    prefix scan (a hot user is split over order ranges), earlier batches'
+    totals per user come from a keyed table, and the two are added. The
+    batch's output is written before its totals are merged, so a replayed
+    batch is either skipped (already merged) or recomputed identically.
+    Clicks must arrive in ``seq`` order across batches.
+    """
     run = run or StreamRun.new(spark, "stream_running_user_clicks")
-    result = sop.running_user_clicks(stream_clicks(spark, data_dir, max_files_per_trigger=max_files))
-    run.process(_append_parquet(result, run)())
-    return spark.read.parquet(run.output())
+    totals = KeyedTable(spark, run.output("totals"), ["user_name"], {"clicks": "add"}, "user_name string, clicks long")
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        if totals.is_committed(batch_id):
+            return
+        batch = batch.persist()
+        within = running.running_count(batch, "user_name", "seq", out="n")
+        before = totals.read().select(F.col("user_name").alias("_u"), F.col("clicks").alias("_before"))
+        counted = within.join(before, within.user_name.eqNullSafe(before._u), "left").select(
+            "seq", "user_name", (F.col("n") + F.coalesce("_before", F.lit(0))).alias("clicks")
+        )
+        write_batch(counted, run.output(), batch_id)
+        totals.merge(batch.groupBy("user_name").agg(F.count(F.lit(1)).alias("clicks")), batch_id)
+        batch.unpersist()
+
+    clicks = stream_clicks(spark, data_dir, max_files_per_trigger=max_files).select("seq", "user_name")
+    run.process(clicks.writeStream.foreachBatch(each_batch))
+    return spark.read.schema("seq long, user_name string, clicks long").parquet(run.output()).select(
+        "seq", "user_name", "clicks"
+    )
 
 
 def stream_most_active_user(

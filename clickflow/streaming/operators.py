@@ -4,8 +4,8 @@ Each function takes streaming DataFrames and returns the streaming result to be
 written in append mode: a window, join pair, co-group or session is emitted
 once, when the watermark passes it, and its state is then dropped. Where the
 batch form has a natural streaming equivalent (stateful aggregation, stream-
-stream joins, session windows) Spark's own operator is used; per-key running
-traces that must emit one row per input row use ``applyInPandasWithState``.
+stream joins, session windows) Spark's own operator is used; the per-record
+watermark read-out uses ``applyInPandasWithState``.
 """
 
 from __future__ import annotations
@@ -183,28 +183,6 @@ def reconcile_payments(app: DataFrame, third: DataFrame, timeout_ms: int = 5_000
     return outcomes.select("order_id", "o.outcome", "o.app_ts_ms", "o.third_ts_ms")
 
 
-RUNNING_OUTPUT = "seq long, user_name string, clicks long"
-
-
-def _count_so_far(key: Tuple[Any, ...], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    before = state.get[0] if state.exists else 0
-    counts = before + pd.RangeIndex(1, len(rows) + 1).to_numpy()
-    state.update((int(before + len(rows)),))
-    yield pd.DataFrame({"seq": rows["seq"].to_numpy(), "user_name": key[0], "clicks": counts})
-
-
-def running_user_clicks(clicks: DataFrame) -> DataFrame:
-    """Every arriving click with its user's click count so far, state kept per user.
-
-    Clicks must arrive in ``seq`` order across micro-batches; within a batch
-    each user's clicks are sorted by ``seq``.
-    """
-    return clicks.select("seq", "user_name").groupBy("user_name").applyInPandasWithState(
-        _count_so_far, RUNNING_OUTPUT, "clicks long", "append", GroupStateTimeout.NoTimeout
-    )
-
-
 def words(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Stream of the space-separated pieces of arriving lines (column ``word``)."""
     return lines.select(F.explode(space_pieces(value_col)).alias("word"))
