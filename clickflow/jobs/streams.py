@@ -23,6 +23,7 @@ from clickflow.sinks.jdbc import DERBY_DRIVER, append_jdbc, derby_url, read_jdbc
 from clickflow.sinks.keyed_table import KeyedTable
 from clickflow.sources.click_log import parse_click_log
 from clickflow.sources.streams import kafka_lines, stream_clicks, stream_table
+from clickflow.sources.text import stream_lines
 from clickflow.streaming import operators as sop
 from clickflow.streaming.bounded import StreamRun, run_bounded
 
@@ -223,6 +224,17 @@ def stream_word_count(
     return table.read()
 
 
+def stream_text_word_count(
+    spark: SparkSession, folder: str, run: StreamRun | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Per-word totals over a folder of plain text files (one record per line) as files arrive."""
+    run = run or StreamRun.new(spark, "stream_text_word_count")
+    counts = sop.words(stream_lines(spark, folder, max_files)).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+    table = KeyedTable(spark, run.output("counts"), ["word"], {"cnt": "replace"}, "word string, cnt long")
+    run.process(counts.writeStream.outputMode("update").foreachBatch(lambda b, i: table.merge(b, i)))
+    return table.read()
+
+
 def user_click_totals_upsert(
     spark: SparkSession, data_dir: str, run: StreamRun | None = None, max_files: int | None = None
 ) -> DataFrame:
@@ -327,9 +339,10 @@ def stream_late_click_url_counts(
     """Lateness-corrected views per URL and window over arriving log lines, too-late rows set aside.
 
     Per micro-batch, the watermark is the largest event time of all earlier
-    batches less the delay and 1 ms (kept as one row per batch). Rows whose
-    window closed more than ``lateness_ms`` before it go to the side output;
-    the rest are added to the per-(url, window) counts table.
+    batches less the delay and 1 ms (kept as one row per batch). Lines that do
+    not parse go to a quarantine folder; rows whose window closed more than
+    ``lateness_ms`` before it go to the side output; the rest are added to the
+    per-(url, window) counts table.
     """
     run = run or StreamRun.new(spark, "stream_late_click_url_counts")
     counts = KeyedTable(
@@ -339,7 +352,9 @@ def stream_late_click_url_counts(
     stats_path = run.output("batch_max")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        clicks = parse_click_log(batch).clicks.persist()
+        parsed = parse_click_log(batch)
+        write_batch(parsed.rejects, run.output("rejects"), batch_id)
+        clicks = parsed.clicks.persist()
         earlier = _max_before(spark, stats_path, batch_id)
         start = window_start("ts_ms", size_ms)
         last = start + size_ms - 1

@@ -197,3 +197,19 @@ def test_keyed_table_compaction_keeps_totals(spark, scratch):
             expected_last[k] = last
     got = {r.k: (r.n, r.last) for r in table.read().collect()}
     assert got == {k: (expected_n[k], expected_last[k]) for k in expected_n}
+
+
+def test_text_folder_word_count_resumes(spark, scratch):
+    from clickflow.sinks.files import write_lines
+
+    # Made-up text for the test, with empty and space-only lines.
+    first = spark.createDataFrame([("a b",), ("",), ("b  c ",)], "value string")
+    second = spark.createDataFrame([(" ",), ("a",), ("héllo a",)], "value string")
+    folder = os.path.join(scratch, "incoming")
+    write_lines(first, os.path.join(folder, "part1"), lines_per_file=2)
+    run = StreamRun.new(spark, "test_text_words")
+    streams.stream_text_word_count(spark, os.path.join(folder, "*"), run=run, max_files=1)
+    write_lines(second, os.path.join(folder, "part2"), lines_per_file=2)
+    got = streams.stream_text_word_count(spark, os.path.join(folder, "*"), run=run, max_files=1)
+    expected = words.word_count(first.unionByName(second))
+    assert as_multiset(got, ["word", "cnt"]) == as_multiset(expected, ["word", "cnt"])
