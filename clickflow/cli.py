@@ -5,6 +5,7 @@
     python -m clickflow reconcile --data DIR --out PATH [--timeout-ms 5000]
     python -m clickflow late-url-counts --data DIR --out PATH [--window-ms] [--delay-ms] [--lateness-ms]
     python -m clickflow ingest-log --data DIR --out PATH [--strict]
+    python -m clickflow route --data DIR --out PATH [--user-a NAME] [--user-b NAME]
     python -m clickflow stream --job stream_url_view_count --data DIR --out RUN_DIR [--interval "10 seconds"]
 
 Results are written as Parquet tables under ``--out`` (overwritten). On a
@@ -19,7 +20,8 @@ import argparse
 from pyspark.sql import SparkSession
 
 from clickflow.jobs import streams
-from clickflow.operators import lateness, reconcile, windows, words
+from clickflow.jobs.clicks import USER_A, USER_B
+from clickflow.operators import lateness, projections, reconcile, windows, words
 from clickflow.session import checkpoint_root, configure
 from clickflow.sources.click_log import parse_click_log, parse_click_log_strict
 from clickflow.sources.tables import read_clicks, read_table
@@ -69,6 +71,12 @@ def ingest_log(spark: SparkSession, args) -> None:
     _write(parsed.rejects, f"{args.out}/rejects")
 
 
+def route_clicks(spark: SparkSession, args) -> None:
+    """Every click routed to ``a``, ``b`` or ``main`` in one pass; one folder per route."""
+    routed = projections.route(read_clicks(spark, args.data), args.user_a, args.user_b)
+    projections.write_routes(routed, args.out)
+
+
 def stream(spark: SparkSession, args) -> None:
     """Run one streaming job with its checkpoint and outputs under ``--out``.
 
@@ -88,6 +96,7 @@ COMMANDS = {
     "reconcile": reconcile_payments,
     "late-url-counts": late_url_counts,
     "ingest-log": ingest_log,
+    "route": route_clicks,
     "stream": stream,
 }
 
@@ -103,6 +112,8 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--lateness-ms", type=int, default=60_000)
     p.add_argument("--timeout-ms", type=int, default=5_000)
     p.add_argument("--strict", action="store_true", help="fail on the first line that does not parse")
+    p.add_argument("--user-a", default=USER_A, help="first named user (route)")
+    p.add_argument("--user-b", default=USER_B, help="second named user (route)")
     p.add_argument("--job", help="streaming job name, e.g. stream_url_view_count (stream)")
     p.add_argument("--interval", help="processing-time trigger, e.g. '10 seconds'; runs until stopped (stream)")
     return p
