@@ -22,7 +22,6 @@ BUCKET_HASHES = 2_000_000
 BYTES_PER_WORD = 6
 
 PACKED = "bucket int, doc_ids array<long>, counts array<int>, hashes array<int>"
-MARKED = "doc_id long, hashes array<int>"
 
 
 def bucket_count(docs: DataFrame, column: str = "text") -> int:
@@ -67,28 +66,32 @@ def flat(table: pa.Table, column: str) -> np.ndarray:
     return np.concatenate([chunk.to_numpy(zero_copy_only=False) for chunk in chunks]) if chunks else np.zeros(0, int)
 
 
-def marked_hashes(packed: DataFrame, choose: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """Per document and bucket, the hashes that ``choose`` marks among all hashes of the bucket."""
+def per_document(
+    packed: DataFrame, choose: Callable[[pa.Table, np.ndarray], tuple[np.ndarray, np.ndarray]], key_type: str = "long"
+) -> DataFrame:
+    """``doc_id, keys``: what ``choose`` returns for the hashes of a bucket, by document.
 
-    def mark(bucket: pa.Table) -> pa.Table:
-        hashes = flat(bucket, "hashes")
+    ``choose`` gets the bucket and its hashes and returns a mask of those to
+    keep and a key (``long`` or ``int``) for each one kept. A document has a row
+    per bucket.
+    """
+    arrow_type = {"long": pa.int64(), "int": pa.int32()}[key_type]
+
+    def select(bucket: pa.Table) -> pa.Table:
         doc_ids = np.repeat(flat(bucket, "doc_ids"), flat(bucket, "counts"))
-        chosen = choose(hashes)
-        doc_ids, hashes = doc_ids[chosen], hashes[chosen]
+        chosen, keys = choose(bucket, flat(bucket, "hashes"))
+        doc_ids = doc_ids[chosen]
         begins = np.flatnonzero(np.r_[True, doc_ids[1:] != doc_ids[:-1]][: len(doc_ids)])
-        columns = [pa.array(doc_ids[begins], pa.int64()), lists(hashes, np.r_[begins, len(hashes)], pa.int32())]
-        return pa.Table.from_arrays(columns, ["doc_id", "hashes"])
+        columns = [pa.array(doc_ids[begins], pa.int64()), lists(keys, np.r_[begins, len(keys)], arrow_type)]
+        return pa.Table.from_arrays(columns, ["doc_id", "keys"])
 
-    return packed.groupBy("bucket").applyInArrow(mark, MARKED)
+    return packed.groupBy("bucket").applyInArrow(select, f"doc_id long, keys array<{key_type}>")
 
 
-def repeated(values: np.ndarray) -> np.ndarray:
-    """True for each value that occurs more than once."""
-    order = np.argsort(values, kind="stable")
-    same = values[order[1:]] == values[order[:-1]]
-    result = np.zeros(len(values), bool)
-    result[order] = np.r_[False, same][: len(values)] | np.r_[same, False][: len(values)]
-    return result
+def occurrences(values: np.ndarray) -> np.ndarray:
+    """How often each value occurs."""
+    _, inverse, counts = np.unique(values, return_inverse=True, return_counts=True)
+    return counts[inverse]
 
 
 def concatenated(parts: Iterator[np.ndarray] | list[np.ndarray], kind: type) -> np.ndarray:

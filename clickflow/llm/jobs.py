@@ -3,11 +3,58 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickflow.llm import ngram_join
+from clickflow.llm import exact_dedup, ngram_join, sharding, substring_dedup
 from clickflow.llm.tables import read_corpus
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by a similarity of 0.8 of their five-word shingles."""
     return ngram_join.similar_documents(read_corpus(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 20 words or more seen earlier."""
+    whole, changed = substring_dedup.remove_repeated_passages(read_corpus(spark, data_dir, "documents"))
+    changed = changed.select(
+        "doc_id", "words_sha256", F.col("n_removed").alias("cut"), F.sha2("kept_text", 256).alias("cut_sha256")
+    )
+    return whole.join(changed, ["doc_id", "words_sha256"], "left").select(
+        "doc_id",
+        "n_words",
+        F.coalesce("cut", "n_removed").alias("n_removed"),
+        F.coalesce("cut_sha256", "words_sha256").alias("kept_sha256"),
+    )
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents have the same text, and which of them stays."""
+    return exact_dedup.exact_duplicates(read_corpus(spark, data_dir, "documents"))
+
+
+EXACT_DUPLICATES_SQL = """
+WITH texts AS (
+    SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+)
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       row_number() OVER (PARTITION BY text ORDER BY doc_id DESC NULLS LAST) = 1 AS kept, sha256(text) AS text_sha256
+FROM texts WINDOW same AS (PARTITION BY text)
+"""
+
+SHARDS = 24
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents shuffled into 24 shards with row counts at most one apart."""
+    text = F.coalesce("text", F.lit(""))
+    return sharding.write_shards(read_corpus(spark, data_dir, "documents"), SHARDS).select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )

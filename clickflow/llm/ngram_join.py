@@ -7,7 +7,7 @@ All links are found:
 1. Two linked documents share most of their shingles, so a document of which
    too few shingles occur anywhere else is out at once.
 2. Documents with equal sets count as one.
-3. Shingles have one global order (their hash). Linked sets share a token among
+3. Shingles have one global order, rare ones first. Linked sets share a token among
    the first few of each, so sets that share none are never compared.
 4. What is left falls into small clusters. The sets of a cluster are stored in
    a prefix tree, which each set searches as it is added.
@@ -83,10 +83,11 @@ def shingle_summary(docs: DataFrame, doc_id: str, text: str, ngram: int) -> Data
 
 
 def shared_shingles(docs: DataFrame, doc_id: str, text: str, ngram: int) -> DataFrame:
-    """``doc_id, n_shared``: how many shingles of a document some other row has too.
+    """``doc_id, keys``: a key for each shingle of a document that some other row has too.
 
-    Documents without any are left out. The number may be too high by a hash
-    collision, never too low.
+    Keys sort rare shingles first, by the number of rows that have them, and
+    are equal for equal shingles. Documents without any are left out. A hash
+    collision may add a key, never lose one.
     """
     buckets = hb.bucket_count(docs, text)
 
@@ -96,9 +97,16 @@ def shared_shingles(docs: DataFrame, doc_id: str, text: str, ngram: int) -> Data
             hashes = hashes.view(np.uint64)
             yield hb.pack(batch.column(0).to_numpy(zero_copy_only=False), owner, hashes, buckets, hb.short_hash(hashes))
 
+    def rare_first(bucket: pa.Table, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rows = hb.occurrences(hashes)
+        shared = rows > 1
+        rank = (16 * np.log2(rows[shared])).astype(np.int64)
+        place = np.int64(bucket.column("bucket")[0].as_py()) << 32
+        return shared, rank << 53 | place | hashes[shared].view(np.uint32)
+
     columns = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long").alias("doc_id"), text)
-    marked = hb.marked_hashes(columns.mapInArrow(send, hb.PACKED), hb.repeated)
-    return marked.groupBy("doc_id").agg(F.sum(F.size("hashes")).alias("n_shared"))
+    keys = hb.per_document(columns.mapInArrow(send, hb.PACKED), rare_first)
+    return keys.groupBy("doc_id").agg(F.flatten(F.collect_list("keys")).alias("keys"))
 
 
 def token_sets(docs: DataFrame, text: str, ngram: int) -> DataFrame:
@@ -114,15 +122,18 @@ def token_sets(docs: DataFrame, text: str, ngram: int) -> DataFrame:
     return docs.select("doc_id", text).mapInArrow(collect, "doc_id long, tokens array<long>").where(F.size("tokens") > 0)
 
 
-def candidate_clusters(sets: DataFrame, percent: int) -> DataFrame:
-    """``node, component``: groups of sets such that linked sets are in one group.
+def candidate_clusters(nodes: DataFrame, percent: int) -> DataFrame:
+    """``node, component``: groups of documents such that linked documents are in one group.
 
-    A set of n tokens that is linked shares at least ``percent`` of them, so one
-    of its first ``n - ceil(n * percent / 100) + 1`` is among the first of the
-    other set as well. Each such token ties its sets to the smallest of them.
+    ``nodes`` has ``doc_id, n_shingles, keys``. With all shingles in one global
+    order, two linked sets of which one has n share one among the first
+    ``n - ceil(n * percent / 100) + 1`` of each. Shingles that no other document
+    has come first in the order and need no key. Each other one ties its
+    documents to the smallest of them.
     """
-    first = F.expr(f"slice(tokens, 1, int(size(tokens) - ceil(size(tokens) * {percent} / 100.0) + 1))")
-    prefixes = sets.select("doc_id", F.explode(first).alias("token"))
+    length = f"size(keys) - int(ceil(n_shingles * {percent} / 100.0)) + 1"
+    first = F.expr(f"slice(array_sort(keys), 1, {length})")
+    prefixes = written(nodes.select("doc_id", F.explode(first).alias("token")), "prefixes")
     ties = prefixes.groupBy("token").agg(F.min("doc_id").alias("v"), F.max("doc_id").alias("w")).where("v <> w")
     return connected_components(prefixes.join(ties, "token").select(F.col("doc_id").alias("u"), "v"))
 
@@ -195,13 +206,11 @@ def similar_documents(
     digest = ["digest_a", "digest_b", "n_shingles"]
     shared = shared_shingles(docs, doc_id, text, ngram)
     classes = summary.where("n_shingles > 0").groupBy(*digest).agg(F.min("doc_id").alias("node"))
-    alike = summary.join(shared, "doc_id").where(100 * F.col("n_shared") >= percent * F.col("n_shingles"))
-    nodes = alike.join(classes.select("node").distinct(), F.col("doc_id") == F.col("node"), "left_semi")
-    nodes = nodes.select("doc_id").distinct()
-    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text).join(nodes, "doc_id")
-    sets = written(token_sets(texts, text, ngram).distinct(), "token_sets")
-    clusters = candidate_clusters(sets, percent)
-    clustered = sets.join(clusters.toDF("doc_id", "cluster"), "doc_id")
+    alike = summary.join(classes.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    alike = alike.join(shared, "doc_id").where(100 * F.size("keys") >= percent * F.col("n_shingles"))
+    clusters = candidate_clusters(alike.where("n_shingles > 0"), percent).toDF("doc_id", "cluster")
+    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text).join(clusters, "doc_id")
+    clustered = token_sets(texts, text, ngram).distinct().join(clusters, "doc_id")
     clustered, links = split_large_clusters(written(clustered, "clusters"), percent, cluster_tokens)
     components = join_clusters(clustered, percent).toDF("node", "component")
     if links:
