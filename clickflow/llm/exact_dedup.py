@@ -115,6 +115,16 @@ def _classes(table: ContentTable) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["text_sha256", "keep_id", "group_size"])
 
 
+def lowered(text: str) -> Column:
+    """A text column with A-Z in lower case and nulls as empty texts."""
+    return F.translate(F.coalesce(F.col(text), F.lit("")), _UPPER, _LOWER)
+
+
+def text_digest(text: str) -> Column:
+    """The ``text_sha256`` that ``exact_duplicates`` gives a text."""
+    return F.sha2(lowered(text), 256)
+
+
 def exact_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", table_bytes: int = TABLE_BYTES
 ) -> DataFrame:
@@ -124,8 +134,7 @@ def exact_duplicates(
     equals an empty one. Of equal texts the row with the largest id is kept. If
     several rows have that id, or none has an id, one of them is kept.
     """
-    lowered = F.translate(F.coalesce(F.col(text), F.lit("")), _UPPER, _LOWER)
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), lowered.alias("text"))
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), lowered(text).alias("text"))
     rows = rows.withColumn("hash", F.xxhash64("text"))
     prints = written(
         rows.select("doc_id", "hash", F.octet_length("text").alias("bytes"), F.sha2("text", 256).alias("text_sha256")),
@@ -136,7 +145,7 @@ def exact_duplicates(
     sent = rows.select(_bucket(F.col("bits")).alias("bucket"), "hash", "text", "doc_id", F.lit(1).cast("long").alias("rows"))
     sent = sent.mapInArrow(_combine, sent.schema).repartition("bucket").sortWithinPartitions("bucket")
     classes = sent.mapInArrow(_compare, "text_sha256 string, keep_id long, group_size long")
-    found = prints.join(classes, "text_sha256")
+    found = prints.join(written(classes, "classes"), "text_sha256")
     largest = found.where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
     first = F.row_number().over(Window.partitionBy("text_sha256", "doc_id").orderBy("hash")) == 1
     others = found.where(~F.col("doc_id").eqNullSafe(F.col("keep_id"))).withColumn("kept", F.lit(False))

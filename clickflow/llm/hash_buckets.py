@@ -16,13 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from clickflow.llm.tables import power_of_two, text_bytes
+from clickflow.llm.text_hashing import mix
 
 # Hashes of a bucket: 8 MB of hashes and a few times as much to sort them.
 BUCKET_HASHES = 2_000_000
 BYTES_PER_WORD = 6
 
-PACKED = "bucket int, doc_ids array<long>, counts array<int>, hashes array<int>"
-
 
 def bucket_count(docs: DataFrame, column: str = "text") -> int:
     """Buckets for one hash per word of ``docs``: a power of two, 16 at least."""
@@ -43,10 +42,13 @@ def short_hash(hashes: np.ndarray) -> np.ndarray:
     return hashes.astype(np.uint32).view(np.int32)
 
 
-def pack(doc_ids: np.ndarray, owner: np.ndarray, hashes: np.ndarray, buckets: int, low: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket; ``owner`` is the rising index in ``doc_ids`` of each hash, ``low`` the 32 bits sent."""
-    bucket = bucket_of(hashes, buckets)
-    order = np.argsort(bucket.astype(np.uint16) if buckets <= 1 << 16 else bucket, kind="stable")
+def pack(doc_ids: np.ndarray, owner: np.ndarray, bucket: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket with its values and the documents they belong to.
+
+    ``owner`` is the index in ``doc_ids`` of each value's document; values of a
+    document must stand together.
+    """
+    order = np.argsort(bucket.astype(np.uint16) if not len(bucket) or bucket.max() < 1 << 16 else bucket, kind="stable")
     bucket, owner = bucket[order], owner[order]
     new_doc = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (bucket[1:] != bucket[:-1])][: len(owner)])
     new_bucket = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]][: len(bucket)])
@@ -55,37 +57,59 @@ def pack(doc_ids: np.ndarray, owner: np.ndarray, hashes: np.ndarray, buckets: in
         pa.array(bucket[new_bucket], pa.int32()),
         lists(doc_ids[owner[new_doc]], doc_offsets, pa.int64()),
         lists(np.diff(new_doc, append=len(owner)), doc_offsets, pa.int32()),
-        lists(low[order], np.r_[new_bucket, len(bucket)], pa.int32()),
+        lists(values[order], np.r_[new_bucket, len(bucket)], pa.from_numpy_dtype(values.dtype)),
     ]
     return pa.RecordBatch.from_arrays(columns, ["bucket", "doc_ids", "counts", "hashes"])
 
 
+def packed_schema(value_type: str) -> str:
+    return f"bucket int, doc_ids array<long>, counts array<int>, hashes array<{value_type}>"
+
+
 def flat(table: pa.Table, column: str) -> np.ndarray:
     """All elements of a list column as one NumPy array."""
     chunks = [chunk.flatten() for chunk in table.column(column).chunks]
     return np.concatenate([chunk.to_numpy(zero_copy_only=False) for chunk in chunks]) if chunks else np.zeros(0, int)
 
 
-def per_document(
-    packed: DataFrame, choose: Callable[[pa.Table, np.ndarray], tuple[np.ndarray, np.ndarray]], key_type: str = "long"
+def to_documents(doc_ids: np.ndarray, values: np.ndarray, buckets: int) -> pa.Table:
+    """Packed rows that send each value back to the bucket of its document."""
+    order = np.argsort(doc_ids, kind="stable")
+    doc_ids, values = doc_ids[order].astype(np.int64), values[order]
+    home = bucket_of(mix(doc_ids.view(np.uint64)), buckets)
+    return pa.Table.from_batches([pack(doc_ids, np.searchsorted(doc_ids, doc_ids), home, values)])
+
+
+def by_document(packed: DataFrame, value_type: str) -> DataFrame:
+    """``doc_id, keys``: all values of each document, from rows made by ``to_documents``."""
+    arrow_type = {"long": pa.int64(), "int": pa.int32()}[value_type]
+
+    def gather(bucket: pa.Table) -> pa.Table:
+        doc_ids, values = np.repeat(flat(bucket, "doc_ids"), flat(bucket, "counts")), flat(bucket, "hashes")
+        order = np.argsort(doc_ids, kind="stable")
+        doc_ids = doc_ids[order]
+        begins = np.flatnonzero(np.r_[True, doc_ids[1:] != doc_ids[:-1]][: len(doc_ids)])
+        columns = [pa.array(doc_ids[begins], pa.int64()), lists(values[order], np.r_[begins, len(order)], arrow_type)]
+        return pa.Table.from_arrays(columns, ["doc_id", "keys"])
+
+    return packed.groupBy("bucket").applyInArrow(gather, f"doc_id long, keys array<{value_type}>")
+
+
+def marked(
+    packed: DataFrame, choose: Callable[[int, np.ndarray], tuple[np.ndarray, np.ndarray]], buckets: int, value_type: str
 ) -> DataFrame:
-    """``doc_id, keys``: what ``choose`` returns for the hashes of a bucket, by document.
+    """``doc_id, keys``: what ``choose`` returns for the hashes of each bucket, by document.
 
-    ``choose`` gets the bucket and its hashes and returns a mask of those to
-    keep and a key (``long`` or ``int``) for each one kept. A document has a row
-    per bucket.
+    ``choose`` gets the number of the bucket and its hashes and returns which
+    of them to keep and a key (``long`` or ``int``) for each one kept.
     """
-    arrow_type = {"long": pa.int64(), "int": pa.int32()}[key_type]
 
     def select(bucket: pa.Table) -> pa.Table:
         doc_ids = np.repeat(flat(bucket, "doc_ids"), flat(bucket, "counts"))
-        chosen, keys = choose(bucket, flat(bucket, "hashes"))
-        doc_ids = doc_ids[chosen]
-        begins = np.flatnonzero(np.r_[True, doc_ids[1:] != doc_ids[:-1]][: len(doc_ids)])
-        columns = [pa.array(doc_ids[begins], pa.int64()), lists(keys, np.r_[begins, len(keys)], arrow_type)]
-        return pa.Table.from_arrays(columns, ["doc_id", "keys"])
+        chosen, keys = choose(bucket.column("bucket")[0].as_py(), flat(bucket, "hashes"))
+        return to_documents(doc_ids[chosen], keys, buckets)
 
-    return packed.groupBy("bucket").applyInArrow(select, f"doc_id long, keys array<{key_type}>")
+    return by_document(packed.groupBy("bucket").applyInArrow(select, packed_schema(value_type)), value_type)
 
 
 def occurrences(values: np.ndarray) -> np.ndarray:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import exact_dedup, ngram_join, sharding, substring_dedup
+from clickflow.llm import decontaminate, exact_dedup, hidden_markov, ngram_join, packing, sharding, substring_dedup, token_counts, toxicity, warc
 from clickflow.llm.tables import read_corpus
 
 
@@ -58,3 +58,66 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that stand in documents, with up to five edits in 100 characters."""
+    benchmark = read_corpus(spark, data_dir, "benchmark")
+    return decontaminate.benchmark_matches(read_corpus(spark, data_dir, "documents"), benchmark)
+
+
+def held_out(parts: int) -> Column:
+    """True for the documents that nothing may be learned from: one in ``parts``, by checksum of the id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == 0, F.lit(False))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """A model learned from labelled documents that are not held out."""
+    known = labels.where(~held_out(5) & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    # The bound of the training sample keeps this table small enough to broadcast.
+    known = known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(toxicity.TRAINING_ROWS)
+    return toxicity.learn(docs.join(F.broadcast(known), "doc_id").select("text", "toxic"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labelled ones."""
+    docs = read_corpus(spark, data_dir, "documents")
+    scored = toxicity.toxicity(docs, toxicity_model(docs, read_corpus(spark, data_dir, "labels")))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out(5).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as pieces of training sequences of at most 4096 tokens."""
+    return packing.pack_documents(read_corpus(spark, data_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and greedy word pieces of each document."""
+    return token_counts.token_counts(read_corpus(spark, data_dir, "documents"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written as WARC archives, as their records read back."""
+    manifest = warc.write_archives(warc.with_revisits(read_corpus(spark, data_dir, "pages")))
+    return warc.read_archives(manifest).drop("url", "payload")
+
+
+PAGE_ARCHIVES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest FROM pages
+), firsts AS (
+    SELECT *, CASE WHEN payload_bytes >= 100 THEN min(page_id) OVER (PARTITION BY payload_digest) ELSE page_id END AS first
+    FROM payloads
+)
+SELECT page_id, payload_bytes, payload_digest, CASE WHEN first = page_id THEN 'response' ELSE 'revisit' END AS record_type,
+       CASE WHEN first <> page_id THEN first END AS refers_to
+FROM firsts
+"""
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable a hidden Markov model finds each document; a tenth of them is held out."""
+    docs = read_corpus(spark, data_dir, "documents")
+    scored = hidden_markov.score_texts(docs, ~held_out(10))
+    return scored.select("doc_id", held_out(10).alias("held_out"), *scored.columns[1:])

@@ -95,18 +95,17 @@ def shared_shingles(docs: DataFrame, doc_id: str, text: str, ngram: int) -> Data
         for batch in batches:
             owner, hashes = _sets_of_batch(batch, text, ngram)
             hashes = hashes.view(np.uint64)
-            yield hb.pack(batch.column(0).to_numpy(zero_copy_only=False), owner, hashes, buckets, hb.short_hash(hashes))
+            doc_ids = batch.column(0).to_numpy(zero_copy_only=False)
+            yield hb.pack(doc_ids, owner, hb.bucket_of(hashes, buckets), hb.short_hash(hashes))
 
-    def rare_first(bucket: pa.Table, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def rare_first(bucket: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rows = hb.occurrences(hashes)
         shared = rows > 1
         rank = (16 * np.log2(rows[shared])).astype(np.int64)
-        place = np.int64(bucket.column("bucket")[0].as_py()) << 32
-        return shared, rank << 53 | place | hashes[shared].view(np.uint32)
+        return shared, rank << 53 | np.int64(bucket) << 32 | hashes[shared].view(np.uint32)
 
     columns = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long").alias("doc_id"), text)
-    keys = hb.per_document(columns.mapInArrow(send, hb.PACKED), rare_first)
-    return keys.groupBy("doc_id").agg(F.flatten(F.collect_list("keys")).alias("keys"))
+    return hb.marked(columns.mapInArrow(send, hb.packed_schema("int")), rare_first, buckets, "long")
 
 
 def token_sets(docs: DataFrame, text: str, ngram: int) -> DataFrame:

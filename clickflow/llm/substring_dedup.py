@@ -59,10 +59,10 @@ def anchor_hits(docs: DataFrame, window: int) -> DataFrame:
                 hashes.append(runs)
                 low.append((runs.astype(np.uint32) & np.uint32(0xFFFFFFFE) | in_index).view(np.int32))
             doc_ids = batch.column(0).to_numpy(zero_copy_only=False)
-            owner = hb.concatenated(owners, np.int64)
-            yield hb.pack(doc_ids, owner, hb.concatenated(hashes, np.uint64), buckets, hb.concatenated(low, np.int32))
+            bucket = hb.bucket_of(hb.concatenated(hashes, np.uint64), buckets)
+            yield hb.pack(doc_ids, hb.concatenated(owners, np.int64), bucket, hb.concatenated(low, np.int32))
 
-    def met(_: pa.Table, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def met(_: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         runs = hashes & np.int32(-2)
         blocks = np.unique(runs[(hashes & 1).astype(bool)])
         place = np.minimum(np.searchsorted(blocks, runs), max(0, len(blocks) - 1))
@@ -70,7 +70,7 @@ def anchor_hits(docs: DataFrame, window: int) -> DataFrame:
         chosen = chosen[hb.occurrences(runs[chosen]) > 1]
         return chosen, runs[chosen]
 
-    return hb.per_document(docs.mapInArrow(send, hb.PACKED), met, "int")
+    return hb.marked(docs.mapInArrow(send, hb.packed_schema("int")), met, buckets, "int")
 
 
 def candidate_windows(touched: DataFrame, window: int, buckets: int) -> DataFrame:
@@ -138,7 +138,7 @@ def later_copies(hashes: np.ndarray, bucket: np.ndarray, doc_ids: np.ndarray, st
     return later
 
 
-def repeated_windows(candidates: DataFrame) -> DataFrame:
+def repeated_windows(candidates: DataFrame, buckets: int) -> DataFrame:
     """``doc_id, starts``: the word positions at which repeated windows of a document start."""
 
     def settle(bucket: pa.Table) -> pa.Table:
@@ -150,14 +150,10 @@ def repeated_windows(candidates: DataFrame) -> DataFrame:
         settled = bucket.filter(known)
         doc_ids = np.r_[doc_ids[later], hb.flat(settled, "doc_ids")].astype(np.int64)
         starts = np.r_[starts[later], hb.flat(settled, "starts")].astype(np.int32)
-        order = np.argsort(doc_ids, kind="stable")
-        doc_ids, starts = doc_ids[order], starts[order]
-        begins = np.flatnonzero(np.r_[True, doc_ids[1:] != doc_ids[:-1]][: len(doc_ids)])
-        columns = [pa.array(doc_ids[begins], pa.int64()), hb.lists(starts, np.r_[begins, len(starts)], pa.int32())]
-        return pa.Table.from_arrays(columns, ["doc_id", "starts"])
+        return hb.to_documents(doc_ids, starts, buckets)
 
-    windows = candidates.groupBy("bucket").applyInArrow(settle, "doc_id long, starts array<int>")
-    return windows.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    windows = candidates.groupBy("bucket").applyInArrow(settle, hb.packed_schema("int"))
+    return hb.by_document(windows, "int").withColumnRenamed("keys", "starts")
 
 
 def _without_passages(rows: DataFrame, window: int) -> DataFrame:
@@ -209,10 +205,9 @@ def remove_repeated_passages(
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     named = docs.where("doc_id is not null")
-    hits = anchor_hits(named, window).groupBy("doc_id").agg(F.flatten(F.collect_list("keys")).alias("keys"))
-    touched = written(named.join(hits, "doc_id"), "touched")
-    candidates = candidate_windows(touched, window, hb.bucket_count(touched))
-    repeated = written(repeated_windows(candidates), "repeated")
+    touched = written(named.join(anchor_hits(named, window), "doc_id"), "touched")
+    buckets = hb.bucket_count(touched)
+    repeated = written(repeated_windows(candidate_windows(touched, window, buckets), buckets), "repeated")
     whole = _without_passages(docs.withColumn("starts", F.lit(None).cast("array<int>")), window)
     changed = _without_passages(touched.join(repeated, "doc_id"), window)
     return whole, changed.where("n_removed > 0").dropDuplicates(["doc_id", "words_sha256"])
