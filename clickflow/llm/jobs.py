@@ -99,7 +99,7 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pages written as WARC archives, as their records read back."""
-    manifest = warc.write_archives(warc.with_revisits(read_corpus(spark, data_dir, "pages")))
+    manifest = warc.write_archives(warc.page_rows(read_corpus(spark, data_dir, "pages")))
     return warc.read_archives(manifest).drop("url", "payload")
 
 

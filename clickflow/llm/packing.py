@@ -31,7 +31,9 @@ END_TOKEN = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Pieces of one class that one task ranks.
 RANKED_ROWS = 200_000
-_KEPT_WORDS = 500_000
+# A special token of the tokenizer, which no other token can run into.
+SEPARATOR = "<|endoftext|>"
+_KEPT_WORDS = 1_000_000
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
@@ -44,25 +46,38 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[int, np.ndarray] = {}
+        self.separator = self.tokenizer.token_to_id(SEPARATOR)
+        self.known: dict[int, bytes] = {}
+
+    def _encode(self, words: list[str]) -> list[bytes]:
+        """The ids of each word. Words go through the tokenizer in long texts, a special token between them."""
+        if self.separator is None or any(SEPARATOR[:2] in word for word in words):
+            encoded = self.tokenizer.encode_batch(words, add_special_tokens=False)
+            return [np.array(word.ids, "<u4").tobytes() for word in encoded]
+        result: list[bytes] = []
+        for begin in range(0, len(words), 1000):
+            text = SEPARATOR.join([*words[begin : begin + 1000], ""])
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            ends = (4 * np.flatnonzero(ids == self.separator)).tolist()
+            content = ids.tobytes()
+            result += [content[a:b] for a, b in zip([0, *(end + 4 for end in ends)], ends)]
+        return result
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after the other, and where each text's ids begin."""
-        words = words_of(texts)
+        words = words_of(texts, lower=True)  # the tokenizer lower-cases as well
         hashes, place, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(self.known) > _KEPT_WORDS:
             self.known = {}
-        content = words.data.tobytes()
-        new = [i for i, value in enumerate(hashes.tolist()) if value not in self.known]
-        encoded = self.tokenizer.encode_batch(
-            [content[words.starts[place[i]] : words.ends[place[i]]].decode() for i in new], add_special_tokens=False
-        )
-        self.known.update((int(hashes[i]), np.array(word.ids, np.uint32)) for i, word in zip(new, encoded))
-        ids = [self.known[value] for value in hashes.tolist()]
-        lengths = np.array([len(word) for word in ids], np.int64)
+        content, keys = words.data.tobytes(), hashes.tolist()
+        new = [i for i, value in enumerate(keys) if value not in self.known]
+        encoded = self._encode([content[words.starts[place[i]] : words.ends[place[i]]].decode() for i in new])
+        self.known.update((keys[i], word) for i, word in zip(new, encoded))
+        ids = list(map(self.known.__getitem__, keys))
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         begins = np.cumsum(lengths) - lengths
-        flat = np.concatenate(ids) if ids else np.zeros(0, np.uint32)
         total = np.r_[0, np.cumsum(lengths[inverse])]
+        flat = np.frombuffer(b"".join(ids), "<u4")
         return flat[positions(begins[inverse], lengths[inverse])], total[words.first]
 
 

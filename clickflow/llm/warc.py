@@ -35,15 +35,19 @@ MANIFEST = "path string, records long, bytes long, sha256 string"
 RECORDS = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 
 
-def with_revisits(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
-    """``page_id, url, payload, payload_digest, refers_to``: the page that has the payload, null if it is this one."""
+def page_rows(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
+    """``page_id, url, payload``: the payload is the html in UTF-8, empty for a null."""
     payload = F.coalesce(F.col(html), F.lit("")).cast("binary")
-    rows = pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).alias("url"), payload.alias("payload"))
-    rows = rows.withColumn("payload_digest", F.sha2("payload", 256))
+    return pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).alias("url"), payload.alias("payload"))
+
+
+def revisits(rows: DataFrame) -> DataFrame:
+    """``page_id, payload_digest, refers_to`` of the pages whose payload a page with a smaller id has too."""
     large = rows.where(F.octet_length("payload") >= REVISIT_BYTES)
-    first = large.groupBy("payload_digest").agg(F.min("page_id").alias("first"), F.count("*").alias("pages"))
-    rows = rows.join(first.where("pages > 1").drop("pages"), "payload_digest", "left")
-    return rows.withColumn("refers_to", F.when(F.col("first") != F.col("page_id"), F.col("first"))).drop("first")
+    digests = large.select("page_id", F.sha2("payload", 256).alias("payload_digest"))
+    first = digests.groupBy("payload_digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("pages"))
+    found = digests.join(first.where("pages > 1").drop("pages"), "payload_digest")
+    return found.where("page_id <> refers_to").select("page_id", "payload_digest", "refers_to").distinct()
 
 
 def _header(fields: list[tuple[str, object]]) -> bytes:
@@ -112,7 +116,7 @@ class _RollingWriter:
 def write_archives(
     pages: DataFrame, folder: str | None = None, file_bytes: int = FILE_BYTES, task_bytes: int = TASK_BYTES
 ) -> DataFrame:
-    """Write ``with_revisits`` rows as archives; returns the manifest ``path, records, bytes, sha256``.
+    """Write ``page_rows`` as archives; returns the manifest ``path, records, bytes, sha256``.
 
     Pages are sorted by id, one range of ids to each task, so file names follow
     the ids. ``folder`` must be reachable from every executor; by default it is a
@@ -124,10 +128,14 @@ def write_archives(
     ranges = int(text_bytes(pages, "payload") // task_bytes) + 1
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer = None
+        writer, noted = None, {}
         for batch in batches:
             files = []
-            for page_id, url, payload, refers_to in zip(*(column.to_pylist() for column in batch.columns)):
+            for page_id, url, payload, digest, first in zip(*(column.to_pylist() for column in batch.columns)):
+                if payload is None:  # a note on the page that follows
+                    noted = {key: value for key, value in noted.items() if key[0] == page_id} | {(page_id, digest): first}
+                    continue
+                refers_to = noted.get((page_id, hashlib.sha256(payload).hexdigest()))
                 if writer is None:
                     name = f"pages-{'none' if page_id is None else f'{page_id:020d}'}"
                     # Attempts of one task must not meet under one name.
@@ -137,8 +145,10 @@ def write_archives(
         if writer:
             yield from _manifest_rows([writer.close()])
 
-    ordered = pages.select("page_id", "url", "payload", "refers_to").repartitionByRange(ranges, "page_id", "url")
-    return written(ordered.sortWithinPartitions("page_id", "url").mapInArrow(write, MANIFEST), "manifest")
+    # Notes on revisits travel with the pages, so that the payloads are shuffled once.
+    rows = pages.select("page_id", "url", "payload").unionByName(revisits(pages), allowMissingColumns=True)
+    ordered = rows.repartitionByRange(ranges, "page_id").sortWithinPartitions("page_id", F.col("payload").isNotNull(), "url")
+    return written(ordered.mapInArrow(write, MANIFEST), "manifest")
 
 
 def _manifest_rows(files: list[dict | None]) -> Iterator[pa.RecordBatch]:
