@@ -87,7 +87,7 @@ def stream(spark: SparkSession, args) -> None:
     job = getattr(streams, args.job, None)
     if job is None or not args.job.startswith(("stream_", "user_click")):
         raise SystemExit(f"unknown streaming job {args.job!r}")
-    job(spark, args.data, run=StreamRun(spark, args.out.rstrip("/"), args.interval))
+    job(spark, args.data, run=StreamRun(spark, args.out.rstrip("/"), args.interval, args.finish))
 
 
 COMMANDS = {
@@ -116,6 +116,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--user-b", default=USER_B, help="second named user (route)")
     p.add_argument("--job", help="streaming job name, e.g. stream_url_view_count (stream)")
     p.add_argument("--interval", help="processing-time trigger, e.g. '10 seconds'; runs until stopped (stream)")
+    p.add_argument("--finish", action="store_true", help="close all open windows; the run cannot be resumed (stream)")
     return p
 
 

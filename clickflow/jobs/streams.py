@@ -96,33 +96,42 @@ def stream_window_mean_time(spark: SparkSession, data_dir: str, **run_options) -
 
 # --- joins -----------------------------------------------------------------------------
 
-def _orders_with_end(run: StreamRun, data_dir: str) -> DataFrame:
-    orders = stream_table(run.spark, data_dir, "shop_orders").select("order_id", "user_name", "ts_ms")
+def _orders_with_end(run: StreamRun, data_dir: str, max_files: int | None = None) -> DataFrame:
+    orders = stream_table(run.spark, data_dir, "shop_orders", max_files).select("order_id", "user_name", "ts_ms")
     return orders.unionByName(run.end_markers(ORDER_MARKER))
 
 
-def _bounded_join_job(spark: SparkSession, job: str, build, data_dir: str, run: StreamRun | None = None) -> DataFrame:
+def _bounded_join_job(
+    spark: SparkSession, job: str, build, data_dir: str, run: StreamRun | None = None, max_files: int | None = None
+) -> DataFrame:
     run = run or StreamRun.new(spark, job)
-    result = build(_orders_with_end(run, data_dir), _clicks_with_end(run, data_dir))
+    orders = _orders_with_end(run, data_dir, max_files)
+    result = build(orders, _clicks_with_end(run, data_dir, max_files=max_files))
     run_bounded(run, _append_parquet(result, run), CLICK_MARKER)
     return spark.read.parquet(run.output())
 
 
-def stream_window_join(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
+def stream_window_join(
+    spark: SparkSession, data_dir: str, run: StreamRun | None = None, max_files: int | None = None
+) -> DataFrame:
     """5 s window join of order and click streams with ordered-time watermarks."""
-    return _bounded_join_job(spark, "stream_window_join", lambda o, c: sop.window_join(o, c, 5_000, 0), data_dir, run)
+    return _bounded_join_job(spark, "stream_window_join", lambda o, c: sop.window_join(o, c, 5_000, 0), data_dir, run, max_files)
 
 
-def stream_interval_join(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
+def stream_interval_join(
+    spark: SparkSession, data_dir: str, run: StreamRun | None = None, max_files: int | None = None
+) -> DataFrame:
     """Interval join (-5 s to +10 s) of order and click streams, 15 s disorder bound."""
     return _bounded_join_job(
-        spark, "stream_interval_join", lambda o, c: sop.interval_join(o, c, -5_000, 10_000, 15_000), data_dir, run
+        spark, "stream_interval_join", lambda o, c: sop.interval_join(o, c, -5_000, 10_000, 15_000), data_dir, run, max_files
     )
 
 
-def stream_window_cogroup(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
+def stream_window_cogroup(
+    spark: SparkSession, data_dir: str, run: StreamRun | None = None, max_files: int | None = None
+) -> DataFrame:
     """Per user and 5 s window, order ids and click seqs of two streams, emitted when closed."""
-    return _bounded_join_job(spark, "stream_window_cogroup", lambda o, c: sop.window_cogroup(o, c, 5_000, 0), data_dir, run)
+    return _bounded_join_job(spark, "stream_window_cogroup", lambda o, c: sop.window_cogroup(o, c, 5_000, 0), data_dir, run, max_files)
 
 
 def stream_reconcile_payments(
@@ -137,7 +146,7 @@ def stream_reconcile_payments(
     run = run or StreamRun.new(spark, "stream_reconcile_payments")
     end = run.end_markers(PAYMENT_MARKER)
     app = stream_table(spark, data_dir, "app_payments", max_files).select("order_id", "ts_ms").unionByName(end)
-    third = stream_table(spark, data_dir, "gateway_payments", max_files).select("order_id", "ts_ms")
+    third = stream_table(spark, data_dir, "gateway_payments", max_files).select("order_id", "ts_ms").unionByName(end)
     result = sop.reconcile_payments(app, third, timeout_ms)
     start = _append_parquet(result, run)
     if finish:

@@ -56,7 +56,8 @@ def split_where(df: DataFrame, predicates: Mapping[str, Column], rest: str | Non
     Predicates are any boolean Columns, built-in expressions or a
     ``pandas_udf`` for logic Spark cannot express.
     """
-    branches = {name: df.where(_true(p)) for name, p in predicates.items()}
+    # A filter drops rows for which its predicate is null, and a bare comparison reaches the scan.
+    branches = {name: df.where(p) for name, p in predicates.items()}
     if rest is not None:
         none = F.lit(True)
         for p in predicates.values():
@@ -81,7 +82,7 @@ def split_by_filter(clicks: DataFrame, user_a: str, user_b: str) -> dict[str, Da
     DataFrame, to be written to its own output.
     """
     clicks = clicks.select(*CLICK_COLUMNS)
-    return split_where(clicks, {"a": _named(user_a), "b": _named(user_b)})
+    return split_where(clicks, {"a": F.col("user_name") == user_a, "b": F.col("user_name") == user_b})
 
 
 def tagged_branches(branches: Mapping[str, DataFrame], tag: str = "branch") -> DataFrame:

@@ -111,25 +111,29 @@ def sliding_pv_per_uv(clicks: DataFrame, size_ms: int = 10_000, slide_ms: int =
 def window_mean_time(clicks: DataFrame, size_ms: int = 5_000) -> DataFrame:
     """Integer mean event time per tumbling window: ``floor(sum(ts_ms) / count)``.
 
-    The sum is taken as ``decimal(38, 0)``, which cannot overflow for any
-    realistic number of clicks, where a 64-bit sum of present-day epoch
-    milliseconds overflows after a few million rows.
+    Offsets from the window start are summed, which stays exact and far from
+    overflow however many clicks a window holds.
     """
     agg = (
         with_window(clicks.select("ts_ms"), size_ms)
         .groupBy("window_start_ms", "window_end_ms")
-        .agg(F.sum(F.col("ts_ms").cast("decimal(38,0)")).alias("s"), F.count("ts_ms").alias("n"))
+        .agg(F.sum(F.col("ts_ms") - F.col("window_start_ms")).alias("s"), F.count("ts_ms").alias("n"))
     )
     return agg.select(
         "window_start_ms",
         "window_end_ms",
-        F.floor(F.col("s") / F.col("n")).cast("long").alias("mean_ts_ms"),
+        (F.col("window_start_ms") + F.expr("s div n")).alias("mean_ts_ms"),
     )
 
 
 def uv_estimate(user: str | Column = "user_name", lg_k: int = HLL_LG_K) -> Column:
     """HyperLogLog estimate of distinct non-null users (mergeable, fixed memory)."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col_of(user), lg_k))
+    return _merged_estimate(F.hll_sketch_agg(col_of(user), lg_k))
+
+
+def _merged_estimate(sketch: str | Column) -> Column:
+    """Estimate of a sketch as a union: unlike that of a sketch just built, it does not depend on row order."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
 
 def hourly_uv_sketches(clicks: DataFrame, keys: list[str], size_ms: int = 3_600_000, lg_k: int = HLL_LG_K) -> DataFrame:
@@ -149,7 +153,7 @@ def approx_uv(clicks: DataFrame, keys: list[str], size_ms: int = 3_600_000, lg_k
     """Estimated unique visitors per key and window: ``*keys, window_start_ms, window_end_ms, uv_estimate``."""
     sketches = hourly_uv_sketches(clicks, keys, size_ms, lg_k)
     return sketches.select(
-        *keys, "window_start_ms", "window_end_ms", F.hll_sketch_estimate("sketch").alias("uv_estimate")
+        *keys, "window_start_ms", "window_end_ms", _merged_estimate("sketch").alias("uv_estimate")
     )
 
 
@@ -168,7 +172,7 @@ def rollup_uv(sketches: DataFrame, keys: list[str], size_ms: int) -> DataFrame:
         *keys,
         "window_start_ms",
         (F.col("window_start_ms") + size_ms).alias("window_end_ms"),
-        F.hll_sketch_estimate("sketch").alias("uv_estimate"),
+        _merged_estimate("sketch").alias("uv_estimate"),
     )
 
 

@@ -10,9 +10,8 @@ except the event time, which is the last representable millisecond of year
 are null) and falls into a window that itself never closes, so it never shows
 up in results. An unbounded deployment simply never calls ``finish``.
 
-``run_available`` processes everything available now (in micro-batches) and
-returns, so a bounded run is: ``run_available``; ``finish``; ``run_available``.
-Both runs use the same checkpoint, so a stopped job resumes where it stopped.
+A job that is not flushed can be run again with the same folders and resumes
+where it stopped. A flushed job has ended: running it again is an error.
 """
 
 from __future__ import annotations
@@ -37,12 +36,14 @@ class StreamRun:
     With ``interval`` unset the job processes what is available and returns
     (a bounded run, flushed at the end). With an interval such as
     ``"10 seconds"`` it runs on that processing-time trigger until the query
-    is stopped, and is never flushed.
+    is stopped, and is never flushed. With ``flush`` off, a bounded run leaves
+    open windows open, and the next run with the same ``root`` goes on from there.
     """
 
     spark: SparkSession
     root: str
     interval: str | None = None
+    flush: bool = True
 
     @classmethod
     def new(cls, spark: SparkSession, job: str) -> StreamRun:
@@ -71,6 +72,8 @@ class StreamRun:
         """Stream of end-of-input records with ``schema`` (from the control folder)."""
         # The folder must exist before the stream starts; an empty write creates it.
         self.spark.createDataFrame([], schema).write.mode("append").parquet(self.control)
+        if not self.spark.read.schema(schema).parquet(self.control).isEmpty():
+            raise RuntimeError(f"{self.root} was flushed: its watermark is at the end of time, so new input would be lost")
         return stream_folder(self.spark, self.control, schema)
 
     def finish(self, schema: StructType | str, time_col: str = "ts_ms") -> None:
@@ -96,7 +99,7 @@ def run_bounded(run: StreamRun, start: Callable[[], DataStreamWriter], marker_sc
     marker gives a batch that starts with the final watermark and closes every
     remaining window, join group and session before the query stops.
     """
-    if run.interval:
+    if run.interval or not run.flush:
         run.process(start())
         return
     query = start().option("checkpointLocation", run.checkpoint).start()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickflow.functions.columns import space_pieces
-from clickflow.operators.reconcile import reconcile_events, tagged_payments
+from clickflow.operators.reconcile import APP_SIDE, THIRD_SIDE, reconcile_events
 from clickflow.streaming.bounded import END_OF_INPUT_MS
 
 
@@ -81,9 +81,9 @@ def sliding_pv_per_uv(clicks: DataFrame, size_ms: int = 10_000, slide_ms: int =
 def window_mean_time(clicks: DataFrame, size_ms: int = 5_000, delay_ms: int = 0) -> DataFrame:
     """Integer mean event time per tumbling window: ``window_start_ms, window_end_ms, mean_ts_ms``."""
     agg = with_event_time(clicks, delay_ms).groupBy(F.window("ts", ms(size_ms))).agg(
-        F.sum(F.col("ts_ms").cast("decimal(38,0)")).alias("s"), F.count("ts_ms").alias("n")
+        F.sum(F.pmod("ts_ms", F.lit(size_ms))).alias("s"), F.count("ts_ms").alias("n")
     )
-    return agg.select(*_bounds(), F.floor(F.col("s") / F.col("n")).cast("long").alias("mean_ts_ms"))
+    return agg.select(*_bounds(), (F.unix_millis("window.start") + F.expr("s div n")).alias("mean_ts_ms"))
 
 
 def window_join(orders: DataFrame, clicks: DataFrame, size_ms: int = 5_000, delay_ms: int = 0) -> DataFrame:
@@ -152,7 +152,8 @@ def window_cogroup(orders: DataFrame, clicks: DataFrame, size_ms: int = 5_000, d
     """Per user and window, sorted order ids and click seqs, each group emitted once when closed."""
     o = orders.select("user_name", "ts_ms", "order_id", F.lit(None).cast("long").alias("seq"))
     c = clicks.select("user_name", "ts_ms", F.lit(None).cast("string").alias("order_id"), "seq")
-    both = with_event_time(o.unionByName(c), delay_ms)
+    # Each input has its own watermark, so one that runs ahead does not make the other late.
+    both = with_event_time(o, delay_ms).unionByName(with_event_time(c, delay_ms))
     # Keep end-of-input markers (null user) until after the watermark: a filter
     # that does not mention the event-time column would be pushed below it.
     both = both.where(F.col("user_name").isNotNull() | (F.col("ts") >= F.timestamp_millis(F.lit(END_OF_INPUT_MS))))
@@ -170,10 +171,14 @@ def reconcile_payments(app: DataFrame, third: DataFrame, timeout_ms: int = 5_000
     An order's events more than ``timeout_ms`` apart are independent, so each
     order's history is cut into session windows (gap ``timeout_ms + 1``) kept
     in Spark's state store. A session closes once the watermark (trailing the
-    newest payment by ``delay_ms``, the allowed disorder) passes its end; it is
+    newest payment of the slower input by ``delay_ms``, the allowed disorder) passes its end; it is
     then reconciled by the same rules as the batch job and its state dropped.
     """
-    events = with_event_time(tagged_payments(app, third), delay_ms)
+    sides = [
+        with_event_time(payments.select("order_id", "ts_ms", F.lit(side).alias("side")), delay_ms)
+        for payments, side in ((app, APP_SIDE), (third, THIRD_SIDE))
+    ]
+    events = sides[0].unionByName(sides[1])
     sessions = events.groupBy(
         "order_id", F.session_window("ts", ms(timeout_ms + 1)).alias("session")
     ).agg(F.array_sort(F.collect_list(F.struct("ts_ms", "side"))).alias("events"))
