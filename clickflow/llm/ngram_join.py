@@ -26,7 +26,7 @@ from clickflow.llm import hash_buckets as hb
 from clickflow.llm.components import connected_components
 from clickflow.llm.prefix_tree import PrefixTree
 from clickflow.llm.tables import written
-from clickflow.llm.text_hashing import mix, positions, run_hashes, run_starts, text_column, text_slices, words_of
+from clickflow.llm.text_hashing import mix, run_hashes, run_starts, text_column, text_slices, words_of
 
 NGRAM = 5
 PERCENT = 80
