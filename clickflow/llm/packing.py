@@ -12,8 +12,11 @@ hands its pieces to the patterns by rank.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 
 from clickflow.llm.tables import written
 from clickflow.llm.text_hashing import positions, text_column, text_slices, words_of
+from clickflow.llm.token_counts import byte_letters
 
 SEQUENCE_TOKENS = 4096
 # Lengths are rounded up to a multiple of this in the plan.
@@ -33,6 +37,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 RANKED_ROWS = 200_000
 # A special token of the tokenizer, which no other token can run into.
 SEPARATOR = "<|endoftext|>"
+# Latin letters and then ASCII signs other than an apostrophe: the tokenizer splits such a word once, between the two.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 _KEPT_WORDS = 1_000_000
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
@@ -47,9 +53,39 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.separator = self.tokenizer.token_to_id(SEPARATOR)
+        self.letters = byte_letters()
         self.known: dict[int, bytes] = {}
+        self.signs: dict[str, bytes] = {"": b""}
+        # Whether plain words can go straight to the tokenizer's model depends on the tokenizer.
+        samples = ["Straße", "Word.", "ÀB,***", "a_"]
+        self.has_plain_words = [self._plain(word) for word in samples] == self._through_text(samples)
+
+    def _part(self, part: str) -> bytes:
+        """The ids of a part that the tokenizer does not split further."""
+        symbols = part if part.isascii() else "".join(map(self.letters.__getitem__, part.encode()))
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(symbols)]).tobytes()
+
+    def _plain(self, word: str) -> bytes | None:
+        """The ids of a plain word, None for any other."""
+        match = _PLAIN_WORD.fullmatch(word)
+        if not match:
+            return None
+        letters, signs = match.groups()
+        if signs not in self.signs:
+            if len(self.signs) > _KEPT_WORDS:
+                self.signs = {"": b""}
+            self.signs[signs] = self._part(signs)
+        return self._part(letters.lower()) + self.signs[signs]
 
     def _encode(self, words: list[str]) -> list[bytes]:
+        """The ids of each word."""
+        encoded = [self._plain(word) for word in words] if self.has_plain_words else [None] * len(words)
+        others = [i for i, ids in enumerate(encoded) if ids is None]
+        for i, ids in zip(others, self._through_text([words[i] for i in others])):
+            encoded[i] = ids
+        return encoded
+
+    def _through_text(self, words: list[str]) -> list[bytes]:
         """The ids of each word. Words go through the tokenizer in long texts, a special token between them."""
         if self.separator is None or any(SEPARATOR[:2] in word for word in words):
             encoded = self.tokenizer.encode_batch(words, add_special_tokens=False)
@@ -81,11 +117,17 @@ class WordTokenizer:
         return flat[positions(begins[inverse], lengths[inverse])], total[words.first]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker, so that they share the words it has seen."""
+    return WordTokenizer(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str | None, sequence_tokens: int) -> DataFrame:
     """Each document's ids and the end token, cut into whole sequences and a rest."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+        encoder = word_tokenizer(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
         end_token = np.array([END_TOKEN], np.uint32)
         for batch in batches:
             texts, doc_ids, rows = text_column(batch, "text"), batch.column(0).to_pylist(), []
