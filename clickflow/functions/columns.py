@@ -25,6 +25,12 @@ def window_start(ts_ms: str | Column, size_ms: int, offset_ms: int = 0) -> Colum
     return ts - F.pmod(ts - F.lit(offset_ms), F.lit(size_ms))
 
 
+def floor_div(value: str | Column, divisor: int) -> Column:
+    """``floor(value / divisor)`` in whole numbers, for any 64-bit value."""
+    value, by = col_of(value), F.lit(divisor).cast("long")
+    return F.call_function("div", value, by) - F.when(value % by < 0, 1).otherwise(0)
+
+
 def to_timestamp_ms(ts_ms: str | Column) -> Column:
     """Epoch milliseconds as a UTC ``timestamp``."""
     return F.timestamp_millis(col_of(ts_ms))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.operators import lateness
-from clickflow.plans.prefix_scan import order_stats
+from clickflow.plans.prefix_scan import global_buckets, order_cuts
 from clickflow.session import checkpoint_root
 from clickflow.sources.click_log import parse_click_log
 from clickflow.sources.tables import read_table
@@ -60,10 +60,10 @@ FROM p WHERE n < 3 OR ts_ms IS NULL
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "click_log_lines")
-    # Size the arrival-order ranges from the raw line ids (one pruned column)
-    # rather than from the parsed clicks, which would parse every line once more.
-    stats = order_stats(lines, "line_id")
-    return lateness.classify_lateness(parse_click_log(lines).clicks, WINDOW_MS, DELAY_MS, LATENESS_MS, stats=stats)
+    # Cut the arrival order by the raw line ids (one pruned column) rather than
+    # by the parsed clicks, which would parse every line once more.
+    cuts = order_cuts(lines, "line_id", min_buckets=global_buckets(lines))
+    return lateness.classify_lateness(parse_click_log(lines).clicks, WINDOW_MS, DELAY_MS, LATENESS_MS, cuts=cuts)
 
 
 def lateness_classes(spark: SparkSession, data_dir: str) -> DataFrame:

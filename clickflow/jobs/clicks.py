@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.operators import joins, lateness, partitioning, projections, running, windows
-from clickflow.plans.prefix_scan import order_stats
+from clickflow.plans.prefix_scan import global_buckets, order_cuts
 from clickflow.session import configure
 from clickflow.sources.tables import click_events as project_click_events
 from clickflow.sources.tables import read_clicks, read_table
@@ -396,7 +396,7 @@ def most_active_user_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each click, the leading user and their click count so far."""
     clicks = _web(spark, data_dir).select("seq", "user_name")
     counts = running.running_count(clicks, "user_name", "seq")
-    return running.running_leader(counts, stats=order_stats(clicks, "seq"))
+    return running.running_leader(counts, cuts=order_cuts(clicks, "seq", min_buckets=global_buckets(clicks)))
 
 
 MOST_ACTIVE_USER_TRACE_SQL = """

@@ -14,34 +14,34 @@ over all rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickflow.functions.columns import to_timestamp_ms, window_start
+from clickflow.functions.columns import floor_div, to_timestamp_ms
 from clickflow.plans.prefix_scan import prefix_scan
-from clickflow.plans.threshold_lookup import first_at_or_after
+from clickflow.plans.threshold_lookup import first_to_reach
 
 ON_TIME, LATE, TOO_LATE = "on_time", "late", "too_late"
 
 
-def with_watermark_before(
-    df: DataFrame, order: list[str], delay_ms: int, out: str = "watermark_ms", stats=None
-) -> DataFrame:
-    """Add the watermark in force when each row arrives (null for the first row).
+def with_latest_before(df: DataFrame, order: list[str], cuts: list[float] | None = None) -> DataFrame:
+    """Add ``_latest``: the largest ``ts_ms`` of all earlier rows (null for the first row).
 
-    Rows with a null ``ts_ms`` do not move it. ``stats`` are the order
-    column's ``(min, max, count)`` if already known (see ``order_stats``).
+    Rows with a null ``ts_ms`` do not count. ``cuts`` are the ranges of the order
+    column if already known (see ``order_cuts``).
     """
-    scanned = prefix_scan(
-        df, order=order, aggregates={"_prev_max": ("max", F.col("ts_ms"))}, inclusive=False, stats=stats
-    )
-    return scanned.withColumn(out, F.col("_prev_max") - delay_ms - 1).drop("_prev_max")
+    return prefix_scan(df, order=order, aggregates={"_latest": ("max", F.col("ts_ms"))}, inclusive=False, cuts=cuts)
+
+
+def _watermark(delay_ms: int) -> Column:
+    """The watermark after ``_latest``; null where it would lie below the 64-bit range."""
+    return F.try_subtract(F.col("_latest"), F.lit(delay_ms + 1).cast("long"))
 
 
 def click_watermarks(clicks: DataFrame, delay_ms: int = 2_000, order: str = "seq") -> DataFrame:
     """Event time and bounded-disorder watermark per click: ``seq, ts_ms, ts, watermark_ms``."""
-    marked = with_watermark_before(clicks.select(order, "ts_ms"), [order], delay_ms)
-    return marked.select(order, "ts_ms", to_timestamp_ms("ts_ms").alias("ts"), "watermark_ms")
+    marked = with_latest_before(clicks.select(order, "ts_ms"), [order])
+    return marked.select(order, "ts_ms", to_timestamp_ms("ts_ms").alias("ts"), _watermark(delay_ms).alias("watermark_ms"))
 
 
 def union_watermark(web: DataFrame, app: DataFrame, delay_ms: int = 2_000) -> DataFrame:
@@ -76,26 +76,34 @@ def classify_lateness(
     delay_ms: int = 2_000,
     lateness_ms: int = 60_000,
     order: str = "line_id",
-    stats=None,
+    cuts: list[float] | None = None,
 ) -> DataFrame:
     """Class of every row for its tumbling window: ``on_time``, ``late`` or ``too_late``.
 
     Adds ``window_start_ms, window_end_ms, watermark_ms, class``. A row older
-    than the watermark is still on time while its window is open.
+    than the watermark is still on time while its window is open. Any 64-bit
+    ``ts_ms`` is classed; a window start or end beyond that range is null.
     """
-    marked = with_watermark_before(clicks, [order], delay_ms, stats=stats)
-    start = window_start("ts_ms", size_ms)
-    last = start + size_ms - 1
-    wm = F.col("watermark_ms")
+    ts = F.col("ts_ms")
+    into_window = F.pmod(ts, F.lit(size_ms).cast("long"))
+
+    def after_start(ms: int) -> Column:
+        return F.try_add(ts, F.lit(ms) - into_window)
+
+    def still_before(ms: int) -> Column:
+        # A time beyond the 64-bit range (null) is after every row.
+        return F.coalesce(F.col("_latest") < after_start(ms), F.lit(True)) & ts.isNotNull()
+
     cls = (
-        F.when(wm.isNull() | (wm < last), F.lit(ON_TIME))
-        .when(wm < last + lateness_ms, F.lit(LATE))
+        F.when(F.col("_latest").isNull() | still_before(size_ms + delay_ms), F.lit(ON_TIME))
+        .when(still_before(size_ms + delay_ms + lateness_ms), F.lit(LATE))
         .otherwise(F.lit(TOO_LATE))
     )
-    return marked.select(
-        "*",
-        start.alias("window_start_ms"),
-        (start + size_ms).alias("window_end_ms"),
+    return with_latest_before(clicks, [order], cuts).select(
+        *clicks.columns,
+        _watermark(delay_ms).alias("watermark_ms"),
+        after_start(0).alias("window_start_ms"),
+        after_start(size_ms).alias("window_end_ms"),
         cls.alias("class"),
     )
 
@@ -127,18 +135,16 @@ def lateness_emissions(
 
     Returns ``trigger_line_id, key, window_start_ms, window_end_ms, view_count, kind``.
     """
+    classified = classified.withColumn("_cell", floor_div("ts_ms", size_ms))
     on_time = (
         classified.where(F.col("class") == ON_TIME)
-        .groupBy(key, "window_start_ms", "window_end_ms")
+        .groupBy(key, "_cell", "window_start_ms", "window_end_ms")
         .agg(F.count(F.lit(1)).alias("on_time_count"))
     )
-    ends = on_time.select((F.col("window_end_ms") + delay_ms).alias("_threshold")).distinct()
-    triggers = first_at_or_after(
-        classified, ends, time_col="ts_ms", id_col=order, threshold_col="_threshold", cell_ms=size_ms, out="_trigger"
-    )
-    fired = on_time.join(
-        triggers, on_time.window_end_ms + delay_ms == triggers._threshold, "left"
-    ).select(
+    # The last window whose end lies at least the delay before the row.
+    closed = floor_div(F.try_subtract(F.col("ts_ms"), F.lit(delay_ms).cast("long")), size_ms) - 1
+    triggers = first_to_reach(classified, closed, order, on_time.select("_cell").distinct(), out="_trigger")
+    fired = on_time.join(triggers, "_cell", "left").select(
         F.col("_trigger").alias("trigger_line_id"),
         key,
         "window_start_ms",
@@ -149,11 +155,11 @@ def lateness_emissions(
     # All on-time rows of a window precede its late rows (a late row needs the
     # watermark past the window end, which is when the window fired), so a
     # late row's total is the on-time count plus the late rows so far.
-    per_window = Window.partitionBy(key, "window_start_ms").orderBy(order)
+    per_window = Window.partitionBy(key, "_cell").orderBy(order)
     late = (
         classified.where(F.col("class") == LATE)
-        .select(order, key, "window_start_ms", "window_end_ms", F.row_number().over(per_window).alias("_n"))
-        .join(on_time.select(key, "window_start_ms", "on_time_count"), [key, "window_start_ms"], "left")
+        .select(order, key, "_cell", "window_start_ms", "window_end_ms", F.row_number().over(per_window).alias("_n"))
+        .join(on_time.select(key, "_cell", "on_time_count"), [key, "_cell"], "left")
         .select(
             F.col(order).alias("trigger_line_id"),
             key,

@@ -68,20 +68,20 @@ def running_max_by(df: DataFrame, key: str = "user_name", order: str = "seq") ->
 
 
 def running_leader(
-    counts: DataFrame, key: str = "user_name", order: str = "seq", count_col: str = "clicks", stats=None
+    counts: DataFrame, key: str = "user_name", order: str = "seq", count_col: str = "clicks", cuts: list[float] | None = None
 ) -> DataFrame:
     """Running leader over running per-key counts, in ``order``.
 
     The leader starts as the first row; each later row replaces it unless the
     leader's count is strictly greater. That is the row with the largest
     ``(count, order)`` so far, so it is a global running maximum of a struct.
-    Returns ``seq, leader_user, leader_clicks``. Pass ``stats`` of the order
+    Returns ``seq, leader_user, leader_clicks``. Pass ``cuts`` of the order
     column from the raw clicks to avoid computing the counts once more just
-    to size the scan's ranges.
+    to measure the ranges.
     """
     scanned = prefix_scan(
         counts,
-        stats=stats,
+        cuts=cuts,
         order=[order],
         aggregates={
             "_lead": (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.columns import space_pieces
-from clickflow.plans.prefix_scan import order_stats, prefix_scan
+from clickflow.plans.prefix_scan import order_cuts, prefix_scan
 
 
 def tokenize(lines: DataFrame, id_col: str = "line_id", value_col: str = "value") -> DataFrame:
@@ -44,5 +44,5 @@ def running_word_count(lines: DataFrame, id_col: str = "line_id", value_col: str
         order=["line_id", "pos"],
         bucket_on="line_id",
         aggregates={"cnt": ("sum", F.lit(1).cast("long"))},
-        stats=order_stats(lines, id_col),
+        cuts=order_cuts(lines, id_col),
     ).select("line_id", "pos", "word", "cnt")

@@ -25,6 +25,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,41 +46,41 @@ def rows_per_bucket_setting(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_ROWS_PER_BUCKET
 
 
-def order_stats(df: DataFrame, order_col: str) -> tuple[int | None, int | None, int]:
-    """``(min, max, count)`` of an order column: one small aggregate, one row to the driver.
+def global_buckets(df: DataFrame) -> int:
+    """The least number of ranges for a scan without keys."""
+    return 4 * df.sparkSession.sparkContext.defaultParallelism
 
-    Computing it on the raw input (one pruned column) instead of a derived
-    DataFrame avoids running the derivation just to size the ranges; any
-    superset of the rows with the same order values gives valid ranges.
+
+def order_cuts(
+    df: DataFrame, order_col: str, rows_per_bucket: int | None = None, min_buckets: int = 1
+) -> list[float]:
+    """Where to cut an order column into ranges of about ``rows_per_bucket`` rows, ``min_buckets`` ranges at least.
+
+    The cuts are measured quantiles, so ranges hold like numbers of rows however
+    the values are spread: ids with a partition number in their high bits, or one
+    outlying id, do no harm. Measuring the raw input (one pruned column) instead
+    of a derived DataFrame avoids running the derivation just for this; any cuts
+    give right results.
     """
-    row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(order_col).alias("n")).first()
-    return row["lo"], row["hi"], row["n"]
+    rows = df.agg(F.count(order_col)).first()[0]
+    buckets = max(min_buckets, math.ceil(rows / (rows_per_bucket or rows_per_bucket_setting(df))))
+    if not rows or buckets < 2:
+        return []
+    values = df.select(F.col(order_col).cast("double").alias("value"))
+    return sorted(set(values.approxQuantile("value", [i / buckets for i in range(1, buckets)], 0.05 / buckets)))
 
 
-def add_order_bucket(
-    df: DataFrame,
-    order_col: str,
-    rows_per_bucket: int | None = None,
-    min_buckets: int = 1,
-    stats: tuple[int | None, int | None, int] | None = None,
-) -> DataFrame:
-    """Add ``_bucket``: equal-width ranges of ``order_col`` holding about
-    ``rows_per_bucket`` rows each on average, and at least ``min_buckets`` ranges.
+def add_order_bucket(df: DataFrame, order_col: str, cuts: list[float]) -> DataFrame:
+    """Add ``_bucket``: the number of the range of ``order_col`` between two ``cuts``.
 
-    One small aggregate (min, max, count of the order column) sizes the
-    ranges; its single result row is the only thing brought to the driver.
-    The bucket is a pure function of the value, so it is the same in every
-    retry of every task.
+    The bucket is a pure function of the value, so it is the same in every retry
+    of every task. Null values sort first in every window and go to the first range.
     """
-    rows_per_bucket = rows_per_bucket or rows_per_bucket_setting(df)
-    lo, hi, n = stats if stats is not None else order_stats(df, order_col)
-    if not n:
+    if not cuts:
         return df.withColumn(BUCKET, F.lit(0).cast("long"))
-    n_buckets = max(1, min_buckets, math.ceil(n / rows_per_bucket))
-    width = max(1, math.ceil((hi - lo + 1) / n_buckets))
-    bucket = F.expr(f"(`{order_col}` - ({lo}L)) div ({width}L)")
-    # Rows with a null order value sort first in every window; keep them in bucket -1.
-    return df.withColumn(BUCKET, F.coalesce(bucket, F.lit(-1).cast("long")))
+    value = F.coalesce(F.col(order_col).cast("double"), F.lit(-math.inf))
+    ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_order", outputCol=BUCKET)
+    return ranges.transform(df.withColumn("_order", value)).drop("_order").withColumn(BUCKET, F.col(BUCKET).cast("long"))
 
 
 def prefix_scan(
@@ -91,7 +92,7 @@ def prefix_scan(
     inclusive: bool = True,
     bucket_on: str | None = None,
     rows_per_bucket: int | None = None,
-    stats: tuple[int | None, int | None, int] | None = None,
+    cuts: list[float] | None = None,
 ) -> DataFrame:
     """Add one running-aggregate column per entry of ``aggregates``.
 
@@ -101,8 +102,8 @@ def prefix_scan(
     when ``keys`` is empty) that come before it in ``order``, and the row
     itself when ``inclusive``. Null keys form one key. ``order`` must be
     unique within a key; ``bucket_on`` (default: the first order column) must
-    be non-decreasing along it. ``stats`` (see ``order_stats``) skips the
-    sizing aggregate when the caller has it from a cheaper source.
+    be non-decreasing along it. ``cuts`` (see ``order_cuts``) skips
+    measuring the order column when the caller has them from a cheaper source.
     """
     keys = list(keys)
     order = list(order)
@@ -114,8 +115,9 @@ def prefix_scan(
     value_cols = {name: f"_v_{name}" for name in aggregates}
     # Without keys each range costs one carry row, so use enough ranges to
     # keep every core busy; with keys the carry rows grow with keys x ranges.
-    min_buckets = 1 if keys else 4 * df.sparkSession.sparkContext.defaultParallelism
-    rows = add_order_bucket(df, bucket_on, rows_per_bucket, min_buckets, stats)
+    if cuts is None:
+        cuts = order_cuts(df, bucket_on, rows_per_bucket, 1 if keys else global_buckets(df))
+    rows = add_order_bucket(df, bucket_on, cuts)
     rows = rows.select(
         "*",
         *[expr.alias(value_cols[name]) for name, (_, expr) in aggregates.items()],

@@ -1,79 +1,25 @@
-"""For each threshold time, the earliest row (by id) whose time is at or after it.
+"""For each cell of a scale, the smallest id among the rows that reach it or go beyond.
 
-``first_at_or_after(rows, thresholds)`` answers, for every threshold ``T``,
-``min(id) over rows with time >= T``: a suffix minimum in time order, looked
-up at the thresholds. It is what decides which record first pushes an event
-time watermark past a window's end.
-
-Neither a join on ``time >= T`` (all pairs) nor a global window over time (one
-task) scales, so the lookup is done in cells of time, the same two-level
-shape as the prefix scan:
-
-* every row and threshold gets ``cell = floor(time / cell_ms)``;
-* a small table gives each cell the minimum id of all *later* cells;
-* that carry-in is unioned into its cell as a leading row, and one window
-  per cell, in descending time with rows before thresholds at equal times,
-  takes the running minimum down to each threshold.
+It decides which record first pushes an event-time watermark past the end of a
+window. Rows are first reduced to one id per cell, with map-side combining, so
+only that small table is put in order; no rows are sorted or joined by range.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_KIND_CARRY, _KIND_ROW, _KIND_QUERY = 0, 1, 2
 
+def first_to_reach(rows: DataFrame, reached: Column, id_col: str, cells: DataFrame, out: str) -> DataFrame:
+    """Add ``out`` to ``cells``: the smallest ``id_col`` of ``rows`` with ``reached >= _cell``, null without one.
 
-def first_at_or_after(
-    rows: DataFrame,
-    thresholds: DataFrame,
-    *,
-    time_col: str,
-    id_col: str,
-    threshold_col: str,
-    cell_ms: int,
-    out: str,
-) -> DataFrame:
-    """Add ``out`` to ``thresholds``: the smallest ``id_col`` among ``rows`` with
-    ``time_col >= threshold_col``, or null when there is none.
-
-    ``thresholds`` must be unique on ``threshold_col``.
+    ``cells`` has the column ``_cell`` only, each value once. Rows with a null
+    ``reached`` reach nothing.
     """
-    def cell(c: str):
-        return F.floor(F.col(c) / cell_ms).cast("long")
-
-    r = rows.where(F.col(time_col).isNotNull()).select(
-        cell(time_col).alias("_cell"),
-        F.col(time_col).cast("long").alias("_t"),
-        F.col(id_col).alias("_id"),
-        F.lit(_KIND_ROW).alias("_kind"),
-    )
-    q = thresholds.select(
-        cell(threshold_col).alias("_cell"),
-        F.col(threshold_col).cast("long").alias("_t"),
-        F.lit(None).cast(r.schema["_id"].dataType).alias("_id"),
-        F.lit(_KIND_QUERY).alias("_kind"),
-    )
-    per_cell = r.groupBy("_cell").agg(F.min("_id").alias("_m")).unionByName(
-        q.select("_cell", F.lit(None).cast(r.schema["_id"].dataType).alias("_m"))
-    ).groupBy("_cell").agg(F.min("_m").alias("_m"))
-    later = Window.orderBy(F.desc("_cell")).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_cell.select(
-        "_cell",
-        F.lit(None).cast("long").alias("_t"),
-        F.min("_m").over(later).alias("_id"),
-        F.lit(_KIND_CARRY).alias("_kind"),
-    )
-    # Carry row first, then descending time; at equal times rows come before
-    # thresholds, so a row exactly at a threshold counts as "at or after".
-    down = Window.partitionBy("_cell").orderBy(
-        F.when(F.col("_kind") == _KIND_CARRY, 0).otherwise(1), F.desc("_t"), F.asc("_kind")
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    found = (
-        r.unionByName(q)
-        .unionByName(carry)
-        .select("_t", "_kind", F.min("_id").over(down).alias(out))
-        .where(F.col("_kind") == _KIND_QUERY)
-        .select(F.col("_t").alias(threshold_col), out)
-    )
-    return thresholds.join(found, threshold_col, "left")
+    found = rows.select(reached.alias("_cell"), F.col(id_col).alias("_id")).where("_cell is not null")
+    found = found.groupBy("_cell").agg(F.min("_id").alias("_id"), F.lit(False).alias("_asked"))
+    asked = cells.select("_cell", F.lit(None).cast(found.schema["_id"].dataType).alias("_id"), F.lit(True).alias("_asked"))
+    from_here_on = Window.orderBy(F.desc("_cell")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    table = found.unionByName(asked).withColumn(out, F.min("_id").over(from_here_on))
+    return table.where("_asked").select("_cell", out)

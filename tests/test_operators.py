@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickflow.operators import joins, lateness, partitioning, projections, reconcile, running, windows, words
-from clickflow.plans.prefix_scan import ROWS_PER_BUCKET_CONF
+from clickflow.plans.prefix_scan import ROWS_PER_BUCKET_CONF, add_order_bucket, order_cuts
 from clickflow.sources.click_log import RejectedLineError, parse_click_log, parse_click_log_strict
 
 CLICK = "seq long, user_name string, url string, ts_ms long"
@@ -203,6 +203,25 @@ def test_lateness_classes_and_emissions(spark, tiny_buckets):
     assert [r.line_id for r in lateness.too_late_rows(classified).collect()] == [9]
 
 
+def test_extreme_timestamps_are_classed(spark):
+    # Made-up times at both ends of the 64-bit range.
+    low, high = -(2**63), 2**63 - 1
+    rows = [(1, "a", "./x", low), (2, "a", "./x", 5_000), (3, "a", "./x", high), (4, "a", "./x", high), (5, "a", "./x", low)]
+    df = spark.createDataFrame(rows, "line_id long, user_name string, url string, ts_ms long")
+    classified = lateness.classify_lateness(df)
+    assert [r["class"] for r in classified.orderBy("line_id").collect()] == ["on_time"] * 4 + ["too_late"]
+    emitted = {(r.trigger_line_id, r.view_count, r.kind) for r in lateness.lateness_emissions(classified).collect()}
+    assert emitted == {(2, 1, "fire"), (3, 1, "fire"), (None, 2, "final")}
+
+
+@pytest.mark.parametrize("order", ["(id % 4) << 40 | id div 4", "id", "if(id = 7, 1L << 60, id)"])
+def test_order_ranges_hold_like_numbers_of_rows(spark, order):
+    rows = spark.range(400_000).selectExpr(f"{order} AS seq")
+    cuts = order_cuts(rows, "seq", rows_per_bucket=1_000)
+    sizes = [r["count"] for r in add_order_bucket(rows, "seq", cuts).groupBy("_bucket").count().collect()]
+    assert len(sizes) >= 390 and max(sizes) <= 2_000
+
+
 # --- joins and windows -----------------------------------------------------------------
 
 def test_interval_join_bounds_inclusive(spark):
