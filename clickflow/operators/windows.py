@@ -8,6 +8,7 @@ pre-aggregated in every task before the shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from typing import Iterator
 
@@ -97,11 +98,15 @@ def sliding_pv_per_uv(clicks: DataFrame, size_ms: int = 10_000, slide_ms: int =
     """Views per visitor over sliding windows: ``window_start_ms, window_end_ms, pv, uv, pv_per_uv``.
 
     ``pv_per_uv`` is a double and null when a window has no named visitor.
+    Clicks are first counted per user and pane, a stretch of time that lies whole
+    in each window or outside it, so only those counts are copied to every window.
     """
+    pane = window_start("ts_ms", math.gcd(size_ms, slide_ms)).alias("ts_ms")
+    panes = clicks.groupBy("user_name", pane).agg(F.count(F.lit(1)).alias("views"))
     agg = (
-        with_sliding_windows(clicks.select("user_name", "ts_ms"), size_ms, slide_ms)
+        with_sliding_windows(panes, size_ms, slide_ms)
         .groupBy("window_start_ms", "window_end_ms")
-        .agg(F.count(F.lit(1)).alias("pv"), distinct_users().alias("uv"))
+        .agg(F.sum("views").alias("pv"), distinct_users().alias("uv"))
     )
     return agg.withColumn(
         "pv_per_uv", F.when(F.col("uv") > 0, F.col("pv").cast("double") / F.col("uv"))
