@@ -6,6 +6,9 @@
     python -m clickflow late-url-counts --data DIR --out PATH [--window-ms] [--delay-ms] [--lateness-ms]
     python -m clickflow ingest-log --data DIR --out PATH [--strict]
     python -m clickflow route --data DIR --out PATH [--user-a NAME] [--user-b NAME]
+    python -m clickflow visits --data DIR --out PATH [--gap-ms 1800000]
+    python -m clickflow settle --data DIR --out PATH
+    python -m clickflow load-clicks --data DIR --out HISTORY --slice NAME
     python -m clickflow stream --job stream_url_view_count --data DIR --out RUN_DIR [--interval "10 seconds"]
 
 Results are written as Parquet tables under ``--out`` (overwritten). On a
@@ -19,10 +22,12 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from clickflow.jobs import streams
+from clickflow.jobs import reports, streams
 from clickflow.jobs.clicks import USER_A, USER_B
 from clickflow.operators import lateness, projections, reconcile, windows, words
+from clickflow.operators.reports import channel_clicks
 from clickflow.session import checkpoint_root, configure
+from clickflow.sinks.click_history import load_slice
 from clickflow.sources.click_log import parse_click_log, parse_click_log_strict
 from clickflow.sources.tables import read_clicks, read_table
 from clickflow.streaming.bounded import StreamRun
@@ -77,6 +82,23 @@ def route_clicks(spark: SparkSession, args) -> None:
     projections.write_routes(routed, args.out)
 
 
+def visit_report(spark: SparkSession, args) -> None:
+    """Every user's visits, written as a table."""
+    _write(reports.visit_report(spark, args.data, args.gap_ms), args.out)
+
+
+def settle(spark: SparkSession, args) -> None:
+    """The settlement of every order, and the orders that are not settled as an alert table."""
+    _write(reports.payment_settlement(spark, args.data), f"{args.out}/orders")
+    _write(spark.read.parquet(f"{args.out}/orders").where("outcome <> 'settled'"), f"{args.out}/alerts")
+
+
+def load_clicks(spark: SparkSession, args) -> None:
+    """One slice of both click tables added to the click history in ``--out``."""
+    web, app = (read_table(spark, args.data, name) for name in ("web_clicks", "app_clicks"))
+    load_slice(channel_clicks(web, app), args.out, args.slice)
+
+
 def stream(spark: SparkSession, args) -> None:
     """Run one streaming job with its checkpoint and outputs under ``--out``.
 
@@ -97,6 +119,9 @@ COMMANDS = {
     "late-url-counts": late_url_counts,
     "ingest-log": ingest_log,
     "route": route_clicks,
+    "visits": visit_report,
+    "settle": settle,
+    "load-clicks": load_clicks,
     "stream": stream,
 }
 
@@ -111,6 +136,8 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--delay-ms", type=int, default=2_000)
     p.add_argument("--lateness-ms", type=int, default=60_000)
     p.add_argument("--timeout-ms", type=int, default=5_000)
+    p.add_argument("--gap-ms", type=int, default=1_800_000, help="longest pause within a visit (visits)")
+    p.add_argument("--slice", default="all", help="name of the slice; loading it again replaces it (load-clicks)")
     p.add_argument("--strict", action="store_true", help="fail on the first line that does not parse")
     p.add_argument("--user-a", default=USER_A, help="first named user (route)")
     p.add_argument("--user-b", default=USER_B, help="second named user (route)")

@@ -22,7 +22,7 @@ from clickflow.sinks.files import click_lines, write_batch
 from clickflow.sinks.jdbc import DERBY_DRIVER, append_jdbc, derby_url, read_jdbc
 from clickflow.sinks.keyed_table import KeyedTable
 from clickflow.sources.click_log import parse_click_log
-from clickflow.sources.streams import kafka_lines, stream_clicks, stream_table
+from clickflow.sources.streams import kafka_lines, kafka_records_as_lines, stream_clicks, stream_table
 from clickflow.sources.text import stream_lines
 from clickflow.streaming import operators as sop
 from clickflow.streaming.bounded import StreamRun, run_bounded
@@ -180,12 +180,8 @@ def stream_click_text_export(
     return spark.read.text(run.output())
 
 
-def stream_click_log_ingest(
-    spark: SparkSession, data_dir: str, run: StreamRun | None = None, max_files: int | None = None
-) -> DataFrame:
-    """Arriving log lines parsed into clicks, rejects to a quarantine folder, once per line."""
-    run = run or StreamRun.new(spark, "stream_click_log_ingest")
-    lines = stream_table(spark, data_dir, "click_log_lines", max_files)
+def _ingest(lines: DataFrame, run: StreamRun) -> DataFrame:
+    """Parse arriving ``line_id, value`` lines; clicks and rejects get a folder per batch, so a replayed batch counts once."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_click_log(batch.persist())
@@ -194,7 +190,37 @@ def stream_click_log_ingest(
         batch.unpersist()
 
     run.process(lines.writeStream.foreachBatch(each_batch))
-    return spark.read.parquet(run.output("clicks")).select("line_id", "user_name", "url", "ts_ms")
+    return run.spark.read.parquet(run.output("clicks")).select("line_id", "user_name", "url", "ts_ms")
+
+
+def stream_click_log_ingest(
+    spark: SparkSession, data_dir: str, run: StreamRun | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Arriving log lines parsed into clicks, rejects to a quarantine folder, once per line."""
+    run = run or StreamRun.new(spark, "stream_click_log_ingest")
+    return _ingest(stream_table(spark, data_dir, "click_log_lines", max_files), run)
+
+
+def kafka_click_ingest(
+    run: StreamRun, bootstrap_servers: str, topic: str, group_id: str, starting_offsets: str = "latest"
+) -> DataFrame:
+    """Click-log lines of a Kafka topic parsed into clicks, rejects to a quarantine folder.
+
+    A restart with the same ``run`` goes on from the offsets in its checkpoint;
+    ``starting_offsets`` applies to the first start only. Needs the Kafka
+    connector on the classpath and a reachable broker.
+    """
+    return _ingest(kafka_lines(run.spark, bootstrap_servers, topic, group_id, starting_offsets), run)
+
+
+def stored_topic_ingest(
+    spark: SparkSession, data_dir: str, topic: str = "clicks", run: StreamRun | None = None, max_files: int | None = None
+) -> DataFrame:
+    """The same ingestion from a topic's records kept as a table, from the first record on."""
+    run = run or StreamRun.new(spark, "stored_topic_ingest")
+    records = stream_table(spark, data_dir, "topic_records", max_files).where(F.col("topic") == topic)
+    records = records.select(F.col("partition_id").alias("partition"), F.col("record_offset").alias("offset"), "value")
+    return _ingest(kafka_records_as_lines(records), run)
 
 
 def stream_route_side_outputs(
@@ -413,25 +439,3 @@ def stream_click_jdbc_export(
 
     run.process(stream_clicks(spark, data_dir).writeStream.foreachBatch(each_batch))
     return read_jdbc(spark, url, table, props)
-
-
-
-def kafka_click_ingest(
-    spark: SparkSession, bootstrap_servers: str, topic: str, group_id: str, output: str, starting_offsets: str = "latest"
-):
-    """Consume click-log lines from a Kafka topic and write parsed clicks and rejects per batch.
-
-    Progress is kept in the checkpoint of a new run folder; ``output`` gets
-    ``clicks/batch=<id>`` and ``rejects/batch=<id>`` folders. Needs the Kafka
-    connector on the classpath and a reachable broker.
-    """
-    run = StreamRun.new(spark, "kafka_click_ingest")
-    lines = kafka_lines(spark, bootstrap_servers, topic, group_id, starting_offsets)
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_click_log(batch.persist())
-        write_batch(parsed.clicks, f"{output}/clicks", batch_id)
-        write_batch(parsed.rejects, f"{output}/rejects", batch_id)
-        batch.unpersist()
-
-    return lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", run.checkpoint).start()

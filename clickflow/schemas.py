@@ -82,6 +82,17 @@ GATEWAY_PAYMENTS = T.StructType(
     ]
 )
 
+TOPIC_RECORDS = T.StructType(
+    [
+        T.StructField("record_offset", T.LongType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition_id", T.IntegerType()),
+        T.StructField("record_key", T.StringType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("appended_at", T.TimestampType()),
+    ]
+)
+
 TABLES: dict[str, T.StructType] = {
     "web_clicks": WEB_CLICKS,
     "app_clicks": APP_CLICKS,
@@ -90,6 +101,7 @@ TABLES: dict[str, T.StructType] = {
     "shop_orders": SHOP_ORDERS,
     "app_payments": APP_PAYMENTS,
     "gateway_payments": GATEWAY_PAYMENTS,
+    "topic_records": TOPIC_RECORDS,
 }
 
 # The click record every click job works on: who, where, when (epoch ms),
