@@ -209,5 +209,8 @@ def remove_repeated_passages(
     buckets = hb.bucket_count(touched)
     repeated = written(repeated_windows(candidate_windows(touched, window, buckets), buckets), "repeated")
     whole = _without_passages(docs.withColumn("starts", F.lit(None).cast("array<int>")), window)
-    changed = _without_passages(touched.join(repeated, "doc_id"), window)
-    return whole, changed.where("n_removed > 0").dropDuplicates(["doc_id", "words_sha256"])
+    # Rows of one document are told apart by their words before the cut: there they
+    # already lie together by id, so no text is shuffled once more.
+    words = F.sha2(F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " ")), 256)
+    cut = touched.join(repeated, "doc_id").withColumn("words", words).dropDuplicates(["doc_id", "words"])
+    return whole, _without_passages(cut, window).where("n_removed > 0")
