@@ -1,178 +1,155 @@
-"""A hidden Markov language model trained on the whole corpus.
+"""A hidden Markov language model trained on the whole corpus, with emissions for every word.
 
-Words fall into a fixed number of classes by their hash. A state emits a class,
-and the class a word, so the model is as large for any corpus:
+The table of emissions grows with the vocabulary, so no process holds all of it.
+Texts lie in blocks of some million words, each with a list of its distinct
+words. In a round of Baum-Welch every block sends what it expects of each of its
+words to the word's hash bucket, which adds up the blocks and answers them:
 
-    P(word | state) = P(class | state) * (count(word) + 0.1) / weight(class)
+    P(word | state) = (expected(word, state) + 0.1 * share(state)) / weight(state)
 
-where the weight of a class is the sum of ``count + 0.1`` over its words and one
-unknown word. The state matters to the class only. So the word counts of a
-document enter as one sum, which is gathered per word, and training and the
-forward recursion run on sequences of classes.
+where ``expected`` sums up to the word's count over the states, and the weight
+makes the words and one unknown word sum up to one. The end of a text is a word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.llm import hash_buckets as hb
-from clickflow.llm.tables import written
+from clickflow.llm.tables import power_of_two
 from clickflow.llm.text_hashing import mix, text_column, text_slices, words_of
+from clickflow.session import checkpoint_root, run_folder
 
 STATES = 8
-CLASS_BITS = 13
-CLASSES = 1 << CLASS_BITS  # class CLASSES is the end of a text
 ROUNDS = 5
 ADDED = 0.1
 # In training a text is cut into stretches of so many tokens that start anew; scoring never cuts.
 STRETCH = 128
-# Weight, in tokens, of the corpus-wide class distribution in that of each state.
-PRIOR_TOKENS = 10.0
+# Tokens of a block: the more, the fewer words are listed in several blocks.
+BLOCK_TOKENS = 2_500_000
+END = np.uint64(0x5851F42D4C957F2D)  # stands for the hash of the end of a text
 
-_TIMES_BITS, _MOST_TIMES = 8, 255
+_BLOCK = "block long, doc_ids array<long>, learn array<boolean>, lengths array<int>, words array<long>, places binary"
+_SENT = "bucket int, block long, words array<long>, times array<int>, states binary, moves array<double>"
+_LEARNED = "bucket int, block long, times array<long>, states binary, totals array<double>"
 
 
-class Model(NamedTuple):
-    start: np.ndarray  # state
-    move: np.ndarray  # state, next state
-    emit: np.ndarray  # class, state
-
-
-def word_class(hashes: np.ndarray) -> np.ndarray:
-    """The class of each word, from the lowest bits of its hash."""
-    return (hashes & np.uint64(CLASSES - 1)).astype(np.int64)
-
+# Shuffle files go as soon as what was made of them is written, or those of all rounds would pile up.
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-def class_sequences(docs: DataFrame) -> DataFrame:
-    """``doc_key, doc_id, learn, classes``: the classes of each text's words and its end, 16 bits each."""
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, sequences = text_column(batch, "text"), []
-            for begin, end in text_slices(texts):
-                words = words_of(texts.slice(begin, end - begin), lower=True)
-                classes = np.insert(word_class(words.hashes), words.first[1:], CLASSES).astype("<u2")
-                bounds = words.first + np.arange(len(words.first))
-                sequences += [classes[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sequences, pa.binary())], ["doc_key", "doc_id", "learn", "classes"])
 
-    return docs.mapInArrow(encode, "doc_key long, doc_id long, learn boolean, classes binary")
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings for a while."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
-def word_sums(docs: DataFrame) -> DataFrame:
-    """Word counts of the training texts, summed up for every document.
+class Model(NamedTuple):
+    """What all words share; ``expected`` and ``share`` are by state."""
 
-    Returns packed rows: for ``doc_keys`` the sum of ``log10(count + 0.1)`` over
-    a document's words and how many of them are known, and for ``classes`` the
-    tokens and distinct words of the training texts. Sums are partial, by bucket.
-    """
-    # A document sends each distinct word once: about half its words.
-    buckets = max(16, hb.bucket_count(docs) // 2)
+    start: np.ndarray
+    move: np.ndarray  # state, next state
+    expected: np.ndarray  # training tokens
+    tokens: int
+    types: int
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, owners, hashes, times = text_column(batch, "text"), [], [], []
-            for begin, end in text_slices(texts):
-                words = words_of(texts.slice(begin, end - begin), lower=True)
-                owner = np.repeat(np.arange(begin, end), np.diff(words.first))
-                order = np.lexsort((words.hashes, owner))
-                owner, value = owner[order], words.hashes[order]
-                new = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (value[1:] != value[:-1])][: len(owner)])
-                count = np.diff(new, append=len(owner))
-                # A word more frequent than one entry can say takes several.
-                entries = -(-count // _MOST_TIMES)
-                last = np.cumsum(entries) - 1
-                size = np.full(int(entries.sum()), _MOST_TIMES)
-                size[last] = count - (entries - 1) * _MOST_TIMES
-                owners.append(np.repeat(owner[new], entries))
-                hashes.append(np.repeat(value[new], entries))
-                times.append(size)
-            owner, value = hb.concatenated(owners, np.int64), hb.concatenated(hashes, np.uint64)
-            learn = batch.column(2).to_numpy(zero_copy_only=False).astype(np.uint64)[owner]
-            # The bits that pick the bucket are the highest, so the lowest say the rest.
-            low = value << np.uint64(_TIMES_BITS + 1) | learn << np.uint64(_TIMES_BITS) | hb.concatenated(times, np.uint64)
-            doc_keys = batch.column(0).to_numpy(zero_copy_only=False)
-            yield hb.pack(doc_keys, owner, hb.bucket_of(value, buckets), low.view(np.int64))
-
-    def look_up(bucket: pa.Table) -> pa.Table:
-        values = hb.flat(bucket, "hashes").view(np.uint64)
-        doc_keys = np.repeat(hb.flat(bucket, "doc_ids"), hb.flat(bucket, "counts"))
-        times = (values & np.uint64(_MOST_TIMES)).astype(np.int64)
-        learn = (values >> np.uint64(_TIMES_BITS) & np.uint64(1)).astype(np.int64)
-        words, place = np.unique(values >> np.uint64(_TIMES_BITS + 1), return_inverse=True)
-        counts = np.bincount(place, times * learn, len(words))
-        by_class = [np.bincount(word_class(words), weights, CLASSES) for weights in (counts, counts > 0)]
-        keys, owner = np.unique(doc_keys, return_inverse=True)
-        logs = np.bincount(owner, times * np.log10(counts + ADDED)[place], len(keys))
-        known = np.bincount(owner, times * (counts > 0)[place], len(keys)).astype(np.int64)
-        home = hb.bucket_of(mix(keys.view(np.uint64)), buckets)
-        order = np.argsort(home, kind="stable")
-        begins = np.flatnonzero(np.r_[True, np.diff(home[order]) > 0][: len(home)])
-        bounds = np.r_[begins, len(home)]
-        columns = [
-            pa.array(home[order][begins], pa.int32()),
-            hb.lists(keys[order], bounds, pa.int64()),
-            hb.lists(logs[order], bounds, pa.float64()),
-            hb.lists(known[order], bounds, pa.int64()),
-            # What the bucket says of each class stands in its first row.
-            *(hb.lists(c.astype(np.int64), np.r_[0, np.full(len(begins), len(c))], pa.int64()) for c in by_class),
-        ]
-        return pa.Table.from_arrays(columns, ["home", "doc_keys", "logs", "known", "tokens", "types"])
+    @property
+    def share(self) -> np.ndarray:
+        return self.expected / self.expected.sum() if self.tokens else np.full(STATES, 1 / STATES)
 
-    schema = "home int, doc_keys array<long>, logs array<double>, known array<long>, tokens array<long>, types array<long>"
-    return docs.mapInArrow(send, hb.packed_schema("long")).groupBy("bucket").applyInArrow(look_up, schema)
+    @property
+    def total(self) -> float:
+        return self.tokens + ADDED * (self.types + 1)
 
 
-def sums_by_document(sums: DataFrame) -> DataFrame:
-    """``doc_key, logs, known`` from the partial sums of ``word_sums``."""
+def first_model() -> Model:
+    """States that tend to stay."""
+    move = np.full((STATES, STATES), 0.1 / (STATES - 1))
+    np.fill_diagonal(move, 0.9)
+    return Model(np.full(STATES, 1 / STATES), move, np.zeros(STATES), 0, 0)
 
-    def add(home: pa.Table) -> pa.Table:
-        keys, owner = np.unique(hb.flat(home, "doc_keys"), return_inverse=True)
-        logs = np.bincount(owner, hb.flat(home, "logs"), len(keys))
-        known = np.bincount(owner, hb.flat(home, "known"), len(keys)).astype(np.int64)
-        return pa.table({"doc_key": keys, "logs": logs, "known": known})
 
-    return sums.select("home", "doc_keys", "logs", "known").groupBy("home").applyInArrow(add, "doc_key long, logs double, known long")
+def first_tilts(words: np.ndarray) -> np.ndarray:
+    """Each word's own random tilt towards some states, between 0.5 and 1.5."""
+    steps = np.arange(1, STATES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return 0.5 + (mix(words[:, None] + steps) >> np.uint64(11)) / float(1 << 53)
 
 
-def class_totals(sums: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Training tokens and distinct training words of each class."""
-    exploded = sums.where("size(tokens) > 0").select(F.posexplode(F.arrays_zip("tokens", "types")).alias("class", "of"))
-    totals = exploded.groupBy("class").agg(F.sum("of.tokens").alias("tokens"), F.sum("of.types").alias("types"))
-    tokens, types = np.zeros(CLASSES), np.zeros(CLASSES)
-    for row in totals.collect():  # one row per class
-        tokens[row["class"]], types[row["class"]] = row.tokens, row.types
-    return tokens, types
+def tilts(times: np.ndarray, states: np.ndarray, model: Model) -> np.ndarray:
+    """``P(word | state) / P(word)`` of words seen ``times`` times, ``states`` of which fell to each state."""
+    weight = model.expected + ADDED * model.share * (model.types + 1)
+    return (times[:, None] * states + ADDED * model.share) / (times[:, None] + ADDED) * (model.total / weight)
 
 
-def first_model(share: np.ndarray) -> Model:
-    """States that tend to stay, each with its own random tilt of the corpus-wide class shares."""
-    random = np.random.default_rng(7)
-    emit = share[:, None] * random.uniform(0.5, 1.5, (len(share), STATES))
-    move = np.full((STATES, STATES), 0.1 / (STATES - 1))
-    np.fill_diagonal(move, 0.9)
-    return Model(np.full(STATES, 1 / STATES), move, emit / emit.sum(axis=0))
+def text_blocks(docs: DataFrame) -> DataFrame:
+    """The texts of ``doc_id, learn, text`` as blocks, partitioned by ``block``: ``places`` are indexes in ``words``."""
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, size, parts = TaskContext.get().partitionId() << 24, 0, []
+
+        def block() -> pa.RecordBatch:
+            ids, learn, lengths, hashes = (np.concatenate(column) for column in zip(*parts))
+            parts.clear()
+            words, places = np.unique(hashes, return_inverse=True)
+            one = [hb.lists(v, np.array([0, len(v)]), t) for v, t in ((lengths, pa.int32()), (words.view(np.int64), pa.int64()))]
+            flags = pa.ListArray.from_arrays(pa.array([0, len(learn)], pa.int32()), pa.array(learn, pa.bool_()))
+            doc_ids = pa.array([ids.tolist()], pa.list_(pa.int64()))
+            columns = [pa.array([number]), doc_ids, flags, *one, pa.array([places.astype("<u4").tobytes()], pa.binary())]
+            return pa.RecordBatch.from_arrays(columns, ["block", "doc_ids", "learn", "lengths", "words", "places"])
 
-def expected_counts(sequences: list[np.ndarray], model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Baum-Welch counts over stretches of ``STRETCH`` tokens: of starts, moves and emissions."""
+        for batch in batches:
+            texts = text_column(batch, "text")
+            ids = np.array(batch.column(0).to_pylist(), object)
+            learn = batch.column(1).to_numpy(zero_copy_only=False)
+            for begin, end in text_slices(texts):
+                words = words_of(texts.slice(begin, end - begin), lower=True)
+                hashes = np.insert(words.hashes, words.first[1:], END)
+                parts.append((ids[begin:end], learn[begin:end], np.diff(words.first) + 1, hashes))
+                size += len(hashes)
+                if size >= BLOCK_TOKENS:
+                    yield block()
+                    number, size = number + 1, 0
+        if parts:
+            yield block()
+
+    spark = docs.sparkSession
+    checkpoint_root(spark)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # An adaptive plan does not say how its result is partitioned, and each round would shuffle the blocks again.
+    with _settings(spark, {"spark.sql.adaptive.enabled": "false", **_DROP_SHUFFLES}):
+        return docs.mapInArrow(encode, _BLOCK).repartition(partitions, "block").checkpoint()
+
+
+def expected_counts(sequences: list[np.ndarray], model: Model, emit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Baum-Welch counts over stretches of ``STRETCH`` tokens: of starts, moves and emissions.
+
+    The last row of ``emit`` is for positions after the end: every state agrees, nothing changes.
+    """
     flat = np.concatenate(sequences).astype(np.int64)
     lengths = np.array([len(sequence) for sequence in sequences])
     parts = -(-lengths // STRETCH)
-    table = np.full((int(parts.sum()), STRETCH), CLASSES + 1)
+    after = len(emit) - 1
+    table = np.full((int(parts.sum()), STRETCH), after)
     row_of = np.cumsum(parts) - parts
     place = np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     table[np.repeat(row_of, lengths) + place // STRETCH, place % STRETCH] = flat
-    # The row past the last class is for positions after the end: every state agrees, nothing changes.
-    emit = np.vstack([model.emit, np.ones(STATES)])
-    real = table <= CLASSES
-    steps = table.T
+    real = table < after
+    steps = np.ascontiguousarray(table.T)
     forward = np.empty((STRETCH, len(table), STATES))
     scale = np.empty((STRETCH, len(table), 1))
     now = model.start
@@ -191,15 +168,19 @@ def expected_counts(sequences: list[np.ndarray], model: Model) -> tuple[np.ndarr
         backward = ahead @ model.move.T
         state[t - 1] = forward[t - 1] * backward
     seen = steps.ravel()
-    emissions = np.column_stack([np.bincount(seen, state[..., k].ravel(), CLASSES + 2)[: CLASSES + 1] for k in range(STATES)])
+    emissions = np.column_stack([np.bincount(seen, state[..., k].ravel(), after + 1)[:after] for k in range(STATES)])
     return state[0].sum(axis=0), moves * model.move, emissions
 
 
-def _stretches(batch: pa.RecordBatch, most_tokens: int = 400_000) -> Iterator[list[np.ndarray]]:
-    """The sequences of a batch, in groups of about ``most_tokens``."""
+def _sequences(block: pa.Table) -> list[np.ndarray]:
+    places = np.frombuffer(block.column("places")[0].as_buffer(), "<u4")
+    return np.split(places, np.cumsum(hb.flat(block, "lengths"))[:-1])
+
+
+def _groups(sequences: list[np.ndarray], most_tokens: int = 200_000) -> Iterator[list[np.ndarray]]:
+    """The sequences in groups of about ``most_tokens``."""
     group, size = [], 0
-    for value in batch.column(0):
-        sequence = np.frombuffer(value.as_buffer(), "<u2")
+    for sequence in sequences:
         group.append(sequence)
         size += len(sequence)
         if size >= most_tokens:
@@ -209,40 +190,100 @@ def _stretches(batch: pa.RecordBatch, most_tokens: int = 400_000) -> Iterator[li
         yield group
 
 
-def train(sequences: DataFrame, tokens: np.ndarray, types: np.ndarray, texts: int, rounds: int = ROUNDS) -> Model:
-    """Baum-Welch over all training sequences: counts are summed over partitions in each round."""
-    weights = np.r_[tokens + ADDED * types + ADDED, texts + ADDED]
-    share = weights / weights.sum()
-    model = first_model(share)
-    learned = sequences.where("learn").select("classes")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((1 + STATES + CLASSES + 1, STATES))
-        for batch in batches:
-            for group in _stretches(batch):
-                total += np.vstack(expected_counts(group, model))
-        yield pa.RecordBatch.from_arrays([hb.lists(total.ravel(), np.array([0, total.size]), pa.float64())], ["counts"])
+def _answers(learned: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Counts and state shares of a block's words, in the order of its list."""
+    learned = learned.sort_by("bucket")
+    states = np.frombuffer(b"".join(learned.column("states").to_pylist()), "<f2").reshape(-1, STATES)
+    return hb.flat(learned, "times"), states.astype(float)
+
+
+def train(blocks: DataFrame, rounds: int = ROUNDS) -> tuple[Model, DataFrame]:
+    """Baum-Welch over all training texts: the model, and for each block what was learned of its words."""
+    entries = blocks.agg(F.sum(F.size("words"))).first()[0] or 0
+    buckets = power_of_two(max(16, entries / hb.BUCKET_HASHES))
+
+    def send(block: pa.Table, emit: np.ndarray) -> pa.Table:
+        words = hb.flat(block, "words").view(np.uint64)
+        learned = [s for s, learn in zip(_sequences(block), hb.flat(block, "learn")) if learn]
+        emit = np.vstack([emit, np.ones(STATES)])
+        moves, states = np.zeros((1 + STATES, STATES)), np.zeros((len(words), STATES))
+        times = np.zeros(len(words), np.int64)
+        for group in _groups(learned):
+            start, move, emissions = expected_counts(group, model, emit)
+            moves += np.vstack([start, move])
+            states += emissions
+            times += np.bincount(np.concatenate(group), minlength=len(words))
+        states = (states / np.maximum(times, 1)[:, None]).astype("<f2")
+        # Words are in the order of their hashes, so those of a bucket stand together.
+        bucket = hb.bucket_of(words, buckets)
+        begins = np.flatnonzero(np.r_[True, np.diff(bucket) > 0])
+        bounds = np.r_[begins, len(words)]
+        columns = [
+            pa.array(bucket[begins], pa.int32()),
+            pa.array(np.full(len(begins), block.column("block")[0].as_py())),
+            hb.lists(words.view(np.int64), bounds, pa.int64()),
+            hb.lists(times, bounds, pa.int32()),
+            pa.array([states[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary()),
+            # What the block says of starts and moves stands in its first row.
+            hb.lists(moves.ravel(), np.r_[0, np.full(len(begins), moves.size)], pa.float64()),
+        ]
+        return pa.Table.from_arrays(columns, ["bucket", "block", "words", "times", "states", "moves"])
+
+    def add(bucket: pa.Table) -> pa.Table:
+        sizes = np.array([len(words) for words in bucket.column("words")])
+        words, place = np.unique(hb.flat(bucket, "words"), return_inverse=True)
+        sent = hb.flat(bucket, "times")
+        states = np.frombuffer(b"".join(bucket.column("states").to_pylist()), "<f2").reshape(-1, STATES)
+        times = np.bincount(place, sent, len(words)).astype(np.int64)
+        summed = np.column_stack([np.bincount(place, sent * states[:, k].astype(float), len(words)) for k in range(STATES)])
+        summed = (summed / np.maximum(times, 1)[:, None]).astype("<f2")
+        moves = hb.flat(bucket, "moves").reshape(-1, (1 + STATES) * STATES).sum(axis=0)
+        # The sums are those of the rounded shares, so that probabilities add up to one.
+        totals = np.r_[times.sum(), (times > 0).sum(), times @ summed.astype(float), moves]
+        bounds = np.r_[0, np.cumsum(sizes)]
+        columns = [
+            bucket.column("bucket").combine_chunks(),
+            bucket.column("block").combine_chunks(),
+            hb.lists(times[place], bounds, pa.int64()),
+            pa.array([summed[place[a:b]].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary()),
+            hb.lists(totals, np.r_[0, np.full(len(sizes), len(totals))], pa.float64()),
+        ]
+        return pa.Table.from_arrays(columns, ["bucket", "block", "times", "states", "totals"])
 
+    spark, model, learned, folder = blocks.sparkSession, first_model(), None, None
     for _ in range(rounds):
-        summed = learned.mapInArrow(count, "counts array<double>").select(F.posexplode("counts").alias("place", "count"))
-        table = summed.where("count > 0").groupBy("place").agg(F.sum("count").alias("count")).toPandas()  # as large as the model
-        total = np.zeros((1 + STATES + CLASSES + 1) * STATES)
-        total[table["place"].to_numpy()] = table["count"].to_numpy()
-        total = total.reshape(-1, STATES)
-        start, move, emit = total[0] + 1, total[1 : 1 + STATES] + 1, total[1 + STATES :] + PRIOR_TOKENS * share[:, None]
-        model = Model(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
-    return model
-
-
-def log_likelihoods(sequences: list[np.ndarray], model: Model, weights: np.ndarray) -> np.ndarray:
-    """log10 probability of each whole sequence by the scaled forward recursion, without the word counts."""
+        if learned is None:
+            sent = blocks.groupBy("block").applyInArrow(lambda block: send(block, first_tilts(hb.flat(block, "words").view(np.uint64))), _SENT)
+        else:
+            sent = with_answers(blocks, learned, lambda block, answers: send(block, tilts(*answers, model)), _SENT)
+        last, folder = folder, run_folder(spark, "word_states")
+        with _settings(spark, _DROP_SHUFFLES):
+            sent.groupBy("bucket").applyInArrow(add, _LEARNED).write.mode("overwrite").parquet(folder)
+        learned = spark.read.schema(_LEARNED).parquet(folder)
+        if last:  # written by the round before, and read for the last time
+            path = spark._jvm.org.apache.hadoop.fs.Path(last)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        rows = learned.where("size(totals) > 0").select("totals").collect()  # one short row per bucket
+        totals = np.sum([row.totals for row in rows], axis=0) if rows else np.zeros(2 + STATES * (2 + STATES))
+        start, move = totals[2 + STATES : 2 + 2 * STATES] + 1, totals[2 + 2 * STATES :].reshape(STATES, STATES) + 1
+        model = Model(start / start.sum(), move / move.sum(axis=1, keepdims=True), totals[2 : 2 + STATES], int(totals[0]), int(totals[1]))
+    return model, learned
+
+
+def with_answers(blocks: DataFrame, learned: DataFrame, use: Callable[..., pa.Table], schema: str) -> DataFrame:
+    """``use`` applied to each block and what was learned of its words; only the latter is shuffled."""
+    answers = learned.select("bucket", "block", "times", "states").groupBy("block")
+    return blocks.groupBy("block").cogroup(answers).applyInArrow(lambda block, rows: use(block, _answers(rows)), schema)
+
+
+def log_likelihoods(sequences: list[np.ndarray], model: Model, emit: np.ndarray) -> np.ndarray:
+    """log10 of the probability of each whole sequence by the scaled forward recursion."""
     lengths = np.array([len(sequence) for sequence in sequences])
     order = np.argsort(-lengths, kind="stable")
     flat, lengths = np.concatenate([sequences[i] for i in order]).astype(np.int64), lengths[order]
     begins = np.cumsum(lengths) - lengths
-    emit = model.emit / weights[:, None]
     result = np.zeros(len(order))
-    active, now = len(order), None
+    now = None
     running = np.searchsorted(-lengths, -np.arange(lengths[0]), "left") if len(lengths) else ()
     for t, active in enumerate(running):
         now = (model.start if t == 0 else now[:active] @ model.move) * emit[flat[begins[:active] + t]]
@@ -262,40 +303,23 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
     ``base_score`` that of independent words. A-Z count as a-z. A null or empty
     text is its end alone. Without training rows every word is unknown.
     """
-    rows = docs.select(
-        F.xxhash64(doc_id, text).alias("doc_key"),
-        F.col(doc_id).cast("long").alias("doc_id"),
-        F.coalesce(learn, F.lit(False)).alias("learn"),
-        F.col(text).alias("text"),
-    )
-    sequences = written(class_sequences(rows), "classes")
-    sums = written(word_sums(rows), "word_sums")
-    tokens, types = class_totals(sums)
-    texts = sequences.where("learn").count()
-    model = train(sequences, tokens, types, texts, rounds)
-    weights = np.r_[tokens + ADDED * types + ADDED, texts + ADDED]
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            classes = [np.frombuffer(value.as_buffer(), "<u2") for value in batch.column(2)]
-            if classes:
-                columns = [*batch.columns[:2], pa.array([len(c) for c in classes]), pa.array(log_likelihoods(classes, model, weights))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_key", "doc_id", "n_tokens", "class_log"])
-
-    scored = sequences.select("doc_key", "doc_id", "classes").mapInArrow(score, "doc_key long, doc_id long, n_tokens long, class_log double")
-    # Equal rows share a key, and so their sums.
-    copies = scored.groupBy("doc_key").agg(F.count("*").alias("copies"))
-    known = sums_by_document(sums).join(copies, "doc_key")
-    known = known.select("doc_key", (F.col("logs") / F.col("copies")).alias("logs"), (F.col("known") / F.col("copies")).cast("long").alias("known"))
-    train_tokens = int(tokens.sum()) + texts
-    log_total = float(np.log10(train_tokens + ADDED * (types.sum() + (texts > 0) + 1)))
-    log_end = float(np.log10(texts + ADDED))
-    word_logs = F.coalesce("logs", F.lit(0.0)) + log_end
-    return scored.join(known, "doc_key", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.coalesce("known", F.lit(0)) + int(texts > 0)).cast("long").alias("n_known"),
-        F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (word_logs - F.col("n_tokens") * log_total).alias("base_score"),
-        (word_logs + F.col("class_log")).alias("score"),
-    )
+    blocks = text_blocks(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(learn, F.lit(False)).alias("learn"), F.col(text).alias("text")))
+    model, learned = train(blocks, rounds)
+
+    def score(block: pa.Table, answers: tuple[np.ndarray, np.ndarray]) -> pa.Table:
+        times, lengths = answers[0], hb.flat(block, "lengths")
+        places = np.frombuffer(block.column("places")[0].as_buffer(), "<u4")
+        begins = np.cumsum(lengths) - lengths
+        base = np.add.reduceat(np.log10((times + ADDED) / model.total)[places], begins)
+        columns = {
+            "doc_id": pa.concat_arrays([chunk.flatten() for chunk in block.column("doc_ids").chunks]),
+            "n_tokens": lengths.astype(np.int64),
+            "n_known": np.add.reduceat((times > 0)[places].astype(np.int64), begins),
+            "train_tokens": np.full(len(lengths), model.tokens),
+            "base_score": base,
+            "score": base + log_likelihoods(_sequences(block), model, tilts(*answers, model)),
+        }
+        return pa.table(columns)
+
+    schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return with_answers(blocks, learned, score, schema)

@@ -13,6 +13,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ from clickflow.llm import (
     toxicity,
     warc,
 )
+from clickflow.llm.text_hashing import words_of
 
 
 def _texts():
@@ -198,13 +200,33 @@ def test_language_model_is_a_distribution_and_beats_single_words(spark):
     assert len(scored) == len(rows)
     held_out = [row for row in scored if row.doc_id % 10 == 0 and row.n_tokens > 1]
     assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out) + 5 * len(held_out)
-    # Every sequence of two tokens, over all classes, has a probability of one in total.
-    share = np.full(hidden_markov.CLASSES + 1, 1 / (hidden_markov.CLASSES + 1))
-    model = hidden_markov.first_model(share)
-    pair = model.start * model.emit.sum(axis=0) @ model.move * model.emit.sum(axis=0)
+    # Every sequence of two tokens, over all words and an unknown one, has a probability of one in total.
+    blocks = hidden_markov.text_blocks(docs.select("doc_id", F.lit(True).alias("learn"), "text").coalesce(1))
+    model, learned = hidden_markov.train(blocks)
+    rows = learned.orderBy("bucket").collect()
+    times = np.array([n for row in rows for n in row.times] + [0])
+    states = np.frombuffer(b"".join(row.states for row in rows) + bytes(2 * hidden_markov.STATES), "<f2").reshape(len(times), -1)
+    emit = hidden_markov.tilts(times, states.astype(float), model) * ((times + hidden_markov.ADDED) / model.total)[:, None]
+    assert len(times) == 62 and emit.sum(axis=0) == pytest.approx(1)
+    pair = model.start * emit.sum(axis=0) @ model.move * emit.sum(axis=0)
     assert pair.sum() == pytest.approx(1)
 
 
+def test_language_model_tells_words_with_like_hashes_apart(spark):
+    random.seed(6)
+    by_bits = []
+    for name in ("x", "y"):
+        words = [f"{name}{i}" for i in range(8000)]
+        hashes = words_of(pa.array([" ".join(words)]), lower=True).hashes
+        by_bits.append(dict(zip((hashes & np.uint64(8191)).tolist(), words)))
+    shared = sorted(by_bits[0].keys() & by_bits[1].keys())[:30]
+    languages = [[words[bits] for bits in shared] for words in by_bits]
+    rows = [(i, " ".join(random.choices(languages[i // 10 % 2], k=40))) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    held_out = hidden_markov.score_texts(docs, F.col("doc_id") % 10 != 0).where("doc_id % 10 = 0").collect()
+    assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out) + 5 * len(held_out)
+
+
 def test_archives_return_every_page(spark):
     page = "<html>" + "x" * 200 + "</html>"
     rows = [(3, "http://a/", page), (1, "http://b/\r\nX: y", page), (2, None, "short"), (4, "u", "short"), (5, "u", None), (None, "u", "")]
