@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import decontaminate, exact_dedup, hidden_markov, ngram_join, packing, sharding, substring_dedup, token_counts, toxicity, warc
+from clickflow.llm import decontaminate, exact_dedup, hidden_markov, ngram_join, packing, sharding, source_mix, substring_dedup, token_counts, toxicity, warc
 from clickflow.llm.tables import read_corpus
 
 
@@ -121,3 +121,10 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir, "documents")
     scored = hidden_markov.score_texts(docs, ~held_out(10))
     return scored.select("doc_id", held_out(10).alias("held_out"), *scored.columns[1:])
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents of all sources mixed so that sources share all words 5 to 2 to 1, in turn by name."""
+    mix = source_mix.mix_sources(read_corpus(spark, data_dir, "documents"), (5, 2, 1))
+    source_size, target = F.col("source_sizes")[0].alias("source_size"), F.col("targets")[0].alias("target")
+    return mix.select("doc_id", "size", source_size, target, "taken")
