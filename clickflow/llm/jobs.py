@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import decontaminate, exact_dedup, hidden_markov, ngram_join, packing, sharding, source_mix, substring_dedup, token_counts, toxicity, warc
-from clickflow.llm.tables import read_corpus
+from clickflow.llm import decontaminate, exact_dedup, hidden_markov, ngram_join, packing, sharding, source_mix, substring_dedup, token_counts, toxicity, vector_codes, warc
+from clickflow.llm.tables import read_corpus, written
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,3 +130,15 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     mix = source_mix.mix_sources(read_corpus(spark, data_dir, "documents"), (5, 2, 1))
     source_size, target = F.col("source_sizes")[0].alias("source_size"), F.col("targets")[0].alias("target")
     return mix.select("doc_id", "size", source_size, target, "taken")
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as 16 bytes, with its error, the error of its label and a digest of the codebooks."""
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    codes, codebooks = vector_codes.compress_vectors(vectors, F.struct("vec_id", "label"), "embedding")
+    codes = written(codes.select("row.*", F.lower(F.hex("code")).alias("code"), "error"), "vector-codes")
+    by_label = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
