@@ -10,26 +10,27 @@ existing ``StreamRun`` resume a stopped job from its checkpoint.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.functions.columns import window_start
 from clickflow.jobs.clicks import USER_A, USER_B
 from clickflow.operators import projections, running
-from clickflow.operators.lateness import LATE, ON_TIME, TOO_LATE
 from clickflow.sinks.files import click_lines, write_batch
 from clickflow.sinks.jdbc import DERBY_DRIVER, append_jdbc, derby_url, read_jdbc
 from clickflow.sinks.keyed_table import KeyedTable
-from clickflow.sources.click_log import parse_click_log
+from clickflow.sources.click_log import parse_click_log, parse_fields
 from clickflow.sources.streams import kafka_lines, kafka_records_as_lines, stream_clicks, stream_table
 from clickflow.sources.text import stream_lines
 from clickflow.streaming import operators as sop
+from clickflow.streaming import payment_sessions
 from clickflow.streaming.bounded import StreamRun, run_bounded
+from clickflow.streaming.carried import run_carried
+from clickflow.streaming.late_windows import LogWindowTotals, WindowTotals
 
 CLICK_MARKER = "seq long, user_name string, url string, ts_ms long"
 ORDER_MARKER = "order_id string, user_name string, ts_ms long"
-PAYMENT_MARKER = "order_id string, ts_ms long"
 
 
 def _clicks_with_end(run: StreamRun, data_dir: str, name: str = "web_clicks", max_files: int | None = None) -> DataFrame:
@@ -63,13 +64,32 @@ def _bounded_clicks_job(
     return spark.read.parquet(run.output())
 
 
+def _run(spark: SparkSession, job: str, run: StreamRun | None, finish: bool) -> StreamRun:
+    """The given run or a new one, which closes what is open at the end if ``finish`` says so too."""
+    run = run or StreamRun.new(spark, job)
+    return replace(run, flush=run.flush and finish)
+
+
 # --- event-time windows ----------------------------------------------------------------
 
-def stream_url_view_count(spark: SparkSession, data_dir: str, **run_options) -> DataFrame:
-    """Views per URL in 10 s windows on the live click stream, 2 s disorder bound."""
-    return _bounded_clicks_job(
-        spark, "stream_url_view_count", lambda c: sop.url_view_count(c, 10_000, 2_000), data_dir, **run_options
-    )
+def stream_url_view_count(
+    spark: SparkSession,
+    data_dir: str,
+    size_ms: int = 10_000,
+    delay_ms: int = 2_000,
+    run: StreamRun | None = None,
+    max_files: int | None = None,
+    finish: bool = True,
+) -> DataFrame:
+    """Views per URL in 10 s windows on the live click stream, 2 s disorder bound.
+
+    Clicks whose window had closed are not counted; they stay, with all their
+    columns, in the run's output ``too_late``.
+    """
+    run = _run(spark, "stream_url_view_count", run, finish)
+    clicks = stream_clicks(spark, data_dir, max_files_per_trigger=max_files).withColumn("input", F.lit("web"))
+    windows = run_carried(run, clicks, WindowTotals("url", size_ms, delay_ms))
+    return windows.select("url", "view_count", "window_start_ms", "window_end_ms")
 
 
 def stream_window_user_clicks(spark: SparkSession, data_dir: str, **run_options) -> DataFrame:
@@ -142,18 +162,15 @@ def stream_reconcile_payments(
     max_files: int | None = None,
     finish: bool = True,
 ) -> DataFrame:
-    """Reconciliation of the app and gateway payment streams with event-time timeouts."""
-    run = run or StreamRun.new(spark, "stream_reconcile_payments")
-    end = run.end_markers(PAYMENT_MARKER)
-    app = stream_table(spark, data_dir, "app_payments", max_files).select("order_id", "ts_ms").unionByName(end)
-    third = stream_table(spark, data_dir, "gateway_payments", max_files).select("order_id", "ts_ms").unionByName(end)
-    result = sop.reconcile_payments(app, third, timeout_ms)
-    start = _append_parquet(result, run)
-    if finish:
-        run_bounded(run, start, PAYMENT_MARKER)
-    else:
-        run.process(start())
-    return spark.read.parquet(run.output())
+    """Reconciliation of the app and gateway payment streams with event-time timeouts.
+
+    Payments over an hour behind their stream are not reconciled; they stay
+    unchanged in the run's outputs ``late_app_payments`` and ``late_gateway_payments``.
+    """
+    run = _run(spark, "stream_reconcile_payments", run, finish)
+    app, gateway = (stream_table(spark, data_dir, name, max_files).withColumn("input", F.lit(name)) for name in payment_sessions.TABLES)
+    payments = app.unionByName(gateway, allowMissingColumns=True)
+    return run_carried(run, payments, payment_sessions.PaymentSessions(timeout_ms))
 
 
 # --- stateless streams and sinks ---------------------------------------------------------
@@ -294,20 +311,17 @@ def stream_running_user_clicks(
 
     Per micro-batch: the batch's own running counts come from the two-level
     prefix scan (a hot user is split over order ranges), earlier batches'
-    totals per user come from a keyed table, and the two are added. The
-    batch's output is written before its totals are merged, so a replayed
-    batch is either skipped (already merged) or recomputed identically.
+    totals per user come from a keyed table, and the two are added. A replayed
+    batch sees the totals before it, so it is computed just as the first time.
     Clicks must arrive in ``seq`` order across batches.
     """
     run = run or StreamRun.new(spark, "stream_running_user_clicks")
     totals = KeyedTable(spark, run.output("totals"), ["user_name"], {"clicks": "add"}, "user_name string, clicks long")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        if totals.is_committed(batch_id):
-            return
         batch = batch.persist()
         within = running.running_count(batch, "user_name", "seq", out="n")
-        before = totals.read().select(F.col("user_name").alias("_u"), F.col("clicks").alias("_before"))
+        before = totals.read(batch_id).select(F.col("user_name").alias("_u"), F.col("clicks").alias("_before"))
         counted = within.join(before, within.user_name.eqNullSafe(before._u), "left").select(
             "seq", "user_name", (F.col("n") + F.coalesce("_before", F.lit(0))).alias("clicks")
         )
@@ -343,7 +357,7 @@ def stream_most_active_user(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         best = F.struct(F.col("clicks").alias("n"), F.col("last_seq").alias("o"), F.col("user_name").alias("k"))
-        candidates = batch.select(best.alias("best")).unionByName(leaders.read().select("best"))
+        candidates = batch.select(best.alias("best")).unionByName(leaders.read(batch_id).select("best"))
         leaders.merge(candidates.agg(F.max("best").alias("best")).select(F.lit(0).alias("slot"), "best"), batch_id)
 
     run.process(totals.writeStream.outputMode("update").foreachBatch(each_batch))
@@ -362,7 +376,7 @@ def stream_union_watermark(spark: SparkSession, data_dir: str, run: StreamRun |
 
 # --- lateness ----------------------------------------------------------------------------
 
-def stream_late_click_url_counts(
+def stream_lateness_emissions(
     spark: SparkSession,
     data_dir: str,
     size_ms: int = 10_000,
@@ -370,58 +384,25 @@ def stream_late_click_url_counts(
     lateness_ms: int = 60_000,
     run: StreamRun | None = None,
     max_files: int | None = None,
+    finish: bool = True,
 ) -> DataFrame:
-    """Lateness-corrected views per URL and window over arriving log lines, too-late rows set aside.
+    """Views per URL and window over arriving log lines: the first total when a window closes, then one for each late click.
 
-    Per micro-batch, the watermark is the largest event time of all earlier
-    batches less the delay and 1 ms (kept as one row per batch). Lines that do
-    not parse go to a quarantine folder; rows whose window closed more than
-    ``lateness_ms`` before it go to the side output; the rest are added to the
-    per-(url, window) counts table.
+    Clicks that come over ``lateness_ms`` after their window closed stay in the
+    run's output ``too_late``, lines that do not parse in ``rejects``.
     """
-    run = run or StreamRun.new(spark, "stream_late_click_url_counts")
-    counts = KeyedTable(
-        spark, run.output("counts"), ["url", "window_start_ms", "window_end_ms"], {"view_count": "add"},
-        "url string, window_start_ms long, window_end_ms long, view_count long",
-    )
-    stats_path = run.output("batch_max")
+    run = _run(spark, "stream_lateness_emissions", run, finish)
+    lines = parse_fields(stream_table(spark, data_dir, "click_log_lines", max_files)).withColumn("input", F.lit("log"))
+    return run_carried(run, lines, LogWindowTotals("url", size_ms, delay_ms, lateness_ms))
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_click_log(batch)
-        write_batch(parsed.rejects, run.output("rejects"), batch_id)
-        clicks = parsed.clicks.persist()
-        earlier = _max_before(spark, stats_path, batch_id)
-        start = window_start("ts_ms", size_ms)
-        last = start + size_ms - 1
-        if earlier is None:
-            cls = F.lit(ON_TIME)
-        else:
-            wm = earlier - delay_ms - 1
-            cls = F.when(F.lit(wm) < last, F.lit(ON_TIME)).when(F.lit(wm) < last + lateness_ms, F.lit(LATE)).otherwise(F.lit(TOO_LATE))
-        classified = clicks.select("*", start.alias("window_start_ms"), cls.alias("class"))
-        write_batch(classified.where(F.col("class") == TOO_LATE).select("line_id", "user_name", "url", "ts_ms"), run.output("too_late"), batch_id)
-        counts.merge(
-            classified.where(F.col("class") != TOO_LATE)
-            .groupBy("url", "window_start_ms")
-            .agg(F.count(F.lit(1)).alias("view_count"))
-            .withColumn("window_end_ms", F.col("window_start_ms") + size_ms),
-            batch_id,
-        )
-        write_batch(clicks.agg(F.max("ts_ms").alias("max_ts")), stats_path, batch_id)
-        clicks.unpersist()
-
-    lines = stream_table(spark, data_dir, "click_log_lines", max_files)
-    run.process(lines.writeStream.foreachBatch(each_batch))
-    return counts.read().select("url", "window_start_ms", "window_end_ms", "view_count")
 
+def stream_late_click_url_counts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Lateness-corrected views per URL and window over arriving log lines: the last total of each window.
 
-def _max_before(spark: SparkSession, stats_path: str, batch_id: int):
-    """Largest event time of all batches before ``batch_id`` (None before the first)."""
-    try:
-        stats = spark.read.parquet(stats_path)
-    except AnalysisException:
-        return None
-    return stats.where(F.col("batch") < batch_id).agg(F.max("max_ts")).first()[0]
+    Takes the options of ``stream_lateness_emissions`` and has the same side outputs.
+    """
+    totals = stream_lateness_emissions(spark, data_dir, **options)
+    return totals.groupBy("url", "window_start_ms", "window_end_ms").agg(F.max("view_count").alias("view_count"))
 
 
 # --- JDBC ------------------------------------------------------------------------------------

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.functions.columns import event_line
 
@@ -28,3 +29,11 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -
     batch's rows appear once whatever the number of attempts.
     """
     df.write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/batch={batch_id}")
+
+
+def is_written(spark: SparkSession, folder: str) -> bool:
+    """True if a Parquet table has been written to ``folder``."""
+    try:
+        return bool(spark.read.parquet(folder).columns)
+    except AnalysisException:
+        return False

@@ -1,107 +1,65 @@
-"""A keyed result table updated by merging batches into it, idempotent per batch.
+"""A table of one row per key, updated by merging the batches of a stream into it.
 
-The table is kept as a log of per-batch deltas: merging batch ``n`` writes
-only that batch's rows to ``<path>/batch=<n>`` (replacing an earlier attempt
-of the same batch) and then a commit marker ``<path>/_commits/batch=<n>``.
-Reading combines the committed deltas per key with a distributed aggregate:
-``"add"`` columns are summed (running totals from per-batch counts) and
-``"replace"`` columns take the value of the latest batch that has the key
-(new totals from a stateful aggregate). A merge therefore costs the size of
-the batch, not of the table, and a replayed batch is never counted twice.
-Every ``compact_every`` batches the current contents are written once as a
-base snapshot (``<path>/_base/batch=<n>``, then a marker in ``_bases``);
-reads start from the newest base and add only later deltas. Older files are
-left in place and skipped. Keys compare null-safely, so null forms one key.
+A merge writes only the batch's rows, to a folder with its number, and a read
+combines them by key: ``"add"`` columns are summed, ``"replace"`` columns take
+the value of the latest batch that has the key. After a fixed number of batches
+a new generation of folders begins with the whole table in one of them, so the
+cost of a batch does not depend on how many came before. A batch that runs again
+replaces its folder and counts once. Keys compare null-safely, so null is one key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_BATCH = "batch"
+from clickflow.sinks.files import is_written, write_batch
 
 
 class KeyedTable:
+    """The table in ``path``; ``schema`` lists the keys and combined columns.
+
+    Batches are numbered from 0 without gaps, as ``foreachBatch`` does. Folders
+    of earlier generations are no longer read and may be deleted at any time.
+    """
+
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         keys: Sequence[str],
         combine: Mapping[str, str],
-        schema: str | None = None,
-        compact_every: int | None = 100,
+        schema: str,
+        generation_batches: int = 100,
     ):
-        for how in combine.values():
-            if how not in ("add", "replace"):
-                raise ValueError(f"unknown combine rule {how!r}")
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.keys = list(keys)
-        self.combine = dict(combine)
-        self.schema = schema
-        self.compact_every = compact_every
-
-    def _markers(self, folder: str) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(f"{_BATCH} long").json(f"{self.path}/{folder}")
-        except AnalysisException:
-            return None
-
-    def _commits(self) -> DataFrame | None:
-        return self._markers("_commits")
+        if unknown := set(combine.values()) - {"add", "replace"}:
+            raise ValueError(f"unknown combine rules {unknown}")
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self.keys, self.combine = list(keys), dict(combine)
+        self.generation_batches = generation_batches
+        self._next: int | None = None
 
-    def _latest_base(self) -> int | None:
-        bases = self._markers("_bases")
-        return None if bases is None else bases.agg(F.max(_BATCH)).first()[0]
-
-    def is_committed(self, batch_id: int) -> bool:
-        commits = self._commits()
-        return commits is not None and commits.where(F.col(_BATCH) == batch_id).limit(1).count() > 0
+    def _generation(self, batch_id: int) -> str:
+        return f"{self.path}/generation={batch_id // self.generation_batches}"
 
     def merge(self, updates: DataFrame, batch_id: int) -> None:
-        """Merge one batch of ``keys + combined columns`` into the table."""
-        if self.is_committed(batch_id):
-            return
-        updates.select(*self.keys, *self.combine).write.mode("overwrite").parquet(f"{self.path}/{_BATCH}={batch_id}")
-        self._mark("_commits", batch_id)
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.compact(batch_id)
-
-    def _mark(self, folder: str, batch_id: int) -> None:
-        self.spark.createDataFrame([(batch_id,)], f"{_BATCH} long").coalesce(1).write.mode("overwrite").json(
-            f"{self.path}/{folder}/{_BATCH}={batch_id}"
-        )
-
-    def compact(self, batch_id: int) -> None:
-        """Write the table as of committed batch ``batch_id`` as the new base snapshot."""
-        current = self.read()
-        if current is None:
-            return
-        current.write.mode("overwrite").parquet(f"{self.path}/_base/{_BATCH}={batch_id}")
-        self._mark("_bases", batch_id)
+        """Merge one batch of keys and combined columns into the table."""
+        if batch_id and batch_id % self.generation_batches == 0:
+            write_batch(self.read(batch_id), self._generation(batch_id), batch_id - 1)
+        write_batch(updates.select(*self.keys, *self.combine), self._generation(batch_id), batch_id)
+        self._next = batch_id + 1
 
-    def read(self) -> DataFrame | None:
-        """The current table. Before the first committed batch: empty with
-        ``schema`` when one was given, else None."""
-        commits = self._commits()
-        if commits is None:
-            return self.spark.createDataFrame([], self.schema) if self.schema else None
-        reader = self.spark.read
-        if self.schema:
-            reader = reader.schema(f"{self.schema}, {_BATCH} long")
-        deltas = reader.parquet(self.path).join(commits, _BATCH, "left_semi")
-        base = self._latest_base()
-        if base is not None:
-            snapshot = self.spark.read.parquet(f"{self.path}/_base/{_BATCH}={base}").withColumn(_BATCH, F.lit(base))
-            deltas = deltas.where(F.col(_BATCH) > base).unionByName(snapshot)
-        aggregates = []
-        for column, how in self.combine.items():
-            if how == "add":
-                aggregates.append(F.sum(column).alias(column))
-            else:
-                aggregates.append(F.max_by(column, _BATCH).alias(column))
-        return deltas.groupBy(*self.keys).agg(*aggregates)
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table after all batches, or as it was before batch ``before``."""
+        if before is None and self._next is None:
+            # Opened anew: the only read that lists all generations.
+            written = is_written(self.spark, self.path)
+            self._next = self.spark.read.parquet(self.path).agg(F.max("batch")).first()[0] + 1 if written else 0
+        end = self._next if before is None else before
+        if not end:
+            return self.spark.createDataFrame([], self.schema)
+        rows = self.spark.read.schema(f"{self.schema}, batch long").parquet(self._generation(end - 1)).where(F.col("batch") < end)
+        rules = {"add": F.sum, "replace": lambda column: F.max_by(column, "batch")}
+        return rows.groupBy(*self.keys).agg(*(rules[how](column).alias(column) for column, how in self.combine.items()))

@@ -11,7 +11,10 @@ are null) and falls into a window that itself never closes, so it never shows
 up in results. An unbounded deployment simply never calls ``finish``.
 
 A job that is not flushed can be run again with the same folders and resumes
-where it stopped. A flushed job has ended: running it again is an error.
+where it stopped. A flush has two recorded steps: the first end-of-input record
+asks for it, and the folder ``finished`` says that everything is closed. A run
+that stopped in between completes its flush when it is started again. After
+that the job has ended, and running it again is an error.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from clickflow.session import run_folder
+from clickflow.sinks.files import is_written
 from clickflow.sources.streams import stream_folder
 
 END_OF_INPUT_MS = 253_402_300_799_999
@@ -72,7 +76,7 @@ class StreamRun:
         """Stream of end-of-input records with ``schema`` (from the control folder)."""
         # The folder must exist before the stream starts; an empty write creates it.
         self.spark.createDataFrame([], schema).write.mode("append").parquet(self.control)
-        if not self.spark.read.schema(schema).parquet(self.control).isEmpty():
+        if is_written(self.spark, self.output("finished")):
             raise RuntimeError(f"{self.root} was flushed: its watermark is at the end of time, so new input would be lost")
         return stream_folder(self.spark, self.control, schema)
 
@@ -97,7 +101,8 @@ def run_bounded(run: StreamRun, start: Callable[[], DataStreamWriter], marker_sc
     marker. The first marker's batch moves the watermark to the end of time,
     but a batch evicts with the watermark it *started* with, so a second
     marker gives a batch that starts with the final watermark and closes every
-    remaining window, join group and session before the query stops.
+    remaining window, join group and session before the query stops. Markers
+    left by a run that was stopped here do no harm.
     """
     if run.interval or not run.flush:
         run.process(start())
@@ -112,3 +117,4 @@ def run_bounded(run: StreamRun, start: Callable[[], DataStreamWriter], marker_sc
         query.stop()
     if query.exception() is not None:
         raise query.exception()
+    run.spark.range(1).coalesce(1).write.mode("overwrite").parquet(run.output("finished"))

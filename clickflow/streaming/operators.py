@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickflow.functions.columns import space_pieces
-from clickflow.operators.reconcile import APP_SIDE, THIRD_SIDE, reconcile_events
 from clickflow.streaming.bounded import END_OF_INPUT_MS
 
 
@@ -38,14 +37,6 @@ def _bounds(window_col: str = "window"):
     )
 
 
-def url_view_count(clicks: DataFrame, size_ms: int = 10_000, delay_ms: int = 2_000) -> DataFrame:
-    """Views per URL and tumbling window: ``url, view_count, window_start_ms, window_end_ms``."""
-    agg = with_event_time(clicks, delay_ms).groupBy("url", F.window("ts", ms(size_ms))).agg(
-        F.count(F.lit(1)).alias("view_count")
-    )
-    return agg.select("url", "view_count", *_bounds())
-
-
 def window_user_clicks(clicks: DataFrame, size_ms: int = 5_000, delay_ms: int = 0) -> DataFrame:
     """Clicks per user and tumbling window: ``user_name, window_start_ms, window_end_ms, clicks``."""
     agg = with_event_time(clicks, delay_ms).groupBy("user_name", F.window("ts", ms(size_ms))).agg(
@@ -165,29 +156,6 @@ def window_cogroup(orders: DataFrame, clicks: DataFrame, size_ms: int = 5_000, d
     )
 
 
-def reconcile_payments(app: DataFrame, third: DataFrame, timeout_ms: int = 5_000, delay_ms: int = 3_600_000) -> DataFrame:
-    """Payment reconciliation on two streams, per order id.
-
-    An order's events more than ``timeout_ms`` apart are independent, so each
-    order's history is cut into session windows (gap ``timeout_ms + 1``) kept
-    in Spark's state store. A session closes once the watermark (trailing the
-    newest payment of the slower input by ``delay_ms``, the allowed disorder) passes its end; it is
-    then reconciled by the same rules as the batch job and its state dropped.
-    """
-    sides = [
-        with_event_time(payments.select("order_id", "ts_ms", F.lit(side).alias("side")), delay_ms)
-        for payments, side in ((app, APP_SIDE), (third, THIRD_SIDE))
-    ]
-    events = sides[0].unionByName(sides[1])
-    sessions = events.groupBy(
-        "order_id", F.session_window("ts", ms(timeout_ms + 1)).alias("session")
-    ).agg(F.array_sort(F.collect_list(F.struct("ts_ms", "side"))).alias("events"))
-    outcomes = sessions.select(
-        "order_id", F.explode(reconcile_events(F.col("events"), timeout_ms)).alias("o")
-    )
-    return outcomes.select("order_id", "o.outcome", "o.app_ts_ms", "o.third_ts_ms")
-
-
 def words(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Stream of the space-separated pieces of arriving lines (column ``word``)."""
     return lines.select(F.explode(space_pieces(value_col)).alias("word"))

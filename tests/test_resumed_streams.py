@@ -24,8 +24,25 @@ def test_a_stopped_stream_counts_what_arrives_later(spark, scratch):
     last = StreamRun(spark, f"{scratch}/run")
     counts = streams.stream_url_view_count(spark, scratch, run=last)
     assert counts.agg({"view_count": "sum"}).first()[0] == 200
+
+
+def test_a_flush_that_was_stopped_is_completed(spark, scratch, monkeypatch):
+    _add(spark, scratch, "web_clicks", [(i, "ann", "./home", 1_000 * i) for i in range(50)], CLICKS)
+    run, finish, asked = StreamRun(spark, f"{scratch}/run"), StreamRun.finish, []
+
+    def stop_after_first(self, schema):
+        if asked:
+            raise KeyboardInterrupt
+        asked.append(finish(self, schema))
+
+    monkeypatch.setattr(StreamRun, "finish", stop_after_first)
+    with pytest.raises(KeyboardInterrupt):
+        streams.stream_window_user_clicks(spark, scratch, run=run)
+    monkeypatch.setattr(StreamRun, "finish", finish)
+    counts = streams.stream_window_user_clicks(spark, scratch, run=run)
+    assert sorted((row.window_start_ms, row.clicks) for row in counts.collect()) == [(5_000 * i, 5) for i in range(10)]
     with pytest.raises(RuntimeError, match="flushed"):
-        streams.stream_url_view_count(spark, scratch, run=last)
+        streams.stream_window_user_clicks(spark, scratch, run=run)
 
 
 def test_payments_match_when_one_input_runs_ahead(spark, scratch):

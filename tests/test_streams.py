@@ -127,7 +127,7 @@ def test_word_count_and_log_ingest_resume(spark, data_dir):
 
 
 def test_upsert_counts_each_batch_once(spark, scratch):
-    table = KeyedTable(spark, os.path.join(scratch, "totals"), ["user_name"], {"clicks": "add"})
+    table = KeyedTable(spark, os.path.join(scratch, "totals"), ["user_name"], {"clicks": "add"}, "user_name string, clicks long")
     batch0 = spark.createDataFrame([("a", 2), (None, 1)], "user_name string, clicks long")
     batch1 = spark.createDataFrame([("a", 1), ("b", 5), (None, 2)], "user_name string, clicks long")
     table.merge(batch0, 0)
@@ -185,7 +185,7 @@ def test_reconcile_stream_resumes_from_checkpoint(spark, data_dir):
 def test_keyed_table_compaction_keeps_totals(spark, scratch):
     table = KeyedTable(
         spark, os.path.join(scratch, "compact"), ["k"], {"n": "add", "last": "replace"},
-        "k string, n long, last long", compact_every=2,
+        "k string, n long, last long", generation_batches=2,
     )
     expected_n, expected_last = Counter(), {}
     for batch_id in range(5):
@@ -197,6 +197,22 @@ def test_keyed_table_compaction_keeps_totals(spark, scratch):
             expected_last[k] = last
     got = {r.k: (r.n, r.last) for r in table.read().collect()}
     assert got == {k: (expected_n[k], expected_last[k]) for k in expected_n}
+    opened_anew = KeyedTable(
+        spark, table.path, ["k"], {"n": "add", "last": "replace"}, "k string, n long, last long", generation_batches=2
+    )
+    assert {r.k: (r.n, r.last) for r in opened_anew.read().collect()} == got
+
+
+def test_cost_of_a_merge_does_not_grow_with_the_batches(spark, scratch):
+    table = KeyedTable(spark, scratch, ["k"], {"n": "add"}, "k int, n long", generation_batches=3)
+    folders = []
+    for batch_id in range(12):
+        rows = spark.createDataFrame([(batch_id % 2, 1)], "k int, n long")
+        table.merge(rows, batch_id)
+        table.merge(rows, batch_id)
+        folders.append(len({os.path.dirname(file) for file in table.read().inputFiles()}))
+    assert max(folders[:6]) == max(folders[6:]) == 4
+    assert {row.k: row.n for row in table.read().collect()} == {0: 6, 1: 6}
 
 
 def test_text_folder_word_count_resumes(spark, scratch):
