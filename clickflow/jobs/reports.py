@@ -165,3 +165,19 @@ SELECT user_name, CAST(sum(n) AS BIGINT) AS clicks, count(*) FILTER (WHERE n >=
        max(n) AS peak_minute_clicks, coalesce(sum(n) FILTER (WHERE n >= 20), 0) / sum(n) AS busy_share
 FROM minutes GROUP BY user_name HAVING coalesce(sum(n) FILTER (WHERE n >= 20), 0) / sum(n) >= 0.5
 """
+
+
+def user_active_time(spark: SparkSession, data_dir: str, span_ms: int = 30_000) -> DataFrame:
+    """How long each user was active per day, a click counting for half a minute."""
+    return reports.active_time(read_clicks(spark, data_dir), span_ms)
+
+
+USER_ACTIVE_TIME_SQL = """
+WITH timed AS (
+  SELECT user_name, CAST(floor(ts_ms / 86400000) AS BIGINT) AS event_day, ts_ms,
+         lead(ts_ms) OVER (PARTITION BY user_name, CAST(floor(ts_ms / 86400000) AS BIGINT) ORDER BY ts_ms) AS next_ms
+  FROM web_clicks WHERE user_name IS NOT NULL
+)
+SELECT user_name, event_day, CAST(sum(least(30000, coalesce(next_ms - ts_ms, 30000))) AS BIGINT) AS active_ms
+FROM timed GROUP BY user_name, event_day
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.columns import floor_div, window_start
 from clickflow.operators.lateness import with_latest_before
+from clickflow.operators.user_functions import Aggregate, aggregate_with
 from clickflow.operators.windows import with_sliding_windows
 from clickflow.plans.prefix_scan import prefix_scan
 
@@ -237,3 +238,34 @@ def crawler_accounts(clicks: DataFrame, busy_clicks: int = 20, busy_share: float
         )
         .where(F.col("busy_share") >= busy_share)
     )
+
+
+def covered_time(span_ms: int, ts_ms: str = "ts_ms") -> Aggregate:
+    """The total time within ``span_ms`` after any row, as an aggregate. Its partial results are spans that do not touch."""
+
+    def union(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+        merged: list[tuple[int, int]] = []
+        for start, end in sorted(spans):
+            if merged and start <= merged[-1][1]:
+                merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
+            else:
+                merged.append((start, end))
+        return merged
+
+    return Aggregate(
+        create=list,
+        add=lambda spans, rows: union(spans + [(ts, ts + span_ms) for ts in rows[ts_ms]]),
+        merge=lambda one, other: union(one + other),
+        finish=lambda spans: sum(end - start for start, end in spans),
+    )
+
+
+def active_time(clicks: DataFrame, span_ms: int = 30_000) -> DataFrame:
+    """How long each user was active on each day: ``user_name, event_day, active_ms``.
+
+    A click makes its user active for ``span_ms``; time in several spans counts
+    once, and a span past midnight belongs to the day of its click.
+    """
+    timed = clicks.where(F.col("user_name").isNotNull() & F.col("ts_ms").isNotNull())
+    by_day = timed.select("user_name", event_day().alias("event_day"), "ts_ms")
+    return aggregate_with(by_day, ["user_name", "event_day"], covered_time(span_ms), "active_ms long")
