@@ -27,7 +27,7 @@ from clickflow.streaming import operators as sop
 from clickflow.streaming import payment_sessions
 from clickflow.streaming.bounded import StreamRun, run_bounded
 from clickflow.streaming.carried import run_carried
-from clickflow.streaming.late_windows import LogWindowTotals, WindowTotals
+from clickflow.streaming.late_windows import LogWindowTotals, SlidingVisitors, WindowTotals
 
 CLICK_MARKER = "seq long, user_name string, url string, ts_ms long"
 ORDER_MARKER = "order_id string, user_name string, ts_ms long"
@@ -102,11 +102,13 @@ def stream_window_uv(spark: SparkSession, data_dir: str, **run_options) -> DataF
     return _bounded_clicks_job(spark, "stream_window_uv", lambda c: sop.window_uv(c, 10_000, 0), data_dir, **run_options)
 
 
-def stream_sliding_pv_per_uv(spark: SparkSession, data_dir: str, **run_options) -> DataFrame:
+def stream_sliding_pv_per_uv(
+    spark: SparkSession, data_dir: str, run: StreamRun | None = None, max_files: int | None = None, finish: bool = True
+) -> DataFrame:
     """Views per visitor over 10 s windows sliding by 2 s on the live click stream."""
-    return _bounded_clicks_job(
-        spark, "stream_sliding_pv_per_uv", lambda c: sop.sliding_pv_per_uv(c, 10_000, 2_000, 0), data_dir, **run_options
-    )
+    run = _run(spark, "stream_sliding_pv_per_uv", run, finish)
+    clicks = stream_clicks(spark, data_dir, max_files_per_trigger=max_files).withColumn("input", F.lit("web"))
+    return run_carried(run, clicks, SlidingVisitors(10_000, 2_000))
 
 
 def stream_window_mean_time(spark: SparkSession, data_dir: str, **run_options) -> DataFrame:

@@ -8,6 +8,8 @@ lateness, each publish a corrected total. Rows after that are set aside.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,10 @@ from clickflow.streaming.carried import Clock
 _LONG = range(-(1 << 63), 1 << 63)
 
 
+def _long(value: int) -> Column:
+    return F.lit(min(max(value, _LONG[0]), _LONG[-1])).cast("long")
+
+
 class WindowTotals:
     """A stream's counts per ``key`` and window of ``size_ms``; rows need ``ts_ms``, any 64-bit time.
 
@@ -39,7 +45,7 @@ class WindowTotals:
         if not latest:
             return F.lit(False)
         last = (min(latest.values()) - self.delay_ms - lateness_ms) // self.size_ms - 1
-        return F.col("window") <= F.lit(min(max(last, _LONG[0]), _LONG[-1])).cast("long")
+        return F.col("window") <= _long(last)
 
     def _with_window(self, batch: DataFrame) -> DataFrame:
         return batch.withColumn("window", floor_div("ts_ms", self.size_ms))
@@ -88,3 +94,60 @@ class LogWindowTotals(WindowTotals):
         clicks = batch.where(F.col("reason").isNull()).select("line_id", "user_name", "url", "ts_ms", "input")
         rejects = batch.where(F.col("reason").isNotNull()).select("line_id", "value", "reason")
         return super().set_aside(clicks, clock) | {"rejects": rejects}
+
+
+class SlidingVisitors:
+    """A stream's views and visitors in overlapping windows of ``size_ms``, one every ``slide_ms``.
+
+    Clicks are counted per user and pane, a stretch of time that lies whole in
+    each window or outside it. Only these counts are copied to the windows, and
+    only when a window is published. A late click still counts in windows that
+    are open; if all of its windows are closed, it goes to the output ``too_late``.
+    """
+
+    def __init__(self, size_ms: int, slide_ms: int, delay_ms: int = 0):
+        self.size_ms, self.slide_ms, self.delay_ms = size_ms, slide_ms, delay_ms
+        self.pane_ms = math.gcd(size_ms, slide_ms)
+
+    def event_time(self) -> Column:
+        return F.col("ts_ms")
+
+    def _last_closed(self, latest: dict[str, int]) -> int:
+        """The last window, numbered by start, that the watermark has passed."""
+        return (min(latest.values()) - self.delay_ms - self.size_ms) // self.slide_ms if latest else _LONG[0]
+
+    def _is_open(self, time: str | Column, clock: Clock) -> Column:
+        return floor_div(time, self.slide_ms) > _long(self._last_closed(clock.before))
+
+    def set_aside(self, batch: DataFrame, clock: Clock) -> dict[str, DataFrame]:
+        return {"too_late": batch.where(~F.coalesce(self._is_open("ts_ms", clock), F.lit(False))).drop("input")}
+
+    def update(self, batch: DataFrame, state: DataFrame | None, clock: Clock) -> DataFrame:
+        pane = (F.col("ts_ms") - F.pmod("ts_ms", F.lit(self.pane_ms))).alias("pane")
+        views = batch.where(self._is_open("ts_ms", clock)).select("user_name", pane, F.lit(1).cast("long").alias("views"))
+        if state is not None:
+            views = views.unionByName(state.where(self._is_open("pane", clock)).select("user_name", "pane", "views"))
+        closed = {"closed": _long(self._last_closed(clock.before)), "closing": _long(self._last_closed(clock.after))}
+        return views.groupBy("user_name", "pane").agg(F.sum("views").alias("views")).withColumns(closed)
+
+    def _windows(self, state: DataFrame, after: Column, until: Column) -> DataFrame:
+        """Views and visitors of the windows after one number and up to another."""
+        first = floor_div(F.col("pane") + self.pane_ms - self.size_ms - 1, self.slide_ms) + 1
+        first, last = F.greatest(first, after + 1), F.least(floor_div("pane", self.slide_ms), until)
+        copies = state.withColumns({"first": first, "last": last}).where("first <= last")
+        copies = copies.select("user_name", "views", F.explode(F.sequence("first", "last")).alias("window"))
+        totals = copies.groupBy("window").agg(F.sum("views").alias("pv"), F.count_distinct("user_name").alias("uv"))
+        start = F.col("window") * self.slide_ms
+        return totals.select(
+            start.alias("window_start_ms"),
+            (start + self.size_ms).alias("window_end_ms"),
+            "pv",
+            "uv",
+            F.when(F.col("uv") > 0, F.col("pv").cast("double") / F.col("uv")).alias("pv_per_uv"),
+        )
+
+    def results(self, state: DataFrame) -> DataFrame:
+        return self._windows(state, F.col("closed"), F.col("closing"))
+
+    def last_results(self, state: DataFrame) -> DataFrame:
+        return self._windows(state, F.col("closing"), F.lit(_LONG[-1]))

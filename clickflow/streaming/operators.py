@@ -58,17 +58,6 @@ def window_uv(clicks: DataFrame, size_ms: int = 10_000, delay_ms: int = 0) -> Da
     return _pv_uv(clicks, F.window("ts", ms(size_ms)), delay_ms).select(*_bounds(), "uv")
 
 
-def sliding_pv_per_uv(clicks: DataFrame, size_ms: int = 10_000, slide_ms: int = 2_000, delay_ms: int = 0) -> DataFrame:
-    """Views per visitor over sliding windows: ``window_start_ms, window_end_ms, pv, uv, pv_per_uv``."""
-    agg = _pv_uv(clicks, F.window("ts", ms(size_ms), ms(slide_ms)), delay_ms)
-    return agg.select(
-        *_bounds(),
-        F.col("pv").cast("long").alias("pv"),
-        "uv",
-        F.when(F.col("uv") > 0, F.col("pv").cast("double") / F.col("uv")).alias("pv_per_uv"),
-    )
-
-
 def window_mean_time(clicks: DataFrame, size_ms: int = 5_000, delay_ms: int = 0) -> DataFrame:
     """Integer mean event time per tumbling window: ``window_start_ms, window_end_ms, mean_ts_ms``."""
     agg = with_event_time(clicks, delay_ms).groupBy(F.window("ts", ms(size_ms))).agg(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickflow import schemas
 from clickflow.jobs import streams
-from clickflow.operators import lateness, reconcile
+from clickflow.operators import lateness, reconcile, windows
 from clickflow.sources.click_log import parse_click_log
 from clickflow.streaming.bounded import StreamRun
 from tests.test_streams import as_multiset, payment_rows, web_rows, write_parts
@@ -101,21 +101,21 @@ def test_windows_publish_a_total_for_each_late_click(spark, scratch, stops):
         if stops:
             streams.stream_lateness_emissions(spark, scratch, run=run, finish=False)
     emissions = streams.stream_lateness_emissions(spark, scratch, run=run, max_files=1).collect()
-    windows = defaultdict(list)
+    published = defaultdict(list)
     for row in sorted(emissions, key=lambda row: row.emission):
-        windows[row.url, row.window_start_ms].append((row.emission, row.view_count))
-    for totals in windows.values():
+        published[row.url, row.window_start_ms].append((row.emission, row.view_count))
+    for totals in published.values():
         first = totals[0][1]
         assert totals == [(n + 1, first + n) for n in range(len(totals))]
-    assert max(map(len, windows.values())) > 2
+    assert max(map(len, published.values())) > 2
 
     parsed = parse_click_log(spark.createDataFrame(lines, schemas.CLICK_LOG_LINES)).clicks
     on_time, everything = Counter(), Counter()
     for row in lateness.classify_lateness(parsed).collect():
         everything[row.url, row.window_start_ms] += 1
         on_time[row.url, row.window_start_ms] += row["class"] == "on_time"
-    assert all(windows[window][0][1] >= count for window, count in on_time.items() if count)
-    last = Counter({window: totals[-1][1] for window, totals in windows.items()})
+    assert all(published[window][0][1] >= count for window, count in on_time.items() if count)
+    last = Counter({window: totals[-1][1] for window, totals in published.items()})
     for row in spark.read.parquet(run.output("too_late")).collect():
         last[row.url, row.ts_ms - row.ts_ms % 10_000] += 1
     assert last == everything
@@ -132,6 +132,21 @@ def test_extreme_times_do_not_stop_the_late_counts(spark, scratch):
     assert spark.read.parquet(run.output("rejects")).count() == 1
 
 
+@pytest.mark.parametrize("ordered", [True, False])
+def test_sliding_windows_equal_the_batch_job(spark, scratch, ordered):
+    rows = web_rows(150, ordered_time=ordered)
+    write_parts(spark, scratch, "web_clicks", rows, 3)
+    got = streams.stream_sliding_pv_per_uv(spark, scratch, max_files=1)
+    full = {row.window_start_ms: row for row in windows.sliding_pv_per_uv(spark.createDataFrame(rows, schemas.WEB_CLICKS)).collect()}
+    assert got.select("window_start_ms").distinct().count() == got.count() == len(full)
+    for row in got.collect():
+        expected = full[row.window_start_ms]
+        assert row.window_end_ms == expected.window_end_ms
+        assert (row.pv, row.uv, row.pv_per_uv) == (expected.pv, expected.uv, expected.pv_per_uv) or (
+            not ordered and row.pv <= expected.pv and row.uv <= expected.uv
+        )
+
+
 def test_no_input_gives_an_empty_result(spark, scratch):
     _write_payments(spark, scratch, [], [])
     assert streams.stream_reconcile_payments(spark, scratch).count() == 0
