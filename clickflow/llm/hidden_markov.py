@@ -31,8 +31,10 @@ from clickflow.session import checkpoint_root, run_folder
 STATES = 8
 ROUNDS = 5
 ADDED = 0.1
-# In training a text is cut into stretches of so many tokens that start anew; scoring never cuts.
-STRETCH = 128
+# Tokens whose state probabilities a task holds at a time. Longer texts are walked in several windows.
+WINDOW_TOKENS = 600_000
+# Probabilities are scaled to one every so many tokens, which keeps them in the range of 32-bit numbers.
+SCALE_STEPS = 4
 # Tokens of a block: the more, the fewer words are listed in several blocks.
 BLOCK_TOKENS = 2_500_000
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the hash of the end of a text
@@ -135,41 +137,97 @@ def text_blocks(docs: DataFrame) -> DataFrame:
         return docs.mapInArrow(encode, _BLOCK).repartition(partitions, "block").checkpoint()
 
 
-def expected_counts(sequences: list[np.ndarray], model: Model, emit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Baum-Welch counts over stretches of ``STRETCH`` tokens: of starts, moves and emissions.
-
-    The last row of ``emit`` is for positions after the end: every state agrees, nothing changes.
+class _Window:
+    """Tokens ``begin`` to ``end`` of several texts, the longest first: all first tokens, all second ones and so on."""
+
+    def __init__(self, flat: np.ndarray, begins: np.ndarray, running: np.ndarray, begin: int, end: int):
+        self.begin, self.running = begin, running[begin:end]
+        self.bounds = np.r_[0, np.cumsum(self.running)]
+        place = np.repeat(np.arange(begin, end), self.running)
+        text = np.arange(self.bounds[-1]) - np.repeat(self.bounds[:-1], self.running)
+        self.tokens = flat[begins[text] + place]
+        self.goes_on = text < np.repeat(np.r_[self.running[1:], 0], self.running)
+
+    def forward(self, before: np.ndarray | None, model: Model, emit: np.ndarray) -> None:
+        """``P(state | text so far)`` of each token, up to a factor, from the state after the last window."""
+        start, move = model.start.astype(np.float32), model.move.astype(np.float32)
+        self.emit = emit[self.tokens]
+        self.states = np.empty_like(self.emit)
+        self.scales = {}
+        for step, (count, low, high) in enumerate(zip(self.running.tolist(), self.bounds[:-1].tolist(), self.bounds[1:].tolist())):
+            now = self.states[low:high]
+            if before is None:
+                np.multiply(start, self.emit[low:high], out=now)
+            else:
+                np.matmul(before[:count], move, out=now)
+                now *= self.emit[low:high]
+            if step % SCALE_STEPS == 0:
+                self.scales[step] = now.sum(axis=1, keepdims=True)
+                now /= self.scales[step]
+            before = now
+
+    def backward(self, after: np.ndarray, model: Model) -> np.ndarray:
+        """Adds what follows to each token, and returns it for the last token of the window before.
+
+        ``after`` has the factor of texts that go on in the next window. Turns
+        ``emit`` into the factors that the moves to each token need.
+        """
+        back = np.ascontiguousarray(model.move.T, np.float32)
+        self.later = np.empty_like(self.emit)
+        bounds = self.bounds.tolist()
+        for step in range(len(self.running) - 1, -1, -1):
+            low, high = bounds[step], bounds[step + 1]
+            later, ahead, go_on = self.later[low:high], self.emit[low:high], len(after)
+            later[:go_on] = after
+            if go_on < high - low:
+                # Texts that end here: from now on the products of both directions sum up to one.
+                later[go_on:] = 1 / self.states[low + go_on : high].sum(axis=1, keepdims=True)
+            ahead *= later
+            if step in self.scales:
+                ahead /= self.scales[step]
+            after = ahead @ back
+        return after
+
+
+def expected_counts(
+    sequences: list[np.ndarray], model: Model, emit: np.ndarray, window_tokens: int = WINDOW_TOKENS
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Baum-Welch counts over whole texts: of starts, moves and emissions (a row per row of ``emit``).
+
+    Texts with more than ``window_tokens`` tokens in all are walked in windows.
+    Only the states at the borders are kept on the way forward, and the rest is
+    computed anew on the way back.
     """
-    flat = np.concatenate(sequences).astype(np.int64)
     lengths = np.array([len(sequence) for sequence in sequences])
-    parts = -(-lengths // STRETCH)
-    after = len(emit) - 1
-    table = np.full((int(parts.sum()), STRETCH), after)
-    row_of = np.cumsum(parts) - parts
-    place = np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    table[np.repeat(row_of, lengths) + place // STRETCH, place % STRETCH] = flat
-    real = table < after
-    steps = np.ascontiguousarray(table.T)
-    forward = np.empty((STRETCH, len(table), STATES))
-    scale = np.empty((STRETCH, len(table), 1))
-    now = model.start
-    for t in range(STRETCH):
-        now = (now if t == 0 else now @ model.move) * emit[steps[t]]
-        scale[t] = now.sum(axis=1, keepdims=True)
-        now = now / scale[t]
-        forward[t] = now
-    moves = np.zeros((STATES, STATES))
-    backward = np.ones((len(table), STATES))
-    state = np.empty_like(forward)
-    state[-1] = forward[-1]
-    for t in range(STRETCH - 1, 0, -1):
-        ahead = emit[steps[t]] * backward / scale[t]
-        moves += (forward[t - 1] * real[:, t, None]).T @ ahead
-        backward = ahead @ model.move.T
-        state[t - 1] = forward[t - 1] * backward
-    seen = steps.ravel()
-    emissions = np.column_stack([np.bincount(seen, state[..., k].ravel(), after + 1)[:after] for k in range(STATES)])
-    return state[0].sum(axis=0), moves * model.move, emissions
+    order = np.argsort(-lengths, kind="stable")
+    flat, lengths = np.concatenate([sequences[i] for i in order]).astype(np.int64), lengths[order]
+    begins = np.cumsum(lengths) - lengths
+    running = np.searchsorted(-lengths, -np.arange(lengths[0]), "left")
+    filled = np.cumsum(running) // window_tokens
+    bounds = np.flatnonzero(np.r_[True, filled[1:] > filled[:-1], True])
+    emit = emit.astype(np.float32)
+
+    borders: list[np.ndarray | None] = [None]
+    for begin, end in zip(bounds[:-1], bounds[1:]):
+        window = _Window(flat, begins, running, begin, end)
+        window.forward(borders[-1], model, emit)
+        borders.append(window.states[window.bounds[-2] :].copy())
+
+    moves, emissions = np.zeros((STATES, STATES)), np.zeros((len(emit), STATES))
+    after = np.zeros((0, STATES), np.float32)
+    for number in range(len(bounds) - 2, -1, -1):
+        if number < len(bounds) - 2:
+            window = _Window(flat, begins, running, bounds[number], bounds[number + 1])
+            window.forward(borders[number], model, emit)
+        after = window.backward(after, model)
+        inside = window.running[0]
+        moves += window.states[window.goes_on].T @ window.emit[inside:]
+        if number:
+            moves += borders[number][:inside].T @ window.emit[:inside]
+        window.states *= window.later
+        for k in range(STATES):
+            emissions[:, k] += np.bincount(window.tokens, window.states[:, k], len(emit))
+    return window.states[: window.running[0]].sum(axis=0, dtype=float), moves * model.move, emissions
 
 
 def _sequences(block: pa.Table) -> list[np.ndarray]:
@@ -177,10 +235,10 @@ def _sequences(block: pa.Table) -> list[np.ndarray]:
     return np.split(places, np.cumsum(hb.flat(block, "lengths"))[:-1])
 
 
-def _groups(sequences: list[np.ndarray], most_tokens: int = 200_000) -> Iterator[list[np.ndarray]]:
-    """The sequences in groups of about ``most_tokens``."""
+def _groups(sequences: list[np.ndarray], most_tokens: int = WINDOW_TOKENS // 2) -> Iterator[list[np.ndarray]]:
+    """The sequences in groups of like length and about ``most_tokens``."""
     group, size = [], 0
-    for sequence in sequences:
+    for sequence in sorted(sequences, key=len):
         group.append(sequence)
         size += len(sequence)
         if size >= most_tokens:
@@ -205,7 +263,6 @@ def train(blocks: DataFrame, rounds: int = ROUNDS) -> tuple[Model, DataFrame]:
     def send(block: pa.Table, emit: np.ndarray) -> pa.Table:
         words = hb.flat(block, "words").view(np.uint64)
         learned = [s for s, learn in zip(_sequences(block), hb.flat(block, "learn")) if learn]
-        emit = np.vstack([emit, np.ones(STATES)])
         moves, states = np.zeros((1 + STATES, STATES)), np.zeros((len(words), STATES))
         times = np.zeros(len(words), np.int64)
         for group in _groups(learned):
