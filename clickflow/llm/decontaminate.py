@@ -30,26 +30,47 @@ def normalise(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
-def best_match(pattern: str, text: str) -> tuple[int, int]:
-    """Least edit distance of ``pattern`` to any part of ``text``, and where that part ends."""
+def distances(pattern: str, text: str, anchored: bool = False) -> Iterator[int]:
+    """For each end in ``text``, from 0 on, the least edit distance of ``pattern`` to a part that ends there.
+
+    ``anchored`` parts begin where the text begins.
+    """
     size = len(pattern)
     masks: dict[str, int] = {}
     for i, char in enumerate(pattern):
         masks[char] = masks.get(char, 0) | 1 << i
     full, top = (1 << size) - 1, 1 << (size - 1)
     plus, minus, score = full, 0, size
-    best = (size, 0)
-    for end, char in enumerate(text, 1):
+    yield score
+    for char in text:
         equal = masks.get(char, 0)
         diagonal = (((equal & plus) + plus) ^ plus) | equal | minus
         right_plus, right_minus = (minus | ~(diagonal | plus)) & full, plus & diagonal
         score += bool(right_plus & top) - bool(right_minus & top)
-        right_plus, right_minus = right_plus << 1 & full, right_minus << 1 & full
+        right_plus, right_minus = (right_plus << 1 | anchored) & full, right_minus << 1 & full
         vertical = equal | minus
         plus, minus = (right_minus | ~(vertical | right_plus)) & full, right_plus & vertical
-        if score < best[0]:
-            best = (score, end)
-    return best
+        yield score
+
+
+def best_match(pattern: str, text: str, most: int) -> tuple[int, int, int] | None:
+    """``edits, start, length`` of the part of ``text`` nearest to ``pattern``, if at most ``most`` edits away.
+
+    Of equally near parts, one whose length is closest to the pattern's, and the
+    first of these. The same algorithm run backwards from an end finds the start.
+    """
+    scores = list(distances(pattern, text))
+    edits = min(scores)
+    if edits > most:
+        return None
+    parts = []
+    for end in (end for end, score in enumerate(scores) if score == edits):
+        if not edits:
+            return 0, end - len(pattern), len(pattern)
+        before = text[max(0, end - len(pattern) - edits) : end]
+        lengths = enumerate(distances(pattern[::-1], before[::-1], anchored=True))
+        parts += [(abs(length - len(pattern)), end - length, length) for length, score in lengths if score == edits]
+    return edits, *min(parts)[1:]
 
 
 class ItemFinder:
@@ -81,10 +102,9 @@ class ItemFinder:
                 tried.add((number, start))
                 pattern = self.items[number][1]
                 begin = max(0, start - edits)
-                score, end = best_match(pattern, text[begin : start + len(pattern) + edits])
-                if score <= edits and score < found.get(number, (edits + 1,))[0]:
-                    first = max(0, begin + end - len(pattern))
-                    found[number] = (score, first, begin + end - first)
+                match = best_match(pattern, text[begin : start + len(pattern) + edits], edits)
+                if match and match[0] < found.get(number, (edits + 1,))[0]:
+                    found[number] = (match[0], begin + match[1], match[2])
         return [(self.items[number][0], first, size, score) for number, (score, first, size) in found.items()]
 
 
