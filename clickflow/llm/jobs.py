@@ -50,9 +50,9 @@ SHARDS = 24
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents shuffled into 24 shards with row counts at most one apart."""
-    text = F.coalesce("text", F.lit(""))
+    text = F.coalesce("row.text", F.lit(""))
     return sharding.write_shards(read_corpus(spark, data_dir, "documents"), SHARDS).select(
-        "doc_id",
+        "row.doc_id",
         (F.octet_length(text) + 8).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"),

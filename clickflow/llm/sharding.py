@@ -8,7 +8,7 @@ bucket fills one shard or two neighbouring ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.session import run_folder
@@ -16,16 +16,24 @@ from clickflow.session import run_folder
 BUCKET_BYTES = 8 << 20
 
 
+def shard_and_slot(place: Column, total: int, shards: int) -> tuple[Column, Column]:
+    """Where the row at ``place`` of ``total`` goes if shards are filled in turn, the first ones with one row more."""
+    size, longer = (F.lit(value).cast("long") for value in divmod(total, shards))
+    edge = longer * (size + 1)
+    shard = F.when(place < edge, F.floor(place / (size + 1))).otherwise(longer + F.floor((place - edge) / F.greatest(size, F.lit(1))))
+    return shard.cast("int"), place - shard * size - F.least(shard, longer)
+
+
 def write_shards(
     docs: DataFrame, shards: int, text: str = "text", seed: int = 0, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
-    """Write all rows of ``docs`` in random order; returns them with ``shard`` and ``slot``.
+    """Write all rows of ``docs`` in random order; returns ``row, shard, slot``.
 
-    Row counts of the shards differ by one at most, and the slots of a shard run
-    from 0 without a gap. The rows stay as they are, nulls and repeated rows
-    included; with fewer rows than shards the last shards are empty. The columns
-    ``bucket``, ``shard`` and ``slot`` are the operator's own. ``seed`` decides
-    the buckets; the order inside a bucket differs between runs.
+    ``row`` is a struct of all columns, whatever their names. Row counts of the
+    shards differ by one at most, and the slots of a shard run from 0 without a
+    gap. The rows stay as they are, nulls and repeated rows included; with fewer
+    rows than shards the last shards are empty. ``seed`` decides the buckets;
+    the order inside a bucket differs between runs.
     """
     folder = run_folder(docs.sparkSession, "shards")
     columns = docs.columns
@@ -36,14 +44,8 @@ def write_shards(
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
     shuffled = scattered.groupBy("bucket").agg(F.shuffle(F.collect_list("row"), F.lit(seed)).alias("rows"))
-    placed = shuffled.join(offsets, "bucket").select("offset", F.posexplode("rows").alias("place", "row"))
-    place = F.col("offset") + F.col("place")
-    size, longer = total // shards, total % shards
-    edge = longer * (size + 1)
-    shard = F.when(place < edge, F.floor(place / (size + 1))).otherwise(longer + F.floor((place - edge) / max(size, 1)))
-    start = F.col("shard") * size + F.least(F.col("shard"), F.lit(longer))
-    placed = placed.select("row.*", place.alias("place"), shard.cast("int").alias("shard"))
-    placed = placed.select(*columns, "shard", (F.col("place") - start).alias("slot"))
+    placed = shuffled.join(offsets, "bucket").select("offset", F.posexplode("rows").alias("inside", "row"))
+    shard, slot = shard_and_slot(F.col("offset") + F.col("inside"), total, shards)
+    placed = placed.select("row", shard.alias("shard"), slot.alias("slot"))
     placed.write.mode("overwrite").partitionBy("shard").parquet(folder)
-    schema = placed.schema
-    return docs.sparkSession.read.schema(schema).parquet(folder)
+    return docs.sparkSession.read.schema(placed.schema).parquet(folder)

@@ -122,12 +122,72 @@ def test_shards_hold_every_row_once(spark, docs):
         slots = defaultdict(list)
         for row in got:
             slots[row.shard].append(row.slot)
-        assert Counter((r.doc_id, r.text) for r in got) == Counter(_rows(rows))
+        assert Counter((r.row.doc_id, r.row.text) for r in got) == Counter(_rows(rows))
         assert all(sorted(found) == list(range(len(found))) for found in slots.values())
         sizes = [len(slots[shard]) for shard in range(shards)]
         assert max(sizes) - min(sizes) <= 1
 
 
+def test_shards_of_more_rows_than_32_bits_count(spark):
+    total, shards = 7_000_000_003, 24
+    place = spark.range(0, total, 99_999_989).union(spark.range(total - 3, total))
+    got = place.select("id", *(column.alias(name) for name, column in zip("ab", sharding.shard_and_slot(F.col("id"), total, shards)))).collect()
+    size, longer = divmod(total, shards)
+    for row in got:
+        before = row.a * size + min(row.a, longer)
+        assert before + row.b == row.id and 0 <= row.b < size + (row.a < longer)
+
+
+def test_shards_keep_columns_with_any_name(spark):
+    rows = spark.createDataFrame([(1, "a", 5, "b", 7)], "doc_id long, text string, shard int, slot string, bucket long")
+    assert [tuple(row.row) for row in sharding.write_shards(rows, 2).collect()] == [(1, "a", 5, "b", 7)]
+
+
+def _edit_distances(pattern, text):
+    """The least distance of the pattern to any part of the text, from the whole table."""
+    above = [0] * (len(text) + 1)
+    for i, char in enumerate(pattern, 1):
+        row = [i]
+        for j, other in enumerate(text, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (char != other)))
+        above = row
+    return above
+
+
+def test_matches_equal_the_table_of_edit_distances():
+    random.seed(3)
+    for _ in range(400):
+        pattern = "".join(random.choices("abc", k=random.randint(1, 9)))
+        text = "".join(random.choices("abc", k=random.randint(0, 20)))
+        scores = _edit_distances(pattern, text)
+        assert list(decontaminate.distances(pattern, text)) == scores
+        edits, start, length = decontaminate.best_match(pattern, text, 99)
+        assert edits == min(scores)
+        parts = [(a, b) for a in range(len(text) + 1) for b in range(a, len(text) + 1)]
+        near = [(abs(b - a - len(pattern)), a, b - a) for a, b in parts if _whole_distance(pattern, text[a:b]) == edits]
+        assert (start, length) == min(near)[1:]
+
+
+def _whole_distance(one, other):
+    above = list(range(len(other) + 1))
+    for i, char in enumerate(one, 1):
+        row = [i]
+        for j, letter in enumerate(other, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (char != letter)))
+        above = row
+    return above[-1]
+
+
+def test_matches_with_letters_left_out_or_added(spark):
+    item = "the quick brown fox jumps over the lazy dog while seven wizards box quietly near the old harbour"
+    texts = [f"before: {edited} after" for edited in (item, item.replace("quick", "qik"), item.replace("lazy", "lahhzy"))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontaminate.benchmark_matches(docs, spark.createDataFrame([(5, item)], "item_id long, text string"))
+    size = len(item)
+    assert sorted(map(tuple, found.collect())) == [(0, 5, 8, size, 0), (1, 5, 8, size - 2, 2), (2, 5, 8, size + 2, 2)]
+    assert decontaminate.benchmark_matches(docs.limit(0), docs.selectExpr("doc_id AS item_id", "text")).count() == 0
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     item = "the quick brown fox jumps over the lazy dog while seven wizards box quietly near the old harbour"
     edited = item.replace("lazy", "laxy").replace("quietly", "quitly").upper()
@@ -212,6 +272,59 @@ def test_language_model_is_a_distribution_and_beats_single_words(spark):
     assert pair.sum() == pytest.approx(1)
 
 
+def _plain_counts(sequences, model, emit):
+    """Baum-Welch counts token by token."""
+    starts, moves, emissions = np.zeros(len(model.start)), np.zeros(model.move.shape), np.zeros(emit.shape)
+    for sequence in sequences:
+        forward, scales = [], []
+        for token in sequence:
+            now = (forward[-1] @ model.move if forward else model.start) * emit[token]
+            scales.append(now.sum())
+            forward.append(now / scales[-1])
+        later = np.ones(len(starts))
+        for t in range(len(sequence) - 1, -1, -1):
+            emissions[sequence[t]] += forward[t] * later
+            ahead = emit[sequence[t]] * later / scales[t]
+            if t:
+                moves += np.outer(forward[t - 1], ahead) * model.move
+            else:
+                starts += forward[0] * later
+            later = model.move @ ahead
+    return starts, moves, emissions
+
+
+@pytest.mark.parametrize("window_tokens", [10_000, 900, 50])
+def test_model_learns_from_whole_texts(window_tokens):
+    rng = np.random.default_rng(1)
+    states = hidden_markov.STATES
+    model = hidden_markov.first_model()._replace(move=rng.dirichlet(np.ones(states), states), start=rng.dirichlet(np.ones(states)))
+    emit = rng.lognormal(0, 1, (40, states))
+    sequences = [rng.integers(0, 40, size) for size in (1, 700, 2, 129, 1, 1500, 128)]
+    for got, want in zip(hidden_markov.expected_counts(sequences, model, emit, window_tokens), _plain_counts(sequences, model, emit)):
+        assert got == pytest.approx(want, rel=1e-3, abs=1e-3)
+
+
+def test_scores_equal_direct_sums(spark, docs):
+    texts = {doc_id: [*_words(text, lower=True), None] for doc_id, text in _rows(docs)}
+    counts = Counter(word for doc_id, words in texts.items() if doc_id % 3 for word in words)
+    total = sum(counts.values())
+    for row in hidden_markov.score_texts(docs, F.col("doc_id") % 3 != 0, rounds=1).collect():
+        words = texts[row.doc_id]
+        base = sum(np.log10((counts[word] + 0.1) / (total + 0.1 * (len(counts) + 1))) for word in words)
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(words), sum(word in counts for word in words), total)
+        assert row.base_score == pytest.approx(base)
+    rng = np.random.default_rng(2)
+    model, emit = hidden_markov.first_model(), rng.lognormal(0, 1, (9, hidden_markov.STATES))
+    sequences = [rng.integers(0, 9, size) for size in (1, 4, 30)]
+    direct = []
+    for sequence in sequences:
+        now = model.start * emit[sequence[0]]
+        for token in sequence[1:]:
+            now = now @ model.move * emit[token]
+        direct.append(np.log10(now.sum()))
+    assert hidden_markov.log_likelihoods(sequences, model, emit) == pytest.approx(direct)
+
+
 def test_language_model_tells_words_with_like_hashes_apart(spark):
     random.seed(6)
     by_bits = []
