@@ -2,8 +2,9 @@
 
 Word stems that mark toxic documents are learned from labelled rows and kept in
 a trie. A Levenshtein automaton runs along the trie, so a word counts as a hit
-when it starts with a stem, or is one edit away from being one. Each hit is
-then read in its context: inside quotation marks or after a reporting word it
+when it starts with a stem, or is one edit after the first letter away from
+being one. Edits at both ends or before an ending would also reach harmless
+words of clean documents. Each hit is then read in its context: inside quotation marks or after a reporting word it
 is a quotation, elsewhere it is abuse. A logistic model weighs the two.
 """
 
