@@ -26,9 +26,9 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text."""
     kept = exact_dedup.exact_duplicates(docs).where("kept")
     # The hash stands for the id in the join, because a null id must meet itself.
-    keys = kept.select(F.xxhash64("doc_id").alias("_id"), F.col("text_sha256").alias("_text"))
-    keyed = docs.withColumns({"_id": F.xxhash64("doc_id"), "_text": exact_dedup.text_digest("text")})
-    return keyed.join(keys, ["_id", "_text"], "left_semi").dropDuplicates(["_id", "_text"]).select(*docs.columns)
+    keys = kept.select(F.xxhash64("doc_id").alias("id"), F.col("text_sha256").alias("digest"))
+    keyed = docs.select(F.xxhash64("doc_id").alias("id"), exact_dedup.text_digest("text").alias("digest"), F.struct(*docs.columns).alias("row"))
+    return keyed.join(keys, ["id", "digest"], "left_semi").dropDuplicates(["id", "digest"]).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
