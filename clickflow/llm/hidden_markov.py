@@ -37,6 +37,8 @@ WINDOW_TOKENS = 600_000
 SCALE_STEPS = 4
 # Tokens of a block: the more, the fewer words are listed in several blocks.
 BLOCK_TOKENS = 2_500_000
+# Words with their states that a task adds up at a time: about 100 MB.
+BUCKET_WORDS = 700_000
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the hash of the end of a text
 
 _BLOCK = "block long, doc_ids array<long>, learn array<boolean>, lengths array<int>, words array<long>, places binary"
@@ -99,7 +101,7 @@ def tilts(times: np.ndarray, states: np.ndarray, model: Model) -> np.ndarray:
 
 
 def text_blocks(docs: DataFrame) -> DataFrame:
-    """The texts of ``doc_id, learn, text`` as blocks, partitioned by ``block``: ``places`` are indexes in ``words``."""
+    """The texts of ``doc_id, learn, text`` as blocks, partitioned by ``block``: ``places`` are compressed indexes in ``words``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, size, parts = TaskContext.get().partitionId() << 24, 0, []
@@ -111,7 +113,7 @@ def text_blocks(docs: DataFrame) -> DataFrame:
             one = [hb.lists(v, np.array([0, len(v)]), t) for v, t in ((lengths, pa.int32()), (words.view(np.int64), pa.int64()))]
             flags = pa.ListArray.from_arrays(pa.array([0, len(learn)], pa.int32()), pa.array(learn, pa.bool_()))
             doc_ids = pa.array([ids.tolist()], pa.list_(pa.int64()))
-            columns = [pa.array([number]), doc_ids, flags, *one, pa.array([places.astype("<u4").tobytes()], pa.binary())]
+            columns = [pa.array([number]), doc_ids, flags, *one, pa.array([pa.compress(places.astype("<u4"), "zstd", asbytes=True)], pa.binary())]
             return pa.RecordBatch.from_arrays(columns, ["block", "doc_ids", "learn", "lengths", "words", "places"])
 
         for batch in batches:
@@ -230,9 +232,13 @@ def expected_counts(
     return window.states[: window.running[0]].sum(axis=0, dtype=float), moves * model.move, emissions
 
 
+def _places(block: pa.Table) -> np.ndarray:
+    size = 4 * int(hb.flat(block, "lengths").sum(dtype=np.int64))
+    return np.frombuffer(pa.decompress(block.column("places")[0].as_buffer(), size, "zstd"), "<u4")
+
+
 def _sequences(block: pa.Table) -> list[np.ndarray]:
-    places = np.frombuffer(block.column("places")[0].as_buffer(), "<u4")
-    return np.split(places, np.cumsum(hb.flat(block, "lengths"))[:-1])
+    return np.split(_places(block), np.cumsum(hb.flat(block, "lengths"))[:-1])
 
 
 def _groups(sequences: list[np.ndarray], most_tokens: int = WINDOW_TOKENS // 2) -> Iterator[list[np.ndarray]]:
@@ -258,7 +264,7 @@ def _answers(learned: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def train(blocks: DataFrame, rounds: int = ROUNDS) -> tuple[Model, DataFrame]:
     """Baum-Welch over all training texts: the model, and for each block what was learned of its words."""
     entries = blocks.agg(F.sum(F.size("words"))).first()[0] or 0
-    buckets = power_of_two(max(16, entries / hb.BUCKET_HASHES))
+    buckets = power_of_two(max(16, entries / BUCKET_WORDS))
 
     def send(block: pa.Table, emit: np.ndarray) -> pa.Table:
         words = hb.flat(block, "words").view(np.uint64)
@@ -365,7 +371,7 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
 
     def score(block: pa.Table, answers: tuple[np.ndarray, np.ndarray]) -> pa.Table:
         times, lengths = answers[0], hb.flat(block, "lengths")
-        places = np.frombuffer(block.column("places")[0].as_buffer(), "<u4")
+        places = _places(block)
         begins = np.cumsum(lengths) - lengths
         base = np.add.reduceat(np.log10((times + ADDED) / model.total)[places], begins)
         columns = {
