@@ -103,8 +103,8 @@ def stream(spark: SparkSession, args) -> None:
     """Run one streaming job with its checkpoint and outputs under ``--out``.
 
     With ``--interval`` the job runs on that trigger until stopped; without,
-    it processes what is available, flushes and returns. Rerunning with the
-    same ``--out`` resumes from the checkpoint.
+    it processes what is available and returns; ``--finish`` also closes what is
+    still open. Rerunning with the same ``--out`` resumes from the checkpoint.
     """
     job = getattr(streams, args.job, None)
     if job is None or not args.job.startswith(("stream_", "user_click")):
@@ -143,7 +143,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--user-b", default=USER_B, help="second named user (route)")
     p.add_argument("--job", help="streaming job name, e.g. stream_url_view_count (stream)")
     p.add_argument("--interval", help="processing-time trigger, e.g. '10 seconds'; runs until stopped (stream)")
-    p.add_argument("--finish", action="store_true", help="close all open windows; the run cannot be resumed (stream)")
+    p.add_argument("--finish", action="store_true", help="close all that is open at the end of the input (stream)")
     return p
 
 

@@ -3,9 +3,10 @@
 Each job reads its tables as streams, keeps progress (and any state) in a
 checkpoint under the session's ``spark.checkpoint.dir``, writes to sinks in
 the same run folder and returns the sink's contents as a batch DataFrame.
-Event-time jobs are flushed with an end-of-input marker after the input is
-used up (see ``clickflow.streaming.bounded``). The same functions with an
-existing ``StreamRun`` resume a stopped job from its checkpoint.
+Jobs that hand back late rows keep their own state (``clickflow.streaming.carried``);
+other event-time jobs are flushed with an end-of-input marker after the input is
+used up (``clickflow.streaming.bounded``). The same functions with an existing
+``StreamRun`` resume a stopped job from its checkpoint.
 """
 
 from __future__ import annotations
