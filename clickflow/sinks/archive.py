@@ -57,7 +57,7 @@ def write_archive(lines: DataFrame, path: str, max_file_bytes: int = MAX_FILE_BY
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(numbers)], ["value", "number"])
 
     tasks = total // (FILES_PER_TASK * max_file_bytes) + 1
-    numbered = lines.coalesce(max(tasks, spark.sparkContext.defaultParallelism)).mapInArrow(number, "value string, number long")
+    numbered = lines.coalesce(tasks).mapInArrow(number, "value string, number long")
     numbered = numbered.select("value", F.concat_ws("-", F.spark_partition_id(), "number").alias("file"))
     numbered.write.mode("overwrite").partitionBy("file").text(f"{path}/lines")
 
