@@ -72,12 +72,17 @@ def flat(table: pa.Table, column: str) -> np.ndarray:
     return np.concatenate([chunk.to_numpy(zero_copy_only=False) for chunk in chunks]) if chunks else np.zeros(0, int)
 
 
+def home_bucket(doc_ids: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket in which all that concerns a document comes together."""
+    return bucket_of(mix(doc_ids.astype(np.int64).view(np.uint64)), buckets)
+
+
 def to_documents(doc_ids: np.ndarray, values: np.ndarray, buckets: int) -> pa.Table:
     """Packed rows that send each value back to the bucket of its document."""
     order = np.argsort(doc_ids, kind="stable")
     doc_ids, values = doc_ids[order].astype(np.int64), values[order]
-    home = bucket_of(mix(doc_ids.view(np.uint64)), buckets)
-    return pa.Table.from_batches([pack(doc_ids, np.searchsorted(doc_ids, doc_ids), home, values)])
+    packed = pack(doc_ids, np.searchsorted(doc_ids, doc_ids), home_bucket(doc_ids, buckets), values)
+    return pa.Table.from_batches([packed])
 
 
 def by_document(packed: DataFrame, value_type: str) -> DataFrame:

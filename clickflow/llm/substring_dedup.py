@@ -7,8 +7,14 @@ repeated window covers is removed.
 Fixed blocks find the repeats. Cut into blocks of half a window, every window
 of a document holds at least one whole block. So the blocks are the index, each
 run of that many words anywhere is a probe, and a repeated window always holds
-a probe that meets a block. Only the windows round such hits are then compared
-whole, by two 64-bit hashes; overlapping repeats join to maximal passages.
+a block that some probe meets. Only the windows round such blocks are then
+compared whole, by a 64-bit hash and the bucket bits of a second one;
+overlapping repeats join to maximal passages.
+
+What repeats within one Arrow batch of documents is settled there. Of a passage
+that very many documents share, a batch sends one copy to be compared with other
+batches and tells the rest straight to their documents, so no task gets a row
+for each of them.
 """
 
 from __future__ import annotations
@@ -43,42 +49,76 @@ def _block_words(window: int) -> int:
 
 
 def anchor_hits(docs: DataFrame, window: int) -> DataFrame:
-    """``doc_id, keys``: hashes of a document's word runs that meet a block elsewhere, or are one that is met."""
+    """``doc_id, keys``: hashes of a document's blocks whose words also stand elsewhere.
+
+    A window that is repeated holds one of its own document's blocks, and the
+    window's other copy holds the same words as a probe. So only blocks need an
+    answer; probes travel without their documents, once per batch.
+    """
     buckets, block = hb.bucket_count(docs), _block_words(window)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, owners, hashes, low = text_column(batch, "text"), [], [], []
+            texts, owners, hashes, blocks = text_column(batch, "text"), [], [], []
             for begin, end in text_slices(texts):
                 words = words_of(texts.slice(begin, end - begin))
                 starts = run_starts(words.first, block)
-                runs = run_hashes(words.hashes, block)[starts]
+                hashes.append(run_hashes(words.hashes, block)[starts])
                 owner = np.searchsorted(words.first, starts, "right") - 1
-                in_index = (starts - words.first[owner]) % block == 0
                 owners.append(owner + begin)
-                hashes.append(runs)
-                low.append((runs.astype(np.uint32) & np.uint32(0xFFFFFFFE) | in_index).view(np.int32))
+                blocks.append((starts - words.first[owner]) % block == 0)
+            owner, runs = hb.concatenated(owners, np.int64), hb.concatenated(hashes, np.uint64)
+            is_block = hb.concatenated(blocks, bool)
+            order = np.argsort(runs, kind="stable")
+            leads = np.flatnonzero(np.r_[True, runs[order[1:]] != runs[order[:-1]]][: len(order)])
+            copies = np.diff(leads, append=len(order))
+            repeated = np.zeros(len(order), bool)
+            repeated[order] = np.repeat(copies > 1, copies)
             doc_ids = batch.column(0).to_numpy(zero_copy_only=False)
-            bucket = hb.bucket_of(hb.concatenated(hashes, np.uint64), buckets)
-            yield hb.pack(doc_ids, hb.concatenated(owners, np.int64), bucket, hb.concatenated(low, np.int32))
+            low = runs.astype(np.uint32) & np.uint32(0xFFFFFFFE)
+
+            asked = np.flatnonzero(is_block & ~repeated)
+            probes = order[leads]
+            probes = probes[~is_block[probes] | repeated[probes]]
+            sent = np.r_[probes, asked]
+            flagged = low[sent] | np.repeat(np.array([0, 1], np.uint32), [len(probes), len(asked)])
+            # All probes stand under one made-up document, the first.
+            sender = np.r_[np.zeros(len(probes), np.int64), owner[asked] + 1]
+            packed = hb.pack(np.r_[0, doc_ids], sender, hb.bucket_of(runs[sent], buckets), flagged.view(np.int32))
+            yield _with_known(packed, False)
+
+            known = np.flatnonzero(is_block & repeated)
+            for answer in hb.to_documents(doc_ids[owner[known]], low[known].view(np.int32), buckets).to_batches():
+                yield _with_known(answer, True)
+
+    def met(bucket: pa.Table) -> pa.Table:
+        known = bucket.column("known")
+        compared, settled = bucket.filter(pc.invert(known)), bucket.filter(known)
+        hashes = hb.flat(compared, "hashes")
+        runs = hashes & -2
+        chosen = np.flatnonzero((hashes & 1).astype(bool) & (hb.occurrences(runs) > 1))
+        doc_ids = np.r_[_owners(compared)[chosen], _owners(settled)]
+        return hb.to_documents(doc_ids, np.r_[runs[chosen], hb.flat(settled, "hashes")].astype(np.int32), buckets)
+
+    sent = docs.mapInArrow(send, hb.packed_schema("int") + ", known boolean")
+    return hb.by_document(sent.groupBy("bucket").applyInArrow(met, hb.packed_schema("int")), "int")
+
+
+def _with_known(packed: pa.RecordBatch, known: bool) -> pa.RecordBatch:
+    return packed.append_column("known", pa.array(np.full(packed.num_rows, known)))
 
-    def met(_: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        runs = hashes & np.int32(-2)
-        blocks = np.unique(runs[(hashes & 1).astype(bool)])
-        place = np.minimum(np.searchsorted(blocks, runs), max(0, len(blocks) - 1))
-        chosen = np.flatnonzero(blocks[place] == runs) if len(blocks) else np.zeros(0, np.int64)
-        chosen = chosen[hb.occurrences(runs[chosen]) > 1]
-        return chosen, runs[chosen]
 
-    return hb.marked(docs.mapInArrow(send, hb.packed_schema("int")), met, buckets, "int")
+def _owners(packed: pa.Table) -> np.ndarray:
+    """The document of each value in packed rows."""
+    return np.repeat(hb.flat(packed, "doc_ids"), hb.flat(packed, "counts"))
 
 
 def candidate_windows(touched: DataFrame, window: int, buckets: int) -> DataFrame:
     """Windows that hold a hit, by bucket of one hash and with the other.
 
     Of equal windows in one Arrow batch only the earliest is compared with the
-    rest of the corpus. The others are known to be repeated, so a passage that
-    very many documents share takes no more room in its bucket than a rare one.
+    rest of the corpus. The others are known to be repeated and go to the bucket
+    of their document.
     """
     block = _block_words(window)
 
@@ -109,6 +149,7 @@ def candidate_windows(touched: DataFrame, window: int, buckets: int) -> DataFram
             places, first = hb.concatenated(places, np.int64), hb.concatenated(first, np.uint64)
             bucket = hb.bucket_of(hb.concatenated(second, np.uint64), buckets)
             repeated = later_copies(first, bucket, doc_ids, places)
+            bucket = np.where(repeated, hb.home_bucket(doc_ids, buckets), bucket)
             for known in (False, True):
                 rows = np.flatnonzero(repeated == known)
                 rows = rows[np.argsort(bucket[rows], kind="stable")]

@@ -103,6 +103,17 @@ def test_repeated_passages(spark, docs):
     assert got == want and any(removed for _, removed, _ in want.values())
 
 
+def test_a_passage_in_every_third_document_is_compared_once_per_batch(spark):
+    passage = " ".join(f"shared{i}" for i in range(40))
+    texts = [f"{passage} own{i}" if i % 3 == 0 else f"text{i} without it" for i in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4).persist()
+    touched = docs.join(substring_dedup.anchor_hits(docs, 20), "doc_id").repartition(4)
+    windows = substring_dedup.candidate_windows(touched, 20, 16).selectExpr("repeated", "size(starts) AS n")
+    sent = {row.repeated: row.n for row in windows.groupBy("repeated").agg(F.sum("n").alias("n")).collect()}
+    # Each document has 21 windows inside the passage and one more that ends in its own word.
+    assert sent[False] <= 4 * 21 + 1000 and sum(sent.values()) == 22 * 1000
+
+
 @pytest.mark.parametrize("table_bytes", [exact_dedup.TABLE_BYTES, 2_000])
 def test_exact_duplicates(spark, docs, table_bytes):
     rows = docs.union(docs.limit(1))  # a repeated row
