@@ -25,7 +25,7 @@ from clickflow.sources.click_log import parse_click_log, parse_fields
 from clickflow.sources.streams import kafka_lines, kafka_records_as_lines, stream_clicks, stream_table
 from clickflow.sources.text import stream_lines
 from clickflow.streaming import operators as sop
-from clickflow.streaming import payment_sessions
+from clickflow.streaming import abandoned_carts, payment_sessions
 from clickflow.streaming.bounded import StreamRun, run_bounded
 from clickflow.streaming.carried import run_carried
 from clickflow.streaming.late_windows import LogWindowTotals, SlidingVisitors, WindowTotals
@@ -176,6 +176,41 @@ def stream_reconcile_payments(
     return run_carried(run, payments, payment_sessions.PaymentSessions(timeout_ms))
 
 
+def stream_abandoned_carts(
+    spark: SparkSession,
+    data_dir: str,
+    wait_ms: int = 1_800_000,
+    cart_url: str = "./cart",
+    run: StreamRun | None = None,
+    max_files: int | None = None,
+    finish: bool = True,
+) -> DataFrame:
+    """Cart views that the user follows neither with an order nor with another cart view in half an hour.
+
+    Rows over an hour behind their stream take no part; they stay unchanged in
+    the run's outputs ``late_web_clicks`` and ``late_shop_orders``.
+    """
+    run = _run(spark, "stream_abandoned_carts", run, finish)
+    views = stream_table(spark, data_dir, "web_clicks", max_files).where((F.col("url") == cart_url) & F.col("user_name").isNotNull())
+    orders = stream_table(spark, data_dir, "shop_orders", max_files)
+    rows = views.withColumn("input", F.lit("web_clicks")).unionByName(
+        orders.withColumn("input", F.lit("shop_orders")), allowMissingColumns=True
+    )
+    return run_carried(run, rows, abandoned_carts.AbandonedCarts(wait_ms))
+
+
+# What the stream finds when all rows arrive at once, so that none is late.
+STREAM_ABANDONED_CARTS_SQL = """
+SELECT DISTINCT user_name, ts_ms AS cart_ms FROM web_clicks v
+WHERE url = './cart' AND user_name IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.user_name = v.user_name AND o.ts_ms BETWEEN v.ts_ms AND v.ts_ms + 1800000)
+  AND NOT EXISTS (
+    SELECT 1 FROM web_clicks n
+    WHERE n.url = './cart' AND n.user_name = v.user_name AND n.ts_ms > v.ts_ms AND n.ts_ms <= v.ts_ms + 1800000
+  )
+"""
+
+
 # --- stateless streams and sinks ---------------------------------------------------------
 
 def stream_union_streams(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:

@@ -12,10 +12,10 @@ import os
 
 import pytest
 
-from clickflow.jobs import click_log, clicks, payments, reports, words
+from clickflow.jobs import click_log, clicks, customers, payments, reports, words
 from tests.compare import assert_same
 
-MODULES = (clicks, click_log, words, payments, reports)
+MODULES = (clicks, click_log, words, payments, reports, customers)
 
 
 def _pairs():
