@@ -7,6 +7,7 @@ long text. Toxic words, benchmark items and pages are invented for the tests.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import random
 import zlib
@@ -246,20 +247,34 @@ def test_packed_pieces_rebuild_every_document(spark, docs):
         assert end <= packing.SEQUENCE_TOKENS
 
 
-def test_token_counts_are_those_of_greedy_matching():
-    pieces = ["a", "b", "c", "a</w>", "b</w>", "c</w>", "ab", "abc", "bcab", "ca</w>", "abcabc</w>"]
-    matcher = token_counts.LongestMatch(pieces)
+PIECES = ["a", "b", "c", "a</w>", "b</w>", "c</w>", "ab", "abc", "bcab", "ca</w>", "abcabc</w>"]
+
 
-    def greedy(word):
-        symbols, count = [*word[:-1], word[-1] + "</w>"], 0
-        while symbols:
-            size = max(n for n in range(1, len(symbols) + 1) if "".join(symbols[:n]) in pieces)
-            symbols, count = symbols[size:], count + 1
-        return count
+def _greedy(word):
+    symbols, count = [*word[:-1], word[-1] + "</w>"], 0
+    while symbols:
+        size = max(n for n in range(1, len(symbols) + 1) if "".join(symbols[:n]) in PIECES)
+        symbols, count = symbols[size:], count + 1
+    return count
 
+
+def test_token_counts_are_those_of_greedy_matching():
+    matcher = token_counts.LongestMatch(PIECES)
     random.seed(2)
     words = ["".join(random.choices("abc", k=random.randint(1, 12))) for _ in range(500)]
-    assert [matcher.count(word) for word in words] == [greedy(word) for word in words]
+    assert [matcher.count(word) for word in words] == [_greedy(word) for word in words]
+
+
+def test_token_counts_of_whole_texts(spark, scratch):
+    vocabulary = f"{scratch}/pieces.json"
+    with open(vocabulary, "w", encoding="utf-8") as file:
+        json.dump({"model": {"vocab": {piece: i for i, piece in enumerate(PIECES)}}}, file)
+    random.seed(3)
+    texts = [" ".join("".join(random.choices("abcABC", k=random.randint(1, 9))) for _ in range(n)) for n in (1, 7, 40, 30_000)]
+    rows = list(enumerate([*texts, texts[1], None, "", " \t\n ", "ab\x0bcab"])) + [(None, "abc"), (1, texts[1])]
+    got = token_counts.token_counts(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary)
+    want = [(doc_id, len(_words(text)), sum(_greedy(word.lower()) for word in (text or "").split())) for doc_id, text in rows]
+    assert Counter(map(tuple, got.collect())) == Counter(want)
 
 
 def test_language_model_is_a_distribution_and_beats_single_words(spark):
