@@ -161,7 +161,7 @@ def _current_watermark(key: Tuple[Any, ...], batches: Iterator[pd.DataFrame], st
         )
 
 
-def union_watermark(web: DataFrame, app: DataFrame, delay_ms: int = 2_000, groups: int = 64) -> DataFrame:
+def union_watermark(web: DataFrame, app: DataFrame, delay_ms: int = 2_000, groups: int | None = None) -> DataFrame:
     """Each record of two merged click streams with the merged watermark in force for its micro-batch.
 
     Each input has its own bounded-disorder watermark; Spark's merged watermark
@@ -170,8 +170,10 @@ def union_watermark(web: DataFrame, app: DataFrame, delay_ms: int = 2_000, group
     that sets one). Every record is reported, late ones and those without an
     event time included: with no event-time timeout the stateful step drops
     no row as late, yet still sees the watermark. Rows are spread over
-    ``groups`` hash groups.
+    ``groups`` hash groups, by default four for each shuffle partition. The
+    groups keep nothing between batches, so their number may change at a restart.
     """
+    groups = groups or 4 * int(web.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cols = ["seq", "ts_ms"]
     w = with_event_time(web.select(*cols), delay_ms).select(F.lit("web").alias("channel"), "seq", "ts")
     a = with_event_time(app.select(*cols), delay_ms).select(F.lit("app").alias("channel"), "seq", "ts")
