@@ -9,8 +9,9 @@ All links are found:
 2. Documents with equal sets count as one.
 3. Shingles have one global order, rare ones first. Linked sets share a token among
    the first few of each, so sets that share none are never compared.
-4. What is left falls into small clusters. The sets of a cluster are stored in
-   a prefix tree, which each set searches as it is added.
+4. What is left falls into clusters. The sets of a cluster are stored in a
+   prefix tree, which each set searches as it is added. If a cluster is too
+   large for one task, each task takes two blocks of it.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ from clickflow.llm.text_hashing import mix, run_hashes, run_starts, text_column,
 
 NGRAM = 5
 PERCENT = 80
-# Tokens of all sets in a cluster that one task takes (8 bytes each).
-CLUSTER_TOKENS = 4_000_000
+# Tokens (8 bytes each) and sets of a cluster that one task takes.
+CLUSTER_TOKENS, CLUSTER_SETS = 4_000_000, 8_000
 
 
 def shingle_sets(texts: pa.Array, ngram: int) -> tuple[np.ndarray, np.ndarray]:
@@ -137,43 +138,35 @@ def candidate_clusters(nodes: DataFrame, percent: int) -> DataFrame:
     return connected_components(prefixes.join(ties, "token").select(F.col("doc_id").alias("u"), "v"))
 
 
-def split_large_clusters(sets: DataFrame, percent: int, cluster_tokens: int) -> tuple[DataFrame, list[DataFrame]]:
-    """Shrink clusters above ``cluster_tokens`` tokens; returns the rest and the links found.
+def blocks_of_clusters(sets: DataFrame, cluster_tokens: int, cluster_sets: int) -> DataFrame:
+    """``cluster, blocks``: into how many blocks to deal each cluster that is too large for one task.
 
-    Every set of a large cluster is compared with one set of it, the pivot.
-    Jaccard distance obeys the triangle inequality: when the nearest unlinked
-    set is at distance d from the pivot, a linked set nearer than d less the
-    link distance can have no link outside the pivot's group, and is done. A
-    large group of near copies goes in one round, and no round compares pairs.
+    Any two blocks together are within the limits, as far as hashing deals evenly.
     """
-    links, reach = [], 1 - percent / 100
-    while True:
-        sizes = sets.groupBy("cluster").agg(F.sum(F.size("tokens")).alias("n"), F.min("doc_id").alias("pivot"))
-        large = sizes.where(F.col("n") > cluster_tokens).select("cluster", "pivot")
-        if large.isEmpty():
-            return sets, links
-        pivots = sets.join(large, "cluster").where("doc_id = pivot")
-        pivots = pivots.groupBy("cluster", "pivot").agg(F.max("tokens").alias("pivot_tokens"))
-        overlap = F.size(F.array_intersect("tokens", "pivot_tokens"))
-        union = F.size("tokens") + F.size("pivot_tokens") - F.col("overlap")
-        measured = sets.join(pivots, "cluster").withColumn("overlap", overlap)
-        measured = measured.withColumn("linked", 100 * F.col("overlap") >= percent * union)
-        measured = written(measured.withColumn("distance", 1 - F.col("overlap") / union).drop("pivot_tokens"), "pivots")
-        links.append(measured.where("linked").select(F.col("doc_id").alias("u"), F.col("pivot").alias("v")))
-        shell = measured.where("not linked").groupBy("cluster").agg(F.min("distance").alias("shell"))
-        open_sets = measured.join(shell, "cluster").where(
-            "doc_id <> pivot and (not linked or distance >= shell - {} - 1e-9)".format(reach)
-        )
-        rest = sets.join(large, "cluster", "left_anti")
-        sets = written(rest.unionByName(open_sets.select(*sets.columns)), "clusters")
+    sizes = sets.groupBy("cluster").agg(F.sum(F.size("tokens")).alias("tokens"), F.count("*").alias("sets"))
+    excess = F.greatest(F.col("tokens") / cluster_tokens, F.col("sets") / cluster_sets)
+    return sizes.where(excess > 1).select("cluster", F.ceil(2 * excess).cast("int").alias("blocks"))
+
+
+def deal_pairs_of_blocks(sets: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``sets`` with columns ``a, b``: each set once for every pair of blocks that has its own.
+
+    So any two sets of a cluster meet in some pair. A cluster without blocks is one group.
+    """
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    dealt = sets.join(blocks, "cluster", "left").withColumn("own", F.coalesce(own, F.lit(0)))
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda block: block != F.col("own"))
+    dealt = dealt.withColumn("other", F.explode(F.coalesce(others, F.array(F.lit(0)))))
+    pair = [F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")]
+    return dealt.select(*sets.columns, *pair)
 
 
 def join_clusters(sets: DataFrame, percent: int) -> DataFrame:
-    """Edges ``u, v`` from each set of a cluster to the smallest id of its component."""
+    """Edges ``u, v`` from each set of a group ``cluster, a, b`` to the smallest id of its component."""
 
     def search(cluster: pa.Table) -> pa.Table:
-        tree = PrefixTree(percent)
         doc_ids = cluster.column("doc_id").to_numpy()
+        tree = PrefixTree(percent)
         for chunk in cluster.column("tokens").chunks:
             for tokens in chunk:
                 tree.add(tokens.values.to_numpy())
@@ -182,7 +175,7 @@ def join_clusters(sets: DataFrame, percent: int) -> DataFrame:
         np.minimum.at(smallest, roots, doc_ids)
         return pa.table({"u": doc_ids, "v": smallest[roots]})
 
-    return sets.groupBy("cluster").applyInArrow(search, "u long, v long")
+    return sets.groupBy("cluster", "a", "b").applyInArrow(search, "u long, v long")
 
 
 def similar_documents(
@@ -192,6 +185,7 @@ def similar_documents(
     ngram: int = NGRAM,
     percent: int = PERCENT,
     cluster_tokens: int = CLUSTER_TOKENS,
+    cluster_sets: int = CLUSTER_SETS,
 ) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``.
 
@@ -210,13 +204,11 @@ def similar_documents(
     clusters = candidate_clusters(alike.where("n_shingles > 0"), percent).toDF("doc_id", "cluster")
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text).join(clusters, "doc_id")
     clustered = token_sets(texts, text, ngram).distinct().join(clusters, "doc_id")
-    clustered, links = split_large_clusters(written(clustered, "clusters"), percent, cluster_tokens)
-    components = join_clusters(clustered, percent).toDF("node", "component")
-    if links:
-        edges = components.toDF("u", "v")
-        for more in links:
-            edges = edges.union(more)
-        components = connected_components(edges)
+    clustered = written(clustered, "clusters")
+    blocks = written(blocks_of_clusters(clustered, cluster_tokens, cluster_sets), "blocks")
+    edges = join_clusters(deal_pairs_of_blocks(clustered, blocks), percent)
+    # Components of different pairs of blocks may still be tied by a set that is in both.
+    components = edges.toDF("node", "component") if blocks.isEmpty() else connected_components(edges)
     own = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.coalesce("component", "node", "doc_id"))
     return (
         summary.join(classes, digest, "left")

@@ -82,10 +82,18 @@ def test_similar_documents(spark, docs):
                 parent[high] = low
     want = {(doc_id, len(found), root(doc_id)) for doc_id, found in sets.items()}
     assert set(map(tuple, ngram_join.similar_documents(docs).collect())) == want
-    # The same with clusters so small that pivots have to split them.
+    # The same with clusters so small that they have to be split.
     assert set(map(tuple, ngram_join.similar_documents(docs, cluster_tokens=100).collect())) == want
 
 
+def test_near_copies_in_a_split_cluster_keep_all_links(spark):
+    # A chain: each text is linked with the next one only, so one lost link would cut it.
+    texts = [" ".join(f"w{word}" for word in range(6 * i, 6 * i + 64)) for i in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = ngram_join.similar_documents(docs, cluster_sets=40).collect()
+    assert len(got) == 150 and {row.component_id for row in got} == {0}
+
+
 def test_repeated_passages(spark, docs):
     seen, want = set(), {}
     for doc_id, text in sorted(_rows(docs), key=lambda row: row[0]):
