@@ -9,8 +9,9 @@ All links are found:
 2. Documents with equal sets count as one.
 3. Shingles have one global order, rare ones first. Linked sets share a token among
    the first few of each, so sets that share none are never compared.
-4. What is left falls into clusters. The sets of a cluster are stored in a
-   prefix tree, which each set searches as it is added. If a cluster is too
+4. What is left falls into clusters. The sets of a small cluster are stored in a
+   prefix tree, which each set searches as it is added. In a large one, mostly
+   near copies of one text, the overlaps of all sets are counted; if it is too
    large for one task, each task takes two blocks of it.
 """
 
@@ -20,10 +21,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm import hash_buckets as hb
+from clickflow.llm import overlaps
 from clickflow.llm.components import connected_components
 from clickflow.llm.prefix_tree import PrefixTree
 from clickflow.llm.tables import written
@@ -33,6 +36,8 @@ NGRAM = 5
 PERCENT = 80
 # Tokens (8 bytes each) and sets of a cluster that one task takes.
 CLUSTER_TOKENS, CLUSTER_SETS = 4_000_000, 8_000
+# Up to so many sets are searched in a tree; of more, all overlaps are counted.
+TREE_SETS = 64
 
 
 def shingle_sets(texts: pa.Array, ngram: int) -> tuple[np.ndarray, np.ndarray]:
@@ -166,11 +171,15 @@ def join_clusters(sets: DataFrame, percent: int) -> DataFrame:
 
     def search(cluster: pa.Table) -> pa.Table:
         doc_ids = cluster.column("doc_id").to_numpy()
-        tree = PrefixTree(percent)
-        for chunk in cluster.column("tokens").chunks:
-            for tokens in chunk:
-                tree.add(tokens.values.to_numpy())
-        roots = np.array([tree.component(i) for i in range(len(doc_ids))])
+        if len(doc_ids) > TREE_SETS:
+            sizes = pc.list_value_length(cluster.column("tokens")).to_numpy().astype(np.int64)
+            roots = overlaps.components(sizes, hb.flat(cluster, "tokens"), percent)
+        else:
+            tree = PrefixTree(percent)
+            for chunk in cluster.column("tokens").chunks:
+                for tokens in chunk:
+                    tree.add(tokens.values.to_numpy())
+            roots = np.array([tree.component(i) for i in range(len(doc_ids))])
         smallest = np.full(len(doc_ids), np.iinfo(np.int64).max)
         np.minimum.at(smallest, roots, doc_ids)
         return pa.table({"u": doc_ids, "v": smallest[roots]})

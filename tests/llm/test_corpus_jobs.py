@@ -10,6 +10,7 @@ import hashlib
 import json
 import os
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -24,6 +25,7 @@ from clickflow.llm import (
     hidden_markov,
     jobs,
     ngram_join,
+    overlaps,
     packing,
     sharding,
     substring_dedup,
@@ -86,6 +88,21 @@ def test_similar_documents(spark, docs):
     assert set(map(tuple, ngram_join.similar_documents(docs, cluster_tokens=100).collect())) == want
 
 
+def test_thousands_of_near_copies_are_compared_in_seconds():
+    rng = np.random.default_rng(3)
+    text, sets = np.arange(400), []
+    for number in range(3000):
+        # Most copies differ from the text by less than the limit, every third one by far more.
+        changed = rng.choice(400, 200 if number % 3 == 0 else 20, replace=False)
+        copy = text.copy()
+        copy[changed] = 1000 * (number + 1) + changed
+        sets.append(np.sort(copy))
+    began = time.process_time()
+    found = overlaps.components(np.full(3000, 400), np.concatenate(sets), 80)
+    assert time.process_time() - began < 40
+    assert found.tolist() == [number if number % 3 == 0 else 1 for number in range(3000)]
+
+
 def test_near_copies_in_a_split_cluster_keep_all_links(spark):
     # A chain: each text is linked with the next one only, so one lost link would cut it.
     texts = [" ".join(f"w{word}" for word in range(6 * i, 6 * i + 64)) for i in range(150)]
