@@ -21,6 +21,8 @@ from clickflow.llm.text_hashing import mix
 # Hashes of a bucket: 8 MB of hashes and a few times as much to sort them.
 BUCKET_HASHES = 2_000_000
 BYTES_PER_WORD = 6
+# Hashes of an Arrow batch that are sorted at a time.
+STEP_HASHES = 1 << 19
 
 
 def bucket_count(docs: DataFrame, column: str = "text") -> int:
@@ -38,6 +40,18 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(hashes), np.int64)
 
 
+def in_steps(parts: list[tuple[np.ndarray, ...]], buckets: int) -> Iterator[list[np.ndarray]]:
+    """The columns of all parts put together, some whole buckets at a time.
+
+    The first column holds the hashes. Equal ones come in the same step, and the
+    memory for a step does not grow with the batch.
+    """
+    steps = min(buckets, power_of_two(sum(len(part[0]) for part in parts) / STEP_HASHES))
+    for step in range(steps if parts else 0):
+        chosen = [np.flatnonzero(bucket_of(part[0], steps) == step) for part in parts]
+        yield [np.concatenate([column[rows] for column, rows in zip(columns, chosen)]) for columns in zip(*parts)]
+
+
 def short_hash(hashes: np.ndarray) -> np.ndarray:
     return hashes.astype(np.uint32).view(np.int32)
 

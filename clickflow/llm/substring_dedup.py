@@ -59,37 +59,39 @@ def anchor_hits(docs: DataFrame, window: int) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, owners, hashes, blocks = text_column(batch, "text"), [], [], []
+            texts, found = text_column(batch, "text"), []
             for begin, end in text_slices(texts):
                 words = words_of(texts.slice(begin, end - begin))
                 starts = run_starts(words.first, block)
-                hashes.append(run_hashes(words.hashes, block)[starts])
                 owner = np.searchsorted(words.first, starts, "right") - 1
-                owners.append(owner + begin)
-                blocks.append((starts - words.first[owner]) % block == 0)
-            owner, runs = hb.concatenated(owners, np.int64), hb.concatenated(hashes, np.uint64)
-            is_block = hb.concatenated(blocks, bool)
-            order = np.argsort(runs, kind="stable")
-            leads = np.flatnonzero(np.r_[True, runs[order[1:]] != runs[order[:-1]]][: len(order)])
-            copies = np.diff(leads, append=len(order))
-            repeated = np.zeros(len(order), bool)
-            repeated[order] = np.repeat(copies > 1, copies)
+                is_block = (starts - words.first[owner]) % block == 0
+                found.append((run_hashes(words.hashes, block)[starts], (owner + begin).astype(np.int32), is_block))
             doc_ids = batch.column(0).to_numpy(zero_copy_only=False)
-            low = runs.astype(np.uint32) & np.uint32(0xFFFFFFFE)
-
-            asked = np.flatnonzero(is_block & ~repeated)
-            probes = order[leads]
-            probes = probes[~is_block[probes] | repeated[probes]]
-            sent = np.r_[probes, asked]
-            flagged = low[sent] | np.repeat(np.array([0, 1], np.uint32), [len(probes), len(asked)])
-            # All probes stand under one made-up document, the first.
-            sender = np.r_[np.zeros(len(probes), np.int64), owner[asked] + 1]
-            packed = hb.pack(np.r_[0, doc_ids], sender, hb.bucket_of(runs[sent], buckets), flagged.view(np.int32))
-            yield _with_known(packed, False)
-
-            known = np.flatnonzero(is_block & repeated)
-            for answer in hb.to_documents(doc_ids[owner[known]], low[known].view(np.int32), buckets).to_batches():
-                yield _with_known(answer, True)
+            owners, answers = [], []
+            for runs, owner, is_block in hb.in_steps(found, buckets):
+                order = np.argsort(runs, kind="stable")
+                leads = np.flatnonzero(np.r_[True, runs[order[1:]] != runs[order[:-1]]][: len(order)])
+                copies = np.diff(leads, append=len(order))
+                repeated = np.zeros(len(order), bool)
+                repeated[order] = np.repeat(copies > 1, copies)
+                low = runs.astype(np.uint32) & np.uint32(0xFFFFFFFE)
+
+                asked = np.flatnonzero(is_block & ~repeated)
+                probes = order[leads]
+                probes = probes[~is_block[probes] | repeated[probes]]
+                sent = np.r_[probes, asked]
+                flagged = low[sent] | np.repeat(np.array([0, 1], np.uint32), [len(probes), len(asked)])
+                # All probes stand under one made-up document, the first.
+                sender = np.r_[np.zeros(len(probes), np.int64), owner[asked] + 1]
+                packed = hb.pack(np.r_[0, doc_ids], sender, hb.bucket_of(runs[sent], buckets), flagged.view(np.int32))
+                yield _with_known(packed, False)
+
+                known = np.flatnonzero(is_block & repeated)
+                owners.append(owner[known])
+                answers.append(low[known].view(np.int32))
+            owner, answer = hb.concatenated(owners, np.int32), hb.concatenated(answers, np.int32)
+            for settled in hb.to_documents(doc_ids[owner], answer, buckets).to_batches():
+                yield _with_known(settled, True)
 
     def met(bucket: pa.Table) -> pa.Table:
         known = bucket.column("known")
@@ -128,7 +130,7 @@ def candidate_windows(touched: DataFrame, window: int, buckets: int) -> DataFram
             keys = batch.column(2)
             key_bounds = np.r_[0, np.cumsum(keys.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))]
             key_values = keys.flatten().to_numpy(zero_copy_only=False).view(np.uint32).astype(np.int64)
-            owners, places, first, second = [], [], [], []
+            found = []
             for begin, end in text_slices(texts):
                 words = words_of(texts.slice(begin, end - begin))
                 doc = np.repeat(np.arange(end - begin), np.diff(words.first))
@@ -141,33 +143,40 @@ def candidate_windows(touched: DataFrame, window: int, buckets: int) -> DataFram
                 hits = np.cumsum(hit)
                 starts = run_starts(words.first, window)
                 starts = starts[hits[starts + window - block + 1] > hits[starts]]
-                owners.append(doc[starts] + begin)
-                places.append(starts - words.first[doc[starts]])
-                first.append(run_hashes(words.hashes, window, RUN_BASES[0])[starts])
-                second.append(run_hashes(words.hashes, window, RUN_BASES[1])[starts])
-            doc_ids = batch.column(0).to_numpy(zero_copy_only=False)[hb.concatenated(owners, np.int64)]
-            places, first = hb.concatenated(places, np.int64), hb.concatenated(first, np.uint64)
-            bucket = hb.bucket_of(hb.concatenated(second, np.uint64), buckets)
-            repeated = later_copies(first, bucket, doc_ids, places)
-            bucket = np.where(repeated, hb.home_bucket(doc_ids, buckets), bucket)
-            for known in (False, True):
-                rows = np.flatnonzero(repeated == known)
-                rows = rows[np.argsort(bucket[rows], kind="stable")]
-                begins = np.flatnonzero(np.r_[True, np.diff(bucket[rows]) > 0][: len(rows)])
-                bounds = np.r_[begins, len(rows)]
-                hashes = first[rows].view(np.int64)
-                columns = [
-                    pa.array(bucket[rows[begins]], pa.int32()),
-                    pa.array(np.full(len(begins), known)),
-                    hb.lists(doc_ids[rows], bounds, pa.int64()),
-                    hb.lists(places[rows], bounds, pa.int32()),
-                    hb.lists(hashes[:0], np.zeros(len(bounds)), pa.int64()) if known else hb.lists(hashes, bounds, pa.int64()),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["bucket", "repeated", "doc_ids", "starts", "hashes"])
+                first, second = (run_hashes(words.hashes, window, base)[starts] for base in RUN_BASES)
+                owner, places = doc[starts] + begin, starts - words.first[doc[starts]]
+                found.append((second, first, owner.astype(np.int32), places.astype(np.int32)))
+            all_ids = batch.column(0).to_numpy(zero_copy_only=False)
+            known = [(np.zeros(0, np.int32), np.zeros(0, np.int32))]
+            for second, first, owner, places in hb.in_steps(found, buckets):
+                doc_ids, bucket = all_ids[owner], hb.bucket_of(second, buckets)
+                repeated = later_copies(first, bucket, doc_ids, places)
+                known.append((owner[repeated], places[repeated]))
+                rest = ~repeated
+                yield _windows_by_bucket(bucket[rest], doc_ids[rest], places[rest], first[rest].view(np.int64))
+            owner, places = (hb.concatenated(column, np.int32) for column in zip(*known))
+            yield _windows_by_bucket(hb.home_bucket(all_ids[owner], buckets), all_ids[owner], places)
 
     return touched.select("doc_id", "text", "keys").mapInArrow(send, _WINDOWS)
 
 
+def _windows_by_bucket(
+    bucket: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, hashes: np.ndarray | None = None
+) -> pa.RecordBatch:
+    """One row per bucket with its windows; without ``hashes`` they are known to be repeated."""
+    order = np.argsort(bucket, kind="stable")
+    begins = np.flatnonzero(np.r_[True, np.diff(bucket[order]) > 0][: len(order)])
+    bounds, known = np.r_[begins, len(order)], hashes is None
+    columns = [
+        pa.array(bucket[order[begins]], pa.int32()),
+        pa.array(np.full(len(begins), known)),
+        hb.lists(doc_ids[order], bounds, pa.int64()),
+        hb.lists(starts[order], bounds, pa.int32()),
+        hb.lists(np.zeros(0, np.int64), np.zeros(len(bounds)), pa.int64()) if known else hb.lists(hashes[order], bounds, pa.int64()),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["bucket", "repeated", "doc_ids", "starts", "hashes"])
+
+
 def later_copies(hashes: np.ndarray, bucket: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """True for each window that equals one with a smaller document id or start."""
     order = np.lexsort((starts, doc_ids, hashes, bucket))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from clickflow.llm import (
     decontaminate,
     exact_dedup,
+    hash_buckets,
     hidden_markov,
     jobs,
     ngram_join,
@@ -422,3 +423,14 @@ def test_empty_tables(spark, docs):
     assert warc.read_archives(warc.write_archives(warc.page_rows(none, "doc_id", "cluster", "text"))).count() == 0
     model = toxicity.learn(none.select("text", F.lit(1).alias("toxic")))
     assert toxicity.toxicity(none, model).count() == 0
+
+
+def test_hashes_of_a_large_batch_are_taken_in_small_steps():
+    hashes = np.random.default_rng(3).integers(0, 1 << 64, 2_000_000, dtype=np.uint64)
+    places = np.arange(3_000_000)
+    parts = [(hashes, places[:2_000_000]), (hashes[:1_000_000], places[2_000_000:])]
+    steps = list(hash_buckets.in_steps(parts, 64))
+    assert max(len(step[0]) for step in steps) < 1.1 * hash_buckets.STEP_HASHES
+    assert sorted(np.concatenate([step[1] for step in steps])) == list(places)
+    met = [set(hash_buckets.bucket_of(step[0], 64)) for step in steps]
+    assert sum(map(len, met)) == len(set.union(*met)) == 64
