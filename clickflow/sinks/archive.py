@@ -15,6 +15,9 @@ from clickflow.session import run_folder
 MAX_FILE_BYTES = 1 << 30
 # Files' worth of text that one task writes; its last file stays smaller.
 FILES_PER_TASK = 4
+# Files that a task may hold open. Up to so many, its lines are written as they come, without a sort by file.
+OPEN_FILES = 100
+_OPEN_FILES_CONF = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def file_numbers(sizes: np.ndarray, written: int, limit: int) -> tuple[np.ndarray, int]:
@@ -59,7 +62,12 @@ def write_archive(lines: DataFrame, path: str, max_file_bytes: int = MAX_FILE_BY
     tasks = total // (FILES_PER_TASK * max_file_bytes) + 1
     numbered = lines.coalesce(tasks).mapInArrow(number, "value string, number long")
     numbered = numbered.select("value", F.concat_ws("-", F.spark_partition_id(), "number").alias("file"))
-    numbered.write.mode("overwrite").partitionBy("file").text(f"{path}/lines")
+    before = spark.conf.get(_OPEN_FILES_CONF)
+    spark.conf.set(_OPEN_FILES_CONF, OPEN_FILES)
+    try:
+        numbered.write.mode("overwrite").partitionBy("file").text(f"{path}/lines")
+    finally:
+        spark.conf.set(_OPEN_FILES_CONF, before)
 
     records = numbered.groupBy("file").agg(F.count(F.lit(1)).alias("record_count"), F.sum(F.octet_length("value") + 1).alias("expected"))
     return _manifest(spark, records, path)

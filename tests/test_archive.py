@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from clickflow.sinks.archive import file_numbers, write_archive
 
@@ -50,3 +51,12 @@ def test_files_go_on_from_batch_to_batch():
 
 def test_empty_archive(spark, scratch):
     assert write_archive(spark.createDataFrame([], "value string"), scratch).count() == 0
+
+
+def test_lines_are_not_sorted_by_file(spark, scratch, monkeypatch):
+    setting, text, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.text, []
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(DataFrameWriter, "text", lambda writer, path: seen.append(int(spark.conf.get(setting))) or text(writer, path))
+    write_archive(spark.range(50).selectExpr("string(id) AS value"), scratch, 20)
+    assert seen and min(seen) > 0
+    assert spark.conf.get(setting) == before
