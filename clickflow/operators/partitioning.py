@@ -5,6 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Rows of one partition when the number of partitions follows from the rows.
+ROWS_PER_PARTITION = 200_000
+
+
+def by_key(df: DataFrame, *keys: str) -> DataFrame:
+    """Bring rows of equal ``keys`` together, in more partitions the more rows there are.
+
+    An aggregate by these keys and others then needs no further shuffle, and the
+    groups that one task holds in memory stay as few for a large table as for a
+    small one. Counts the rows first. One key must not have a large share of them.
+    """
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(least, df.count() // ROWS_PER_PARTITION + 1), *keys)
+
 
 def rebalance(df: DataFrame, n: int = 4) -> DataFrame:
     """Spread rows evenly over ``n`` partitions (round-robin), whatever the input layout.

@@ -18,11 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.columns import col_of, window_start
+from clickflow.operators.partitioning import by_key
 
 # Log2 of the number of HyperLogLog buckets in the unique-visitor sketches:
 # 2^14 buckets give a relative standard error of about 0.8 %.
 HLL_LG_K = 14
 
+# Sliding windows are counted in stretches of time this many times as long as a window.
+STRETCH = 64
+
 
 def with_window(df: DataFrame, size_ms: int, ts_col: str = "ts_ms") -> DataFrame:
     start = window_start(ts_col, size_ms)
@@ -98,16 +102,25 @@ def sliding_pv_per_uv(clicks: DataFrame, size_ms: int = 10_000, slide_ms: int =
     """Views per visitor over sliding windows: ``window_start_ms, window_end_ms, pv, uv, pv_per_uv``.
 
     ``pv_per_uv`` is a double and null when a window has no named visitor.
-    Clicks are first counted per user and pane, a stretch of time that lies whole
-    in each window or outside it, so only those counts are copied to every window.
+    Clicks are first counted per user and pane, a time that lies whole in each
+    window or outside it, so only those counts are copied to every window. All
+    that concerns a user's windows of one longer stretch of time is done in one
+    task: clicks are shuffled once, not once for each window, and a user with very
+    many clicks is spread over the stretches.
     """
-    pane = window_start("ts_ms", math.gcd(size_ms, slide_ms)).alias("ts_ms")
-    panes = clicks.groupBy("user_name", pane).agg(F.count(F.lit(1)).alias("views"))
-    agg = (
+    pane = window_start("ts_ms", math.gcd(size_ms, slide_ms))
+    stretch_ms = STRETCH * math.ceil(size_ms / slide_ms) * slide_ms
+    # The first windows of a click may start in the stretch before its own.
+    stretches = F.array_distinct(F.array(window_start(pane - (size_ms - 1), stretch_ms), window_start(pane, stretch_ms)))
+    dealt = by_key(clicks.select("user_name", pane.alias("ts_ms"), F.explode(stretches).alias("stretch")), "user_name", "stretch")
+    panes = dealt.groupBy("user_name", "stretch", "ts_ms").agg(F.count(F.lit(1)).alias("views"))
+    users = (
         with_sliding_windows(panes, size_ms, slide_ms)
-        .groupBy("window_start_ms", "window_end_ms")
-        .agg(F.sum("views").alias("pv"), distinct_users().alias("uv"))
+        .where(window_start("window_start_ms", stretch_ms) == F.col("stretch"))
+        .groupBy("user_name", "stretch", "window_start_ms", "window_end_ms")
+        .agg(F.sum("views").alias("views"))
     )
+    agg = users.groupBy("window_start_ms", "window_end_ms").agg(F.sum("views").alias("pv"), F.count("user_name").alias("uv"))
     return agg.withColumn(
         "pv_per_uv", F.when(F.col("uv") > 0, F.col("pv").cast("double") / F.col("uv"))
     )

@@ -4,10 +4,12 @@ and filters on stored columns pushed into the Parquet scan."""
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 
 from clickflow.jobs import click_log, clicks, payments, words
+from clickflow.operators import partitioning, windows
 
 JOBS = [
     (name, fn)
@@ -62,3 +64,12 @@ def test_no_single_partition_window_over_rows(spark, sf_small, name, job):
         first = spec.split(",")[0]
         if " ASC " in first or " DESC " in first:
             assert re.match(r"\s*_(bucket|cell)#\d+L? (ASC|DESC)", first), f"{name}: unpartitioned window on {first}"
+
+
+def test_sliding_windows_take_more_tasks_for_more_rows(spark, monkeypatch):
+    clicks = spark.range(300).selectExpr("'u' || id % 7 AS user_name", "id * 900 - 60000 AS ts_ms")
+    expected = sorted(windows.sliding_pv_per_uv(clicks).collect())
+    monkeypatch.setattr(partitioning, "ROWS_PER_PARTITION", 10)
+    many = windows.sliding_pv_per_uv(clicks)
+    assert sorted(many.collect()) == expected
+    assert re.search(r"hashpartitioning\(user_name#\d+, stretch#\d+L, 3\d\)", many._jdf.queryExecution().executedPlan().toString())
