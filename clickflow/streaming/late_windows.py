@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.columns import floor_div
+from clickflow.operators.partitioning import by_key
+from clickflow.operators.windows import STRETCH
 from clickflow.streaming.carried import Clock
 
 _LONG = range(-(1 << 63), 1 << 63)
@@ -108,6 +110,8 @@ class SlidingVisitors:
     def __init__(self, size_ms: int, slide_ms: int, delay_ms: int = 0):
         self.size_ms, self.slide_ms, self.delay_ms = size_ms, slide_ms, delay_ms
         self.pane_ms = math.gcd(size_ms, slide_ms)
+        # Windows that start in one stretch of time; those of a user are counted in one task.
+        self.stretch = STRETCH * math.ceil(size_ms / slide_ms)
 
     def event_time(self) -> Column:
         return F.col("ts_ms")
@@ -128,15 +132,20 @@ class SlidingVisitors:
         if state is not None:
             views = views.unionByName(state.where(self._is_open("pane", clock)).select("user_name", "pane", "views"))
         closed = {"closed": _long(self._last_closed(clock.before)), "closing": _long(self._last_closed(clock.after))}
-        return views.groupBy("user_name", "pane").agg(F.sum("views").alias("views")).withColumns(closed)
+        totals = by_key(views, "user_name", "pane").groupBy("user_name", "pane").agg(F.sum("views").alias("views"))
+        return totals.withColumns(closed)
 
     def _windows(self, state: DataFrame, after: Column, until: Column) -> DataFrame:
         """Views and visitors of the windows after one number and up to another."""
         first = floor_div(F.col("pane") + self.pane_ms - self.size_ms - 1, self.slide_ms) + 1
         first, last = F.greatest(first, after + 1), F.least(floor_div("pane", self.slide_ms), until)
         copies = state.withColumns({"first": first, "last": last}).where("first <= last")
-        copies = copies.select("user_name", "views", F.explode(F.sequence("first", "last")).alias("window"))
-        totals = copies.groupBy("window").agg(F.sum("views").alias("pv"), F.count_distinct("user_name").alias("uv"))
+        stretches = F.array_distinct(F.array(*(floor_div(window, self.stretch) for window in ("first", "last"))))
+        dealt = by_key(copies.select("user_name", "views", "first", "last", F.explode(stretches).alias("stretch")), "user_name", "stretch")
+        copies = dealt.select("user_name", "stretch", "views", F.explode(F.sequence("first", "last")).alias("window"))
+        copies = copies.where(floor_div("window", self.stretch) == F.col("stretch"))
+        users = copies.groupBy("user_name", "stretch", "window").agg(F.sum("views").alias("views"))
+        totals = users.groupBy("window").agg(F.sum("views").alias("pv"), F.count("user_name").alias("uv"))
         start = F.col("window") * self.slide_ms
         return totals.select(
             start.alias("window_start_ms"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 
 from clickflow import schemas
 from clickflow.jobs import streams
-from clickflow.operators import lateness, reconcile, windows
+from clickflow.operators import lateness, partitioning, reconcile, windows
 from clickflow.sources.click_log import parse_click_log
 from clickflow.streaming.bounded import StreamRun
+from clickflow.streaming.carried import Clock
+from clickflow.streaming.late_windows import SlidingVisitors
 from tests.test_streams import as_multiset, payment_rows, web_rows, write_parts
 
 HOUR = 3_600_000
@@ -150,3 +153,10 @@ def test_sliding_windows_equal_the_batch_job(spark, scratch, ordered):
 def test_no_input_gives_an_empty_result(spark, scratch):
     _write_payments(spark, scratch, [], [])
     assert streams.stream_reconcile_payments(spark, scratch).count() == 0
+
+
+def test_sliding_state_takes_more_tasks_for_more_clicks(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_PARTITION", 10)
+    clicks = spark.range(300).selectExpr("'u' || id % 7 AS user_name", "id * 900 AS ts_ms")
+    state = SlidingVisitors(10_000, 2_000).update(clicks, None, Clock({}, {"web": 269_100}))
+    assert re.search(r"hashpartitioning\(user_name#\d+, pane#\d+L, 31\)", state._jdf.queryExecution().executedPlan().toString())
