@@ -29,6 +29,7 @@ from clickflow.streaming import abandoned_carts, payment_sessions
 from clickflow.streaming.bounded import StreamRun, run_bounded
 from clickflow.streaming.carried import run_carried
 from clickflow.streaming.late_windows import LogWindowTotals, SlidingVisitors, WindowTotals
+from clickflow.streaming.merged_watermark import union_watermark
 
 CLICK_MARKER = "seq long, user_name string, url string, ts_ms long"
 ORDER_MARKER = "order_id string, user_name string, ts_ms long"
@@ -407,9 +408,7 @@ def stream_most_active_user(
 def stream_union_watermark(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """The merged watermark of the browser and app click streams as each record passes."""
     run = run or StreamRun.new(spark, "stream_union_watermark")
-    result = sop.union_watermark(stream_clicks(spark, data_dir, "web_clicks", 1), stream_clicks(spark, data_dir, "app_clicks", 1))
-    run.process(_append_parquet(result, run)())
-    return spark.read.parquet(run.output())
+    return union_watermark(run, stream_clicks(spark, data_dir, "web_clicks", 1), stream_clicks(spark, data_dir, "app_clicks", 1))
 
 
 # --- lateness ----------------------------------------------------------------------------

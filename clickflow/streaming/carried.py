@@ -57,6 +57,20 @@ def _folder(run: StreamRun, name: str, batch_id: int) -> str:
     return f"{run.output(name)}/batch={batch_id}"
 
 
+def read_clock(run: StreamRun, batch_id: int) -> dict[str, int]:
+    """The largest event time of each input before a batch."""
+    if not batch_id:
+        return {}
+    clocks = run.spark.read.schema(CLOCK).parquet(_folder(run, "clock", batch_id - 1))
+    return {row.input: row.latest for row in clocks.collect()}
+
+
+def write_clock(run: StreamRun, latest: dict[str, int], batch_id: int) -> None:
+    """Keep the largest event time of each input up to a batch for the next one."""
+    inputs = run.spark.createDataFrame(list(latest.items()), CLOCK)
+    write_batch(inputs.coalesce(1), run.output("clock"), batch_id)
+
+
 def run_carried(run: StreamRun, rows: DataFrame, job: CarriedJob) -> DataFrame:
     """Run ``job`` over the stream ``rows`` and return all it has published.
 
@@ -69,11 +83,8 @@ def run_carried(run: StreamRun, rows: DataFrame, job: CarriedJob) -> DataFrame:
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         nonlocal last, ran
         batch = batch.persist()
-        before, state = {}, None
-        if batch_id:
-            clocks = spark.read.schema(CLOCK).parquet(_folder(run, "clock", batch_id - 1))
-            before = {row.input: row.latest for row in clocks.collect()}
-            state = spark.read.parquet(_folder(run, "state", batch_id - 1))
+        before = read_clock(run, batch_id)
+        state = spark.read.parquet(_folder(run, "state", batch_id - 1)) if batch_id else None
         latest = batch.groupBy("input").agg(F.max(job.event_time()).alias("latest")).where("latest IS NOT NULL").collect()
         clock = Clock(before, before | {row.input: max(row.latest, before.get(row.input, row.latest)) for row in latest})
         for name, aside in job.set_aside(batch, clock).items():
@@ -83,8 +94,7 @@ def run_carried(run: StreamRun, rows: DataFrame, job: CarriedJob) -> DataFrame:
         # Results come from the written state, so the batch is aggregated once.
         written = spark.read.schema(state.schema).parquet(_folder(run, "state", batch_id))
         write_batch(job.results(written), run.output(), batch_id)
-        inputs = spark.createDataFrame(list(clock.after.items()), CLOCK)
-        write_batch(inputs.coalesce(1), run.output("clock"), batch_id)
+        write_clock(run, clock.after, batch_id)
         batch.unpersist()
         last, ran = batch_id, True
 

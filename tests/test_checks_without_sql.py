@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from clickflow.jobs import clicks, streams
 from clickflow.operators import joins, lateness
 from clickflow.sources.click_log import parse_click_log
 from clickflow.sources.streams import kafka_records_as_lines
+from clickflow.streaming.bounded import StreamRun
 from tests.test_streams import as_multiset, web_rows, write_parts
 
 
@@ -111,6 +113,25 @@ def test_stream_watermark_never_ahead_of_exact(spark, scratch):
     assert any(v is not None for v in got.values())
 
 
+def test_stream_watermark_follows_the_slower_input_across_a_stop(spark, scratch):
+    data_dir = os.path.join(scratch, "tables")
+    # The last event time of each file; the other rows have none. The third web file comes late.
+    latest = {"web_clicks": [10_000, 30_000, 20_000, 50_000], "app_clicks": [9_000, None, 40_000, 41_000]}
+    run = StreamRun.new(spark, "test_union_watermark")
+    for part in range(4):
+        for name, times in latest.items():
+            rows = [(100 * part + i, i, "ann", "./a", times[part] if i == 7 else None, "s", None, None, None) for i in range(100)]
+            write_parts(spark, data_dir, name, rows, 1)
+        if part == 1:
+            streams.stream_union_watermark(spark, data_dir, run=run)
+    got = streams.stream_union_watermark(spark, data_dir, run=run)
+    marks = [None, 6_999, 6_999, 27_999]
+    expected = Counter((channel, seq, marks[seq // 100]) for channel in ("web", "app") for seq in range(400))
+    assert as_multiset(got, ["channel", "seq", "watermark_ms"]) == expected
+    # The tasks that read a batch write it: one for each of its two files, however many shuffle partitions there are.
+    assert got.select(F.input_file_name()).distinct().count() == 8
+
+
 def test_kafka_records_decode_to_lines(spark):
     # Made-up broker records for the test.
     records = spark.createDataFrame(
