@@ -40,10 +40,41 @@ SEPARATOR = "<|endoftext|>"
 # Latin letters and then ASCII signs other than an apostrophe: the tokenizer splits such a word once, between the two.
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 _KEPT_WORDS = 1_000_000
+# Ids of these words; only very long words reach this bound first.
+_KEPT_IDS = 8 * _KEPT_WORDS
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
+class KnownWords:
+    """Token ids of words by the words' hashes, in flat arrays, which take far less memory than a dictionary."""
+
+    def __init__(self) -> None:
+        self.hashes = np.zeros(0, np.uint64)  # ascending
+        self.begins, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.ids = np.zeros(0, "<u4")
+
+    def missing(self, hashes: np.ndarray) -> np.ndarray:
+        """Positions of the ``hashes`` that are not here yet."""
+        after = np.searchsorted(self.hashes, hashes, "right")
+        return np.flatnonzero(after == np.searchsorted(self.hashes, hashes))
+
+    def add(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        """New words with their ids; ``hashes`` ascend."""
+        counts = np.fromiter(map(len, words), np.int64, len(words)) // 4
+        begins = len(self.ids) + np.cumsum(counts) - counts
+        places = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, places, hashes)
+        self.begins = np.insert(self.begins, places, begins)
+        self.counts = np.insert(self.counts, places, counts)
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(words), "<u4")])
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each word begin in ``ids``, and how many there are."""
+        places = np.searchsorted(self.hashes, hashes)
+        return self.begins[places], self.counts[places].astype(np.int64)
+
+
 class WordTokenizer:
     """Token ids of texts through a tokenizer that treats every white-space-separated word alone."""
 
@@ -54,7 +85,7 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.separator = self.tokenizer.token_to_id(SEPARATOR)
         self.letters = byte_letters()
-        self.known: dict[int, bytes] = {}
+        self.known = KnownWords()
         self.signs: dict[str, bytes] = {"": b""}
         # Whether plain words can go straight to the tokenizer's model depends on the tokenizer.
         samples = ["Straße", "Word.", "ÀB,***", "a_"]
@@ -103,18 +134,16 @@ class WordTokenizer:
         """All ids one after the other, and where each text's ids begin."""
         words = words_of(texts, lower=True)  # the tokenizer lower-cases as well
         hashes, place, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
-        if len(self.known) > _KEPT_WORDS:
-            self.known = {}
-        content, keys = words.data.tobytes(), hashes.tolist()
-        new = [i for i, value in enumerate(keys) if value not in self.known]
-        encoded = self._encode([content[words.starts[place[i]] : words.ends[place[i]]].decode() for i in new])
-        self.known.update((keys[i], word) for i, word in zip(new, encoded))
-        ids = list(map(self.known.__getitem__, keys))
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        begins = np.cumsum(lengths) - lengths
+        if len(self.known.hashes) > _KEPT_WORDS or len(self.known.ids) > _KEPT_IDS:
+            self.known = KnownWords()
+        new = self.known.missing(hashes)
+        if len(new):
+            content, places = words.data.tobytes(), place[new]
+            bounds = zip(words.starts[places].tolist(), words.ends[places].tolist())
+            self.known.add(hashes[new], self._encode([content[start:end].decode() for start, end in bounds]))
+        begins, lengths = self.known.find(hashes)
         total = np.r_[0, np.cumsum(lengths[inverse])]
-        flat = np.frombuffer(b"".join(ids), "<u4")
-        return flat[positions(begins[inverse], lengths[inverse])], total[words.first]
+        return self.known.ids[positions(begins[inverse], lengths[inverse])], total[words.first]
 
 
 @lru_cache(maxsize=1)

@@ -11,6 +11,7 @@ import json
 import os
 import random
 import time
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -273,6 +274,24 @@ def test_packed_pieces_rebuild_every_document(spark, docs):
         assert end <= packing.SEQUENCE_TOKENS
 
 
+def test_known_words_take_little_memory():
+    encoder = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    random.seed(11)
+    words = ["".join(random.choices("abcdefghij", k=8)) for _ in range(50_000)]
+    texts = [" ".join(words[i : i + 10_000]) for i in range(0, 50_000, 5_000)]  # half of each text is new
+    tracemalloc.start()
+    try:
+        found = [encoder.ids(pa.array([text, ""])) for text in texts]
+        lengths = [len(ids) for ids, _ in found]
+        sample = found[3][0].tolist()
+        del found
+        assert tracemalloc.get_traced_memory()[0] < 80 * len(words)
+    finally:
+        tracemalloc.stop()
+    expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert lengths == [len(ids) for ids in expected] and sample == expected[3]
+
+
 PIECES = ["a", "b", "c", "a</w>", "b</w>", "c</w>", "ab", "abc", "bcab", "ca</w>", "abcabc</w>"]
 
 
